@@ -26,6 +26,7 @@ from citylake.functions.geometry import (
     all_rings, largest_ring, outer_rings, ray_cast, ring_bounds, ring_centroid, ring_edges,
 )
 from citylake.functions.points import make_point
+from citylake.session import materialize
 
 LEVELS = ("district", "neighbourhood", "block")
 # Default grid cell side in degrees (about 550 m by 370 m in the city).
@@ -98,6 +99,7 @@ class ZoneIndex:
     levels: tuple[str, ...]
     cell_size: float
     broadcast_limit: int = DEFAULT_BROADCAST_BYTES
+    measured_bytes: int | None = None
 
     @classmethod
     def build(cls, zones: DataFrame, levels: tuple[str, ...] = LEVELS,
@@ -117,13 +119,21 @@ class ZoneIndex:
         return cls(index=index, levels=tuple(levels), cell_size=cell_size, broadcast_limit=broadcast_limit)
 
     def estimated_bytes(self) -> int:
-        """Size of the index, measured with one small aggregate over it."""
+        """Size of the index, measured once with one small aggregate over it."""
+        if self.measured_bytes is not None:
+            return self.measured_bytes
         edge_count = F.lit(0)
         for lv in self.levels:
             edge_count = edge_count + F.coalesce(
                 F.aggregate(F.col(f"{lv}_cands"), F.lit(0), lambda a, c: a + F.size(c["edges"])), F.lit(0))
         row = self.index.agg(F.count("*").alias("cells"), F.sum(edge_count).alias("edges")).first()
-        return int(row["cells"] or 0) * _CELL_BYTES + int(row["edges"] or 0) * _EDGE_BYTES
+        self.measured_bytes = int(row["cells"] or 0) * _CELL_BYTES + int(row["edges"] or 0) * _EDGE_BYTES
+        return self.measured_bytes
+
+    def materialized(self) -> "ZoneIndex":
+        """The same index written once to the shared checkpoint folder."""
+        return ZoneIndex(index=materialize(self.index), levels=self.levels, cell_size=self.cell_size,
+                         broadcast_limit=self.broadcast_limit)
 
     def joinable(self) -> DataFrame:
         """The index, broadcast when its measured size is under the limit."""
@@ -169,7 +179,8 @@ def link_blocks_to_neighbourhoods(zones: DataFrame, cell_size: float = DEFAULT_C
                          F.col("p_neighbourhood")["parent_district"].alias("parent_district"), "via")
 
 
-def zone_model(shapes: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> tuple[DataFrame, ZoneIndex]:
+def zone_model(shapes: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
+               persist: bool = False) -> tuple[DataFrame, ZoneIndex]:
     """The located zones (with parents) and a three-level index over them.
 
     Neighbourhoods carry their given district as ``parent_district``; blocks
@@ -189,4 +200,7 @@ def zone_model(shapes: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> tuple
              .withColumn("parent_district", F.when(F.col("level") == "block", F.col("block_parent_district"))
                          .otherwise(F.col("parent_district")))
              .drop("block_parent", "block_parent_district"))
+    if persist:
+        zones = materialize(zones)
+        return zones, ZoneIndex.build(zones, cell_size=cell_size).materialized()
     return zones, ZoneIndex.build(zones, cell_size=cell_size)

@@ -10,7 +10,7 @@ from citylake.functions.points import point_from_latlon
 from citylake.operators.zones import ZoneIndex, zone_model
 from citylake.session import table_path
 
-_ZONE_CACHE: dict[tuple[int, str], tuple[DataFrame, ZoneIndex]] = {}
+_ZONE_CACHE: dict[tuple[str, str], tuple[DataFrame, ZoneIndex]] = {}
 
 
 def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -21,9 +21,9 @@ def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def zones_of(spark: SparkSession, base_dir: str) -> tuple[DataFrame, ZoneIndex]:
     """Located zones and their three-level grid index, built once per folder
     and session (both are small dimension plans)."""
-    key = (id(spark), base_dir)
+    key = (spark.sparkContext.applicationId, base_dir)
     if key not in _ZONE_CACHE:
-        _ZONE_CACHE[key] = zone_model(load(spark, base_dir, "zone_shapes"))
+        _ZONE_CACHE[key] = zone_model(load(spark, base_dir, "zone_shapes"), persist=True)
     return _ZONE_CACHE[key]
 
 

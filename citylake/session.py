@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (partition
 # coalescing and skew-join splitting) and Arrow for the few pandas UDFs.
@@ -57,6 +57,26 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the context's checkpoint folder at the shared folder and return it."""
+    folder = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used for small derived dimensions that many plans reuse (the zone index,
+    the current feed state): each is computed once, survives the loss of any
+    executor, and later plans start from the written files instead of
+    re-running the lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused sub-folder of the shared folder for one run."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
