@@ -183,3 +183,9 @@ def filter_region_cascade_job(spark: SparkSession, base_dir: str) -> DataFrame:
              in_box(point)]
     return filter_region_cascade(stops, rules).select("arrid", "arrname", "rule")
 
+
+
+def scan_sdmx_filtered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """District median-income rows of the all-text statistical export."""
+    from citylake.sources.readers import SDMX_COLUMNS, sdmx_district_rows
+    return sdmx_district_rows(load(spark, base_dir, "incomes")).select(*SDMX_COLUMNS)

@@ -533,3 +533,30 @@ SELECT DISTINCT lower(trim(nom)) AS name FROM rail_stations WHERE nom IS NOT NUL
 INTERSECT
 SELECT DISTINCT lower(trim(arrname)) AS name FROM bus_stops WHERE arrname IS NOT NULL AND trim(arrname) <> ''
 """
+
+
+# First non-empty source ----------------------------------------------------------
+
+def first_nonempty(primary: DataFrame, fallback: DataFrame, names: tuple[str, str] = ("primary", "fallback"),
+                   source_col: str = "source") -> DataFrame:
+    """All primary rows when it has any, else all fallback rows, tagged with
+    the source used.  The emptiness test is a one-row anti join
+    (``primary.limit(1)``), decided on the executors, never counted."""
+    probe = primary.limit(1).select(F.lit(1).alias("__any"))
+    p = primary.withColumn(source_col, F.lit(names[0]))
+    f = fallback.select(*primary.columns).withColumn(source_col, F.lit(names[1]))
+    return p.unionByName(f.join(F.broadcast(probe), how="left_anti"))
+
+
+VOIES_RECORD_SCHEMA = "struct<id_site:string,nb_usagers:double>"
+
+
+def first_nonempty_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flow counts from the streamed feed when it has any, else from the table."""
+    from citylake.streaming.envelopes import parse_envelopes
+    msgs = parse_envelopes(load(spark, base_dir, "stream_messages"))
+    rec = F.from_json("record_json", VOIES_RECORD_SCHEMA)
+    primary = msgs.where(F.col("parsed") & (F.col("dataset_id") == "voies")).select(
+        rec["id_site"].alias("id_site"), rec["nb_usagers"].alias("nb_usagers"))
+    fallback = load(spark, base_dir, "flow_counts").select("id_site", "nb_usagers")
+    return first_nonempty(primary, fallback, ("stream_messages", "flow_counts"))

@@ -204,3 +204,17 @@ def silver_flow_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silver_air_quality_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_air_quality(load(spark, base_dir, "air_quality"))
+
+
+# Price columns of the older pre-aggregated sales layout, by era.
+AGGREGATED_PRICE_COLUMNS = ["prix_m2_moyen", "prix_moyen_m2", "prixm2"]
+
+
+def clean_sales_aggregated(df: DataFrame) -> DataFrame:
+    """The older pre-aggregated sales layout (no sale date): one price column
+    from whichever era's name is filled, the district parsed from the commune
+    code and the file year."""
+    present = [c for c in AGGREGATED_PRICE_COLUMNS if c in df.columns]
+    price = F.coalesce(*[nan_to_null(c) for c in present]) if present else F.lit(None).cast("double")
+    return df.select(parse_district("code_commune").alias("district"),
+                     F.col("source_year").cast("int").alias("year"), price.alias("price_m2"))
