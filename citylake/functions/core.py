@@ -105,3 +105,27 @@ def safe_share(part: Column, total: Column, digits: int, scale: float = 100.0) -
     """``round(scale * part / total, digits)``, or 0 when the total is 0 or NULL."""
     return F.when(F.coalesce(total, F.lit(0)) == 0, F.lit(0.0)).otherwise(
         round_to(F.lit(scale) * part.cast("double") / total.cast("double"), digits))
+
+
+# DuckDB spellings of the parsing rules above, for reference SQL that states a
+# job's result.  ``{c}`` is replaced by a column expression.  DuckDB regular
+# expressions have no look-behind, so a stand-alone number is matched with
+# its neighbouring non-digit characters and the number taken as group 2.
+SQL_NUM = "(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+SQL_DISTRICT_FROM_CODE = (
+    "(CASE WHEN regexp_full_match(trim({c}), '75[01][0-9]{{2}}') "
+    "AND CAST(substr(trim({c}), 4, 2) AS INTEGER) BETWEEN 1 AND 20 "
+    "THEN CAST(substr(trim({c}), 4, 2) AS INTEGER) END)")
+SQL_PARSE_DISTRICT = (
+    "(CASE WHEN regexp_full_match(trim({c}), '75[01][0-9]{{2}}') THEN "
+    "(CASE WHEN CAST(substr(trim({c}), 4, 2) AS INTEGER) BETWEEN 1 AND 20 "
+    "THEN CAST(substr(trim({c}), 4, 2) AS INTEGER) END) "
+    "ELSE (CASE WHEN TRY_CAST(regexp_extract(trim({c}), '(^|[^0-9])([0-9]{{1,2}})([^0-9]|$)', 2) AS INTEGER) "
+    "BETWEEN 1 AND 20 THEN TRY_CAST(regexp_extract(trim({c}), '(^|[^0-9])([0-9]{{1,2}})([^0-9]|$)', 2) AS INTEGER) "
+    "END) END)")
+
+
+def sql_round(expr: str, digits: int) -> str:
+    """DuckDB spelling of :func:`round_to` (half to even, same order of operations)."""
+    scale = float(10 ** digits)
+    return f"(round_even(({expr}) * {scale}, 0) / {scale})"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from citylake.functions.core import (
-    district_from_address, is_truthy, loose_float, parse_district,
+    SQL_NUM, SQL_PARSE_DISTRICT, district_from_address, is_truthy, loose_float, parse_district,
 )
 from citylake.functions.geometry import all_rings, largest_ring, outer_rings, ring_bounds, ring_centroid
 from citylake.functions.labels import mode_flags, repair_mojibake, weekly_hours
@@ -189,3 +189,56 @@ def scan_sdmx_filtered(spark: SparkSession, base_dir: str) -> DataFrame:
     """District median-income rows of the all-text statistical export."""
     from citylake.sources.readers import SDMX_COLUMNS, sdmx_district_rows
     return sdmx_district_rows(load(spark, base_dir, "incomes")).select(*SDMX_COLUMNS)
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+NORMALIZE_DISTRICT_CODES_SQL = f"""
+SELECT record_id, arrondissement, {SQL_PARSE_DISTRICT.format(c="arrondissement")} AS district FROM amenities
+"""
+
+_LAT, _LON = SQL_NUM.format(c="latitude"), SQL_NUM.format(c="longitude")
+POINTS_FROM_LATLON_SQL = f"""
+SELECT id_site,
+  CASE WHEN ok THEN lon END AS lon, CASE WHEN ok THEN lat END AS lat
+FROM (SELECT id_site, {_LAT} AS lat, {_LON} AS lon,
+             coalesce({_LAT} IS NOT NULL AND {_LON} IS NOT NULL AND NOT ({_LAT} = 0 AND {_LON} = 0)
+                      AND abs({_LAT}) <= 90 AND abs({_LON}) <= 180, false) AS ok
+      FROM flow_counts)
+"""
+
+SCAN_SDMX_FILTERED_SQL = """
+SELECT GEO, GEO_OBJECT, FILOSOFI_MEASURE, TIME_PERIOD, OBS_VALUE FROM incomes
+WHERE GEO_OBJECT = 'ARM' AND FILOSOFI_MEASURE = 'MED_SL' AND length(GEO) = 5 AND GEO >= '75101' AND GEO <= '75120'
+"""
+
+CONFORM_SCHEMA_SQL = """
+SELECT identifiant AS station_id, nom AS name, ligne AS line, mode_transport AS mode, latitude, longitude
+FROM rail_stations
+"""
+
+_TRUTHY = "coalesce(lower(trim({c})) IN ('1', 'true', 't', 'yes', 'oui', 'vrai'), false)"
+COERCE_LOOSE_VALUES_SQL = f"""
+SELECT 'bus_stops' AS "table", arrid AS id, {_TRUTHY.format(c="arraccessibility")} AS accessible,
+       CAST(NULL AS BOOLEAN) AS metro_flag, CAST(NULL AS DOUBLE) AS metro_value FROM bus_stops
+UNION ALL
+SELECT 'rail_stations', identifiant, CAST(NULL AS BOOLEAN), {_TRUTHY.format(c="termetro")},
+       coalesce(CASE WHEN isnan(TRY_CAST(trim(termetro) AS DOUBLE)) THEN NULL
+                     ELSE TRY_CAST(trim(termetro) AS DOUBLE) END, 0.0) FROM rail_stations
+"""
+
+_HAS = "coalesce(contains(lower(trim({c})), '{n}'), false)"
+
+
+def _any(c: str, needles: list[str]) -> str:
+    return "(" + " OR ".join(_HAS.format(c=c, n=n) for n in needles) + ")"
+
+
+CLASSIFY_MODES_SQL = f"""
+SELECT mode, bool_or({_any("mode", ["metro", "rer", "tram", "train", "val"])}) AS heavy,
+       bool_or({_any("mode", ["velo", "vélo", "trott", "cycl"])}) AS cycle,
+       bool_or({_any("mode", ["bus"])}) AS bus,
+       bool_or({_any("mode", ["motor", "moto", "veh", "véh", "auto", "voiture", "car", "camion"])}) AS motorised,
+       bool_or({_any("voie", ["velo", "vélo", "trott", "cycl"])}) AS cycle_lane
+FROM flow_counts GROUP BY mode
+"""

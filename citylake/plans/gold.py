@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylake.functions.core import (
-    district_from_code, loose_float, nan_to_null, parse_district, round_to, to_double,
+    SQL_DISTRICT_FROM_CODE, SQL_NUM, SQL_PARSE_DISTRICT, district_from_code, loose_float, nan_to_null,
+    parse_district, round_to, sql_round, to_double,
 )
 from citylake.functions.points import first_point, location_candidates, point_from_latlon, point_from_wkb_hex
 from citylake.operators import measures as M
@@ -438,3 +439,103 @@ def global_score(spark: SparkSession, base_dir: str) -> DataFrame:
     total = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in parts[1:]), F.coalesce(F.col(parts[0]), F.lit(0.0)))
     return out.withColumn("score_global", round_to(total / F.lit(4.0), 2)).select("district", *parts, "score_global")
 
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+_SALE_PRICE = ("(CASE WHEN {s} > 0 AND {v} IS NOT NULL THEN {v} / {s} END)"
+               .format(s=SQL_NUM.format(c="surface_reelle_bati"), v=SQL_NUM.format(c="valeur_fonciere")))
+
+HOUSING_STATS_SQL = f"""
+WITH b AS (
+  SELECT {SQL_DISTRICT_FROM_CODE.format(c="code_commune")} AS district, CAST(source_year AS INTEGER) AS year,
+         type_local, {_SALE_PRICE} AS price, {SQL_NUM.format(c="surface_reelle_bati")} AS surf
+  FROM mutations WHERE nature_mutation = 'Vente' AND type_local IN ('Appartement', 'Maison')),
+base AS (SELECT * FROM b WHERE price IS NOT NULL AND district IS NOT NULL),
+soc AS (SELECT district, count(*) AS social FROM (
+          SELECT {SQL_PARSE_DISTRICT.format(c="arrondissement")} AS district FROM amenities
+          WHERE dataset_id = 'logements_sociaux') WHERE district IS NOT NULL GROUP BY district),
+agg AS (
+  SELECT district, year,
+    median(price) FILTER (WHERE type_local = 'Appartement' AND price BETWEEN 500 AND 50000) AS mp,
+    median(surf) FILTER (WHERE surf BETWEEN 5 AND 500) AS ms,
+    count(*) FILTER (WHERE type_local = 'Appartement') AS flats,
+    count(*) FILTER (WHERE type_local = 'Maison') AS houses,
+    count(*) FILTER (WHERE surf BETWEEN 5 AND 500 AND surf <= 25) AS band_1,
+    count(*) FILTER (WHERE surf BETWEEN 5 AND 500 AND surf > 25 AND surf <= 45) AS band_2,
+    count(*) FILTER (WHERE surf BETWEEN 5 AND 500 AND surf > 45 AND surf <= 65) AS band_3,
+    count(*) FILTER (WHERE surf BETWEEN 5 AND 500 AND surf > 65) AS band_4
+  FROM base GROUP BY district, year)
+SELECT agg.district, year, {sql_round("mp", 2)} AS median_price, {sql_round("ms", 2)} AS median_surface,
+       flats, houses, {sql_round("100.0 * flats / (flats + houses)", 1)} AS flat_share,
+       band_1, band_2, band_3, band_4, coalesce(soc.social, 0) AS social
+FROM agg LEFT JOIN soc ON agg.district = soc.district
+"""
+
+COUNT_BY_POSTCODE_SQL = """
+SELECT CAST(substr(code_postal, 4, 2) AS INTEGER) AS district, count(*) AS n FROM amenities
+WHERE regexp_full_match(code_postal, '750[0-2][0-9]') AND CAST(substr(code_postal, 4, 2) AS INTEGER) BETWEEN 1 AND 20
+GROUP BY 1
+"""
+
+FIBRE_COVERAGE_SQL = f"""
+SELECT district, count(*) AS buildings,
+       count(*) FILTER (WHERE regexp_matches(lower(imb_etat), 'd[ée]ploy')) AS deployed,
+       {sql_round("100.0 * count(*) FILTER (WHERE regexp_matches(lower(imb_etat), 'd[ée]ploy')) / count(*)", 1)}
+         AS share
+FROM (SELECT coalesce(CASE WHEN regexp_full_match(substr(addr_code, 1, 5), '75[01][0-9]{{2}}')
+                            AND CAST(substr(addr_code, 4, 2) AS INTEGER) BETWEEN 1 AND 20
+                            THEN CAST(substr(addr_code, 4, 2) AS INTEGER) END,
+                      {SQL_DISTRICT_FROM_CODE.format(c="imb_code_insee")}) AS district, imb_etat FROM buildings)
+WHERE district IS NOT NULL GROUP BY district
+"""
+
+_TREES_BY_DISTRICT = f"""
+SELECT district, count(*) AS trees FROM (
+  SELECT {SQL_PARSE_DISTRICT.format(c="arrondissement")} AS district FROM amenities WHERE dataset_id = 'arbres')
+WHERE district IS NOT NULL GROUP BY district"""
+
+DENSIFY_ZONES_SQL = f"""
+WITH d AS (SELECT DISTINCT district FROM zone_shapes WHERE level = 'district'),
+t AS ({_TREES_BY_DISTRICT}),
+m AS (SELECT district, {sql_round("median(p)", 2)} AS median_price FROM (
+        SELECT {SQL_DISTRICT_FROM_CODE.format(c="code_commune")} AS district, {_SALE_PRICE} AS p FROM mutations
+        WHERE type_local = 'Appartement') WHERE p IS NOT NULL GROUP BY district)
+SELECT d.district, coalesce(t.trees, 0) AS trees, m.median_price
+FROM d LEFT JOIN t ON d.district = t.district LEFT JOIN m ON d.district = m.district
+"""
+
+MINMAX_NORMALIZE_SQL = f"""
+WITH d AS (SELECT DISTINCT district FROM zone_shapes WHERE level = 'district'),
+v AS (SELECT d.district, t.trees AS value FROM d LEFT JOIN ({_TREES_BY_DISTRICT}) t ON d.district = t.district),
+s AS (SELECT *, min(value) OVER () AS lo, max(value) OVER () AS hi FROM v),
+r AS (SELECT district, value, CASE WHEN lo IS NULL THEN 0.0 WHEN lo = hi THEN 50.0 WHEN value IS NULL THEN 0.0
+      ELSE {sql_round("(value - lo) / CAST(hi - lo AS DOUBLE) * 100.0", 2)} END AS score FROM s)
+SELECT district, value, score, {sql_round("100.0 - score", 2)} AS inverted FROM r
+"""
+
+_DISTRICT_INCOME = """
+SELECT CAST(substr(trim(GEO), 4, 2) AS INTEGER) AS district,
+       coalesce(TRY_CAST(trim(TIME_PERIOD) AS INTEGER), 2021) AS year, avg(v) AS median_income
+FROM (SELECT *, CASE WHEN isnan(TRY_CAST(trim(OBS_VALUE) AS DOUBLE)) THEN NULL
+                     ELSE TRY_CAST(trim(OBS_VALUE) AS DOUBLE) END AS v FROM incomes)
+WHERE GEO_OBJECT = 'ARM' AND FILOSOFI_MEASURE = 'MED_SL' AND regexp_full_match(trim(GEO), '751(0[1-9]|1[0-9]|20)')
+  AND v IS NOT NULL
+GROUP BY 1, 2"""
+
+INHERIT_PARENT_METRICS_SQL = f"""
+SELECT z.zone_id, i.district, i.year, i.median_income
+FROM (SELECT zone_id, TRY_CAST(trim(parent_id) AS INTEGER) AS district FROM zone_shapes
+      WHERE level = 'neighbourhood') z
+JOIN ({_DISTRICT_INCOME}) i ON z.district = i.district
+"""
+
+ATTACH_LATEST_AIR_SQL = """
+WITH y AS (SELECT max(annee) AS year FROM air_quality),
+v AS (SELECT max(CASE WHEN isnan(no2) THEN NULL ELSE no2 END) AS no2,
+             max(CASE WHEN isnan(pm2_5) THEN NULL ELSE pm2_5 END) AS pm2_5
+      FROM air_quality, y WHERE annee = y.year)
+SELECT d.district, y.year, coalesce(v.no2, 0.0) AS no2, coalesce(v.pm2_5, 0.0) AS pm2_5,
+       100.0 - least(coalesce(v.no2, 0.0), 100.0) AS air_score
+FROM (SELECT DISTINCT district FROM zone_shapes WHERE level = 'district') d, y, v
+"""

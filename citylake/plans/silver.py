@@ -218,3 +218,21 @@ def clean_sales_aggregated(df: DataFrame) -> DataFrame:
     price = F.coalesce(*[nan_to_null(c) for c in present]) if present else F.lit(None).cast("double")
     return df.select(parse_district("code_commune").alias("district"),
                      F.col("source_year").cast("int").alias("year"), price.alias("price_m2"))
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+SILVER_INCOME_SQL = """
+SELECT CAST(substr(trim(GEO), 4, 2) AS INTEGER) AS district,
+       coalesce(TRY_CAST(trim(TIME_PERIOD) AS INTEGER), 2021) AS year, v AS median_income
+FROM (SELECT *, CASE WHEN isnan(TRY_CAST(trim(OBS_VALUE) AS DOUBLE)) THEN NULL
+                     ELSE TRY_CAST(trim(OBS_VALUE) AS DOUBLE) END AS v FROM incomes)
+WHERE GEO_OBJECT = 'ARM' AND FILOSOFI_MEASURE = 'MED_SL' AND regexp_full_match(trim(GEO), '751(0[1-9]|1[0-9]|20)')
+  AND v IS NOT NULL
+"""
+
+SILVER_AIR_QUALITY_SQL = """
+SELECT annee, CASE WHEN isnan(no2) THEN NULL ELSE no2 END AS no2, CASE WHEN isnan(pm2_5) THEN NULL ELSE pm2_5 END AS pm2_5,
+       CASE WHEN isnan(pm10) THEN NULL ELSE pm10 END AS pm10, CASE WHEN isnan(o3) THEN NULL ELSE o3 END AS o3
+FROM air_quality
+"""
