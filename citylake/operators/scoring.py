@@ -72,6 +72,31 @@ def weighted_composite(df: DataFrame, weights: dict[str, float], out: str,
     return res if group_cols else res.drop("__all")
 
 
+def weighted_composites(df: DataFrame, composites: dict[str, dict[str, float]],
+                        group_cols: list[str] | None = None, digits: int = 2) -> DataFrame:
+    """Several :func:`weighted_composite` outputs from one aggregate and one
+    join (``composites`` maps each output column to its sub-score weights).
+
+    Chaining one composite after another joins each step back to the whole
+    previous plan, which doubles the plan per step; one aggregate keeps it flat.
+    """
+    group_cols = list(group_cols or [])
+    subs = sorted({c for w in composites.values() for c in w})
+    aggs = [F.bool_or(F.coalesce(F.col(c), F.lit(0.0)) != 0).alias(f"__keep_{c}") for c in subs]
+    joined, key = _with_group_stats(df, group_cols, aggs)
+    out = {}
+    for name, weights in composites.items():
+        num = F.lit(0.0)
+        den = F.lit(0.0)
+        for c, w in weights.items():
+            keep = F.coalesce(F.col(f"__keep_{c}"), F.lit(False))
+            num = num + F.when(keep, F.lit(float(w)) * F.coalesce(F.col(c), F.lit(0.0))).otherwise(F.lit(0.0))
+            den = den + F.when(keep, F.lit(float(w))).otherwise(F.lit(0.0))
+        out[name] = F.when(den > 0, round_to(num / den, digits)).otherwise(F.lit(0.0))
+    res = joined.withColumns(out).drop(*[f"__keep_{c}" for c in subs])
+    return res if group_cols else res.drop("__all")
+
+
 def score_bands(df: DataFrame, value: str, group_cols: list[str] | None = None) -> DataFrame:
     """Position of each value in the group's range (0..100, clamped; NULL gives
     0, a constant range 50) and its band: 4 at >= 75, 3 at >= 50, 2 at >= 25,
