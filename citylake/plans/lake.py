@@ -173,7 +173,7 @@ def write_with_json_copy(df: DataFrame, path: str, json_path: str,
     obs = Observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
     rows = int(obs.get["rows"])
-    copied = rows <= max_rows
+    copied = 0 <= rows <= max_rows
     if copied:
         df.sparkSession.read.parquet(path).write.mode("overwrite").option("ignoreNullFields", "false").json(json_path)
     return rows, copied
