@@ -156,3 +156,26 @@ def read_paged_export(spark: SparkSession, folder: str, dataset: str | None = No
     if cap and cap > 0:
         rows = rows.limit(cap)
     return rows
+
+
+def flatten_columns(df: DataFrame, sep: str = ".") -> DataFrame:
+    """Nested objects (structs) become top-level columns named with their
+    dotted path; lists stay as they are."""
+    from pyspark.sql.types import StructType
+
+    def walk(schema: StructType, prefix: list[str]):
+        for f in schema.fields:
+            path = prefix + [f.name]
+            if isinstance(f.dataType, StructType):
+                yield from walk(f.dataType, path)
+            else:
+                yield path
+
+    cols = [F.col(".".join(f"`{p}`" for p in path)).alias(sep.join(path)) for path in walk(df.schema, [])]
+    return df.select(*cols)
+
+
+def read_json_flatten(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON file holding an array of objects (or one object per file) as
+    rows, nested objects flattened to dotted column names."""
+    return flatten_columns(spark.read.option("multiLine", "true").json(path))
