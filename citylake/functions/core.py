@@ -46,9 +46,11 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def to_double(c: Column | str) -> Column:
-    """Loose text or number to a double; non-numbers and NaN give NULL."""
-    c = col_of(c)
-    return nan_to_null(F.trim(c.cast("string")).try_cast("double"))
+    """Loose text or number to a double; non-numbers and NaN give NULL.
+
+    Spark's text-to-number cast ignores surrounding white space, so numeric
+    columns are cast directly, with no round trip through text."""
+    return nan_to_null(col_of(c).try_cast("double"))
 
 
 def in_district_range(n: Column) -> Column:

@@ -31,23 +31,21 @@ def apply_cascade(df: DataFrame, rules: list[Column], group_cols: list[str] | No
     rule number is ``len(rules) + 1``.  Adds ``rule_col``.
     """
     group_cols = list(group_cols or [])
-    key = group_cols or ["__all"]
-    base = df if group_cols else df.withColumn("__all", F.lit(0))
     rules = [F.coalesce(r, F.lit(False)) for r in rules]
     flag_names = [f"__any{i}" for i in range(len(rules))]
-    tagged = base.withColumns({f"__r{i}": r for i, r in enumerate(rules)})
-    flags = tagged.groupBy(*key).agg(*[F.bool_or(f"__r{i}").alias(n) for i, n in enumerate(flag_names)])
+    tagged = df.withColumns({f"__r{i}": r for i, r in enumerate(rules)})
+    flags = tagged.groupBy(*group_cols).agg(*[F.bool_or(f"__r{i}").alias(n) for i, n in enumerate(flag_names)])
     chosen = F.lit(len(rules) + 1)
     for i in reversed(range(len(rules))):
         chosen = F.when(F.col(flag_names[i]), F.lit(i + 1)).otherwise(chosen)
-    flags = flags.select(*key, chosen.alias(rule_col))
-    joined = tagged.join(flags, on=key, how="inner")
+    flags = F.broadcast(flags.select(*group_cols, chosen.alias(rule_col)))
+    # One flag row per group (or one row in all): broadcast, so the fact side is never shuffled.
+    joined = tagged.join(flags, on=group_cols, how="inner") if group_cols else tagged.crossJoin(flags)
     keep = F.lit(False)
     for i in range(len(rules)):
         keep = keep | ((F.col(rule_col) == i + 1) & F.col(f"__r{i}"))
     keep = keep | (F.col(rule_col) == len(rules) + 1)
-    out = joined.where(keep).drop(*[f"__r{i}" for i in range(len(rules))])
-    return out if group_cols else out.drop("__all")
+    return joined.where(keep).drop(*[f"__r{i}" for i in range(len(rules))])
 
 
 def filter_to_city(df: DataFrame, district: Column | str, point: Column | str,

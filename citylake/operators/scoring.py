@@ -15,10 +15,11 @@ from citylake.functions.core import col_of, nan_to_null, round_to
 
 
 def _with_group_stats(df: DataFrame, group_cols: list[str], aggs: list[Column]) -> tuple[DataFrame, list[str]]:
-    key = group_cols or ["__all"]
-    base = df if group_cols else df.withColumn("__all", F.lit(0))
-    stats = base.groupBy(*key).agg(*aggs)
-    return base.join(stats, on=key, how="left"), key
+    # One statistics row per group: broadcast to the rows, never a shuffle of them.
+    stats = F.broadcast(df.groupBy(*group_cols).agg(*aggs))
+    if not group_cols:
+        return df.crossJoin(stats), []
+    return df.join(stats, on=group_cols, how="left"), group_cols
 
 
 def minmax_scores(df: DataFrame, specs: dict[str, str | Column], group_cols: list[str] | None = None,
@@ -46,7 +47,7 @@ def minmax_scores(df: DataFrame, specs: dict[str, str | Column], group_cols: lis
                   .otherwise(round_to((v - lo) / (hi - lo) * F.lit(100.0), digits)))
     drop = [c for k in specs for c in (f"__v_{k}", f"__min_{k}", f"__max_{k}")]
     res = joined.withColumns(out).drop(*drop)
-    return res if group_cols else res.drop("__all")
+    return res
 
 
 def invert(score: Column | str, digits: int = 2) -> Column:
@@ -69,7 +70,7 @@ def weighted_composite(df: DataFrame, weights: dict[str, float], out: str,
         den = den + F.when(keep, F.lit(float(w))).otherwise(F.lit(0.0))
     res = joined.withColumn(out, F.when(den > 0, round_to(num / den, digits)).otherwise(F.lit(0.0)))
     res = res.drop(*[f"__keep_{c}" for c in weights])
-    return res if group_cols else res.drop("__all")
+    return res
 
 
 def weighted_composites(df: DataFrame, composites: dict[str, dict[str, float]],
@@ -94,7 +95,7 @@ def weighted_composites(df: DataFrame, composites: dict[str, dict[str, float]],
             den = den + F.when(keep, F.lit(float(w))).otherwise(F.lit(0.0))
         out[name] = F.when(den > 0, round_to(num / den, digits)).otherwise(F.lit(0.0))
     res = joined.withColumns(out).drop(*[f"__keep_{c}" for c in subs])
-    return res if group_cols else res.drop("__all")
+    return res
 
 
 def score_bands(df: DataFrame, value: str, group_cols: list[str] | None = None) -> DataFrame:
@@ -112,7 +113,7 @@ def score_bands(df: DataFrame, value: str, group_cols: list[str] | None = None)
     band = (F.when(F.col("position") >= 75, 4).when(F.col("position") >= 50, 3)
             .when(F.col("position") >= 25, 2).when(F.col("position") > 0, 1).otherwise(0))
     res = joined.withColumn("position", pos).withColumn("band", band).drop("__v", "__lo", "__hi")
-    return res if group_cols else res.drop("__all")
+    return res
 
 
 # Legend breaks used when an indicator has no values at all.

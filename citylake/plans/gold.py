@@ -296,16 +296,16 @@ def latest_air(air: DataFrame) -> DataFrame:
     last = air.agg(F.max("annee").alias("year"))
     vals = air.join(last, air["annee"] == last["year"], "inner").agg(
         F.max(nan_to_null("no2")).alias("no2"), F.max(nan_to_null("pm2_5")).alias("pm2_5"))
-    one = last.withColumn("__k", F.lit(0)).join(vals.withColumn("__k", F.lit(0)), "__k", "left").drop("__k")
+    one = last.crossJoin(F.broadcast(vals))
     no2 = F.coalesce(F.col("no2"), F.lit(0.0))
     return one.select("year", no2.alias("no2"), F.coalesce(F.col("pm2_5"), F.lit(0.0)).alias("pm2_5"),
                       (F.lit(100.0) - F.least(no2, F.lit(100.0))).alias("air_score"))
 
 
 def attach_latest_air(spark: SparkSession, base_dir: str) -> DataFrame:
-    air = latest_air(load(spark, base_dir, "air_quality")).withColumn("__k", F.lit(0))
-    d = all_districts(spark, base_dir).withColumn("__k", F.lit(0))
-    return d.join(air, "__k", "left").select("district", "year", "no2", "pm2_5", "air_score")
+    air = latest_air(load(spark, base_dir, "air_quality"))
+    return all_districts(spark, base_dir).crossJoin(F.broadcast(air)).select(
+        "district", "year", "no2", "pm2_5", "air_score")
 
 
 # Scores ----------------------------------------------------------------------------
@@ -384,7 +384,7 @@ def score_quality_of_life(spark: SparkSession, base_dir: str) -> DataFrame:
     for part in (cool, trees, fibre, toilets, works, reports):
         t = t.join(part, "district", "left")
     t = t.fillna(0, subset=["coolness", "trees", "fibre_share", "toilets", "worksites", "street_reports"])
-    t = t.withColumn("__k", F.lit(0)).join(air.withColumn("__k", F.lit(0)), "__k", "left").drop("__k")
+    t = t.crossJoin(F.broadcast(air))
     t = t.fillna(0.0, subset=["no2", "pm2_5"]).fillna(100.0, subset=["air_score"])
     scored = minmax_scores(t, {"s_coolness": F.col("coolness"), "s_trees": F.col("trees"),
                                "s_toilets": F.col("toilets"), "s_fibre_share": F.col("fibre_share"),

@@ -129,7 +129,7 @@ def _transit_one(df: DataFrame, index: ZoneIndex, kind: str, point, postcode: st
     chosen = F.lit(None).cast("int")
     for i, p in reversed(list(enumerate(parsed.values()))):
         chosen = F.when(F.col(f"has_{i}"), p).otherwise(chosen)
-    joined = kept.withColumn("__k", F.lit(0)).join(flags.withColumn("__k", F.lit(0)), on="__k")
+    joined = kept.crossJoin(F.broadcast(flags))
     district = F.when(F.coalesce(F.col("has_geo"), F.lit(False)), F.col("district")).otherwise(chosen)
     return joined.select(F.lit(kind).alias("kind"), F.col(station_id).alias("station_id"),
                          F.col(name).alias("name"),
