@@ -276,9 +276,9 @@ def score_leisure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_services(spark: SparkSession, base_dir: str) -> DataFrame:
     """Public services per district from schools, school sectors, libraries,
-    post offices and higher education."""
+    post offices and higher education (the other counts are in the KPI table)."""
     return district_scores(spark, base_dir).select(
-        "district", *gold.SERVICES_WEIGHTS, F.col("score_services").alias("score"))
+        "district", "schools", F.col("score_services").alias("score"))
 
 
 def global_score(spark: SparkSession, base_dir: str) -> DataFrame:

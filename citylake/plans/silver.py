@@ -22,6 +22,7 @@ from citylake.functions.projection import lambert93_to_wgs84
 from citylake.operators.filters import apply_cascade, filter_to_city, in_box
 from citylake.operators.zones import ZoneIndex
 from citylake.plans.common import load, zones_of
+from citylake.session import fresh_dir
 
 # Status the cleaning step gives every fibre building (the register lists only deployed ones).
 DEPLOYED_STATUS = "Déployé"
@@ -168,9 +169,24 @@ def clean_air_quality(air: DataFrame, year_col: str = "annee") -> DataFrame:
 
 # Jobs over a data folder.
 
+# Ingestion date the jobs over a data folder stamp on their silver partitions.
+RUN_DATE = "2024-06-01"
+
+
+def write_dated(df: DataFrame, table_dir: str, ingestion_date: str) -> DataFrame:
+    """Write a silver table as its ``ingestion_date`` partition (replacing only
+    that partition) and return the partition read back."""
+    (df.withColumn("ingestion_date", F.lit(ingestion_date)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("ingestion_date").parquet(table_dir))
+    return (df.sparkSession.read.parquet(table_dir).where(F.col("ingestion_date") == ingestion_date)
+            .drop("ingestion_date"))
+
+
 def silver_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean the sales and write them as a dated silver partition."""
     _, index = zones_of(spark, base_dir)
-    return clean_sales(load(spark, base_dir, "mutations"), index).select(*SALES_COLUMNS)
+    sales = clean_sales(load(spark, base_dir, "mutations"), index).select(*SALES_COLUMNS)
+    return write_dated(sales, fresh_dir(spark, "silver-sales"), RUN_DATE)
 
 
 def silver_income_job(spark: SparkSession, base_dir: str) -> DataFrame:
