@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citylake.functions.core import col_of, nan_to_null, to_double
+from citylake.functions.core import col_of
 
 POINT_TYPE = "struct<lon:double,lat:double>"
 # Element of the ``locations`` JSON array of the events dataset.
@@ -17,18 +17,22 @@ LOCATIONS_SCHEMA = "array<struct<address_lat_lon:struct<lat:double,lon:double>>>
 
 
 def make_point(lat: Column, lon: Column) -> Column:
-    """``struct(lon, lat)`` when valid, else NULL."""
-    lat = nan_to_null(lat)
-    lon = nan_to_null(lon)
-    ok = (lat.isNotNull() & lon.isNotNull()
-          & ~((lat == 0) & (lon == 0))
-          & (F.abs(lat) <= 90) & (F.abs(lon) <= 180))
+    """``struct(lon, lat)`` when valid, else NULL.
+
+    Each coordinate is referenced three times only, so a costly coordinate
+    expression (a WKB decode) is not copied into a large generated method:
+    ``abs(NaN) <= 90`` is false and a NULL comparison fails the test, so NaN
+    and NULL need no separate checks.
+    """
+    lat = lat.cast("double")
+    lon = lon.cast("double")
+    ok = (F.abs(lat) <= 90) & (F.abs(lon) <= 180) & ((lat != 0) | (lon != 0))
     return F.when(ok, F.struct(lon.alias("lon"), lat.alias("lat")))
 
 
 def point_from_latlon(lat: Column | str, lon: Column | str) -> Column:
     """Two loose columns (numbers or text) to a point."""
-    return make_point(to_double(lat), to_double(lon))
+    return make_point(col_of(lat).try_cast("double"), col_of(lon).try_cast("double"))
 
 
 def point_from_text(c: Column | str) -> Column:
@@ -50,17 +54,16 @@ def point_from_json_array(c: Column | str) -> Column:
 
 def _hex_le_double(h: Column, byte_offset: int) -> Column:
     """IEEE-754 double stored little-endian at ``byte_offset`` of a hex string."""
-    start = 2 * byte_offset + 1
     # Reverse the byte order to get the big-endian hex of the 64-bit pattern.
-    be = F.concat(*[F.substring(h, start + 2 * (7 - i), 2) for i in range(8)])
-    sign_exp = F.conv(F.substring(be, 1, 3), 16, 10).cast("long")
-    mant = F.conv(F.substring(be, 4, 13), 16, 10).cast("long").cast("double")
-    sign = F.when(sign_exp >= 2048, F.lit(-1.0)).otherwise(F.lit(1.0))
-    exp = (sign_exp % 2048).cast("int")
-    frac = mant / F.lit(float(2 ** 52))
-    value = (F.when(exp == 0, frac * F.pow(F.lit(2.0), F.lit(-1022.0)))
-             .otherwise((F.lit(1.0) + frac) * F.pow(F.lit(2.0), (exp - 1023).cast("double"))))
-    return F.when(exp < 2047, sign * value)
+    be = F.regexp_replace(F.substring(h, 2 * byte_offset + 1, 16), "(..)(..)(..)(..)(..)(..)(..)(..)",
+                          "$8$7$6$5$4$3$2$1")
+    sign_exp = F.conv(F.substring(be, 1, 3), 16, 10).cast("int")
+    mant = F.conv(F.substring(be, 4, 13), 16, 10).cast("double")
+    exp = sign_exp % 2048
+    scale = F.pow(F.lit(2.0), (F.greatest(exp, F.lit(1)) - 1075).cast("double"))
+    # Normal numbers carry the implicit leading 1; subnormals (exponent 0) do not.
+    magnitude = (F.when(exp > 0, mant + F.lit(float(2 ** 52))).otherwise(mant)) * scale
+    return F.when(exp < 2047, F.when(sign_exp >= 2048, -magnitude).otherwise(magnitude))
 
 
 def point_from_wkb_hex(c: Column | str) -> Column:

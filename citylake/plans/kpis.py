@@ -198,7 +198,10 @@ def zone_kpis(spark: SparkSession, base_dir: str, levels: tuple[str, ...], curre
     Years are every sales year plus ``current_year``; housing for a year is
     that of the latest sales year at or before it.
     """
-    snap = materialize(with_scores(materialize(snapshot_measures(spark, base_dir, levels))))
+    if tuple(levels) == ("district",):
+        snap = district_scores(spark, base_dir)
+    else:
+        snap = materialize(with_scores(materialize(snapshot_measures(spark, base_dir, levels))))
     sales = load(spark, base_dir, "mutations")
     years = (sales.select(F.col("source_year").cast("int").alias("requested")).distinct()
              .unionByName(spark.createDataFrame([(current_year,)], "requested int")).distinct())
