@@ -14,6 +14,8 @@ new, identical KPI version, so re-running after a failure is safe.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StructType, _parse_datatype_string
@@ -58,8 +60,15 @@ def write_silver(df: DataFrame, root: str, name: str, ingestion_date: str) -> tu
 
 
 def nightly_run(spark: SparkSession, base_dir: str, root: str, ingestion_date: str,
-                current_year: int = kpis.CURRENT_YEAR) -> DataFrame:
-    """Run bronze, silver and gold for one date; one summary row per table written."""
+                current_year: int = kpis.CURRENT_YEAR,
+                transforms: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> DataFrame:
+    """Run bronze, silver and gold for one date; one summary row per table written.
+
+    ``transforms`` registers extra silver tables: bronze dataset id -> a
+    ``DataFrame -> DataFrame`` transform (``lambda df: df`` passes a dataset
+    through unchanged).  They run after the built-in cleaning jobs, with the
+    same failure isolation.
+    """
     bronze_root, silver_root = f"{root}/bronze", f"{root}/silver"
     statuses = lake.bronze_ingest(spark, lake.raw_datasets(spark, base_dir), bronze_root, ingestion_date)
     summary = [("bronze", r["dataset_id"], r["status"], r["row_count"]) for r in statuses.collect()]
@@ -85,6 +94,8 @@ def nightly_run(spark: SparkSession, base_dir: str, root: str, ingestion_date: s
         "flow_counts": lambda: silver.clean_flow_counts(table("flow_counts"), index),
         "air_quality": lambda: silver.clean_air_quality(table("air_quality")),
     }
+    for dataset_id, fn in (transforms or {}).items():
+        jobs[dataset_id] = (lambda d=dataset_id, f=fn: f(table(d)))
     for name, job in jobs.items():
         try:
             status, rows = write_silver(job(), silver_root, name, ingestion_date)

@@ -179,3 +179,47 @@ def read_json_flatten(spark: SparkSession, path: str) -> DataFrame:
     """A JSON file holding an array of objects (or one object per file) as
     rows, nested objects flattened to dotted column names."""
     return flatten_columns(spark.read.option("multiLine", "true").json(path))
+
+
+# Property names a boundary feature may use for each zone field, in order of preference.
+BOUNDARY_ALIASES = {
+    "zone_id": ["zone_id", "id", "code", "c_ar", "c_qu", "code_iris"],
+    "name": ["name", "nom", "l_ar", "l_qu", "nom_iris"],
+    "code": ["code", "c_arinsee", "c_quinsee", "code_iris"],
+    "parent_id": ["parent_id", "c_ar", "arrondissement"],
+    "district": ["district", "c_ar", "arrondissement"],
+}
+
+
+def read_boundaries(spark: SparkSession, path: str, level: str,
+                    aliases: dict[str, list[str]] | None = None) -> DataFrame:
+    """GeoJSON FeatureCollection files to zone rows of one level.
+
+    Each zone field takes the first property alias that is present and not
+    blank; features without an id, a name or a geometry are dropped.  The
+    geometry stays as GeoJSON text (read as a string field, so Polygon and
+    MultiPolygon need no common schema).
+    """
+    aliases = aliases or BOUNDARY_ALIASES
+    raw = spark.read.option("multiLine", "true").json(path)
+    names = sorted({a for v in aliases.values() for a in v})
+    prop_type = "struct<" + ",".join(f"`{n}`:string" for n in names) + ">"
+    schema = f"features array<struct<properties:{prop_type},geometry:string>>"
+    features = (spark.read.option("multiLine", "true").schema(schema).json(path) if "features" in raw.columns
+                else None)
+    if features is None:
+        return spark.createDataFrame([], "level string, zone_id string, name string, code string, parent_id string, "
+                                         "district int, geometry string")
+    f = features.select(F.explode("features").alias("f")).select("f.properties", "f.geometry")
+
+    def first(field):
+        vals = [F.nullif(F.trim(F.col("properties")[a]), F.lit("")) for a in aliases[field]]
+        return F.coalesce(*vals)
+
+    rows = f.select(F.lit(level).alias("level"), first("zone_id").alias("zone_id"), first("name").alias("name"),
+                    first("code").alias("code"),
+                    (first("parent_id") if level != "district" else F.lit(None).cast("string")).alias("parent_id"),
+                    first("district").try_cast("int").alias("district"),
+                    F.nullif(F.trim("geometry"), F.lit("")).alias("geometry"))
+    return rows.where(F.col("zone_id").isNotNull() & F.col("name").isNotNull() & F.col("geometry").isNotNull()
+                      & (F.col("geometry") != "null"))
