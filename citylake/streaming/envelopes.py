@@ -68,17 +68,24 @@ def field_updates(parsed: DataFrame) -> DataFrame:
     ``(dataset_id, state_key, field, value_json, ord, fetched_ts)``.
 
     ``value_json`` is the field's compact JSON: strings quoted, an explicit
-    null as ``null``, numbers and objects as written in the record.
+    null as ``null``, numbers and objects as written in the record.  Each
+    record is parsed once into a typed map and a raw-text map, zipped on the
+    field name, so the cost stays linear in the number of fields.
     """
     ok = parsed.where(F.col("parsed"))
-    ok = ok.withColumn("state_key", state_key(ok)).withColumn("ord", message_order())
-    fields = ok.select("dataset_id", "state_key", "ord", "fetched_ts", "record_json",
-                       F.explode(F.from_json(F.col("record_json"), "map<string,variant>")).alias("field", "v"))
-    raw = F.from_json(F.col("record_json"), "map<string,string>")[F.col("field")]
-    kind = F.schema_of_variant(F.col("v"))
-    value_json = (F.when(kind == "STRING", F.to_json(F.col("v")))
-                  .when(raw.isNull(), F.lit("null"))
-                  .otherwise(raw))
+    ok = (ok.withColumn("__mv", F.from_json(F.col("record_json"), "map<string,variant>"))
+          .withColumn("__ms", F.from_json(F.col("record_json"), "map<string,string>")))
+    raw_key = F.col("__ms")[F.col("unique_key")]
+    key_text = F.when(F.ltrim(raw_key).startswith("{"), F.to_json(F.try_parse_json(raw_key))).otherwise(raw_key)
+    ok = (ok.withColumn("state_key", F.coalesce(key_text, F.col("message_key"), F.col("fetched_at")))
+          .withColumn("ord", message_order()))
+    pairs = F.map_zip_with("__mv", "__ms", lambda k, v, raw: F.struct(v.alias("v"), raw.alias("raw")))
+    fields = ok.select("dataset_id", "state_key", "ord", "fetched_ts",
+                       F.explode(pairs).alias("field", "pair"))
+    kind = F.schema_of_variant(F.col("pair.v"))
+    value_json = (F.when(kind == "STRING", F.to_json(F.col("pair.v")))
+                  .when(F.col("pair.raw").isNull(), F.lit("null"))
+                  .otherwise(F.col("pair.raw")))
     return fields.select("dataset_id", "state_key", "field", value_json.alias("value_json"), "ord", "fetched_ts")
 
 
