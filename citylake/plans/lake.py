@@ -199,7 +199,12 @@ def partition_path(root: str, dataset_id: str, ingestion_date: str) -> str:
 
 
 def ingest_one(df: DataFrame, ds: Dataset, root: str, ingestion_date: str) -> tuple[str, int]:
-    """Land one dataset; returns (status, rows written)."""
+    """Land one dataset; returns (status, rows written).
+
+    The row count and the manifest's NULL counts are observed during the
+    Parquet write itself, so the dataset is scanned once; the JSON copy reads
+    the written partition back, never the source.
+    """
     spark = df.sparkSession
     path = partition_path(root, ds.dataset_id, ingestion_date)
     if committed(spark, path):
@@ -207,8 +212,21 @@ def ingest_one(df: DataFrame, ds: Dataset, root: str, ingestion_date: str) -> tu
     if df.isEmpty():
         return "empty", 0
     out = sanitize(add_lineage(df, ds, ingestion_date))
-    rows, _ = write_with_json_copy(out, path, f"{root}/_json/{ds.dataset_id}/ingestion_date={ingestion_date}")
-    (manifest(df).withColumns({"dataset_id": F.lit(ds.dataset_id), "ingestion_date": F.lit(ingestion_date)})
+    stored = {f.name: (f"{f.name}_hex" if f.name == "key" and isinstance(f.dataType, BinaryType) else f.name)
+              for f in df.schema.fields}
+    obs = Observation()
+    metrics = [F.count(F.lit(1)).alias("rows")] + [F.count_if(_missing(out, stored[c])).alias(f"n{i}")
+                                                  for i, c in enumerate(df.columns)]
+    out.observe(obs, *metrics).write.mode("overwrite").parquet(path)
+    got = obs.get
+    rows = int(got["rows"])
+    if rows <= JSON_COPY_MAX_ROWS:
+        (spark.read.parquet(path).write.mode("overwrite").option("ignoreNullFields", "false")
+         .json(f"{root}/_json/{ds.dataset_id}/ingestion_date={ingestion_date}"))
+    entries = [(c, df.schema[c].dataType.simpleString(), rows, int(got[f"n{i}"]), ds.dataset_id, ingestion_date)
+               for i, c in enumerate(df.columns)]
+    (spark.createDataFrame(entries, "column_name string, column_type string, row_count bigint, null_count bigint, "
+                                    "dataset_id string, ingestion_date string")
      .coalesce(1).write.mode("overwrite").json(f"{root}/_manifests/{ds.dataset_id}/ingestion_date={ingestion_date}"))
     return "ok", rows
 
