@@ -17,7 +17,7 @@ from citylake.functions.core import (
     SQL_NUM, SQL_PARSE_DISTRICT, district_from_address, is_truthy, loose_float, parse_district,
 )
 from citylake.functions.geometry import all_rings, largest_ring, outer_rings, ring_bounds, ring_centroid
-from citylake.functions.labels import mode_flags, repair_mojibake, weekly_hours
+from citylake.functions.labels import DAY_COLUMNS, mode_flags, repair_mojibake, weekly_hours
 from citylake.functions.points import (
     district_column, first_point, location_candidates, point_from_json_array, point_from_latlon,
     point_from_text, point_from_wkb_hex,
@@ -242,3 +242,70 @@ SELECT mode, bool_or({_any("mode", ["metro", "rer", "tram", "train", "val"])}) A
        bool_or({_any("voie", ["velo", "vélo", "trott", "cycl"])}) AS cycle_lane
 FROM flow_counts GROUP BY mode
 """
+
+
+_PARIS_N = ("(CASE WHEN TRY_CAST(regexp_extract({c}, '(?i)paris\\s+([0-9]+)', 1) AS INTEGER) BETWEEN 1 AND 20 "
+            "THEN TRY_CAST(regexp_extract({c}, '(?i)paris\\s+([0-9]+)', 1) AS INTEGER) END)")
+DISTRICT_FROM_ADDRESS_SQL = f"""
+SELECT record_id, coalesce(
+  CASE WHEN regexp_full_match(trim(arrondissement), '[0-9]+')
+        AND TRY_CAST(trim(arrondissement) AS INTEGER) BETWEEN 1 AND 20
+       THEN TRY_CAST(trim(arrondissement) AS INTEGER) END,
+  {", ".join(_PARIS_N.format(c=c) for c in ADDRESS_FIELDS)}) AS district
+FROM amenities
+"""
+
+_IN_BOX = ("coalesce({lon} BETWEEN 2.22 AND 2.47 AND {lat} BETWEEN 48.81 AND 48.91 "
+           "AND NOT ({lon} = 0 AND {lat} = 0), false)")
+FILTER_TO_CITY_SQL = f"""
+WITH b AS (
+  SELECT record_id, dataset_id, d AS district, coalesce(d BETWEEN 1 AND 20, false) AS r1,
+         {_IN_BOX.format(lon="longitude", lat="latitude")} AS r2
+  FROM (SELECT *, {SQL_PARSE_DISTRICT.format(c="arrondissement")} AS d FROM amenities)),
+f AS (SELECT dataset_id, bool_or(r1) AS a1, bool_or(r2) AS a2 FROM b GROUP BY dataset_id)
+SELECT record_id, b.dataset_id, district, CASE WHEN a1 THEN 1 WHEN a2 THEN 2 ELSE 3 END AS rule
+FROM b JOIN f ON b.dataset_id = f.dataset_id
+WHERE (a1 AND r1) OR (NOT a1 AND a2 AND r2) OR (NOT a1 AND NOT a2)
+"""
+
+FILTER_REGION_CASCADE_SQL = f"""
+WITH b AS (
+  SELECT arrid, arrname, coalesce(starts_with(trim(arrpostalregion), '75'), false) AS r1,
+         coalesce(contains(lower(trim(arrtown)), 'paris'), false) AS r2,
+         {_IN_BOX.format(lon="arrgeopoint.lon", lat="arrgeopoint.lat")} AS r3
+  FROM bus_stops),
+f AS (SELECT bool_or(r1) AS a1, bool_or(r2) AS a2, bool_or(r3) AS a3 FROM b)
+SELECT arrid, arrname, CASE WHEN a1 THEN 1 WHEN a2 THEN 2 WHEN a3 THEN 3 ELSE 4 END AS rule
+FROM b, f
+WHERE (a1 AND r1) OR (NOT a1 AND a2 AND r2) OR (NOT a1 AND NOT a2 AND a3 AND r3) OR (NOT a1 AND NOT a2 AND NOT a3)
+"""
+
+POINTS_FROM_TEXT_SQL = """
+SELECT record_id, CASE WHEN ok THEN lon END AS lon, CASE WHEN ok THEN lat END AS lat
+FROM (SELECT record_id, lat, lon,
+             coalesce(abs(lat) <= 90 AND abs(lon) <= 180 AND (lat <> 0 OR lon <> 0), false) AS ok
+      FROM (SELECT record_id,
+                   CASE WHEN len(string_split(coordonnees_geo, ',')) = 2
+                        THEN TRY_CAST(trim(string_split(coordonnees_geo, ',')[1]) AS DOUBLE) END AS lat,
+                   CASE WHEN len(string_split(coordonnees_geo, ',')) = 2
+                        THEN TRY_CAST(trim(string_split(coordonnees_geo, ',')[2]) AS DOUBLE) END AS lon
+            FROM amenities))
+"""
+
+_HOURS_PATTERN = "([0-9]{{1,2}})h([0-9]{{2}})\\s*-\\s*([0-9]{{1,2}})h([0-9]{{2}})"
+_DAY_PART = "TRY_CAST(regexp_extract({d}, '" + _HOURS_PATTERN + "', {i}) AS INTEGER)"
+
+
+def _day_hours_sql(d: str) -> str:
+    h1, m1, h2, m2 = (_DAY_PART.format(d=d, i=i) for i in range(1, 5))
+    start, end = f"({h1} * 60 + {m1})", f"({h2} * 60 + {m2})"
+    return (f"coalesce(CASE WHEN {start} = 0 AND {end} >= 1439 THEN 24.0 "
+            f"ELSE greatest(CAST({end} - {start} AS DOUBLE) / 60.0, 0.0) END, 0.0)")
+
+
+WEEKLY_OPENING_HOURS_SQL = f"""
+SELECT identifiant,
+  CASE WHEN greatest({", ".join(f"coalesce(length(trim({d})), 0)" for d in DAY_COLUMNS)}) > 0
+       THEN {" + ".join(_day_hours_sql(d) for d in DAY_COLUMNS)} END AS weekly_hours
+FROM green_spaces
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
 
-from citylake.functions.core import nan_to_null, parse_district, round_to
+from citylake.functions.core import SQL_PARSE_DISTRICT, nan_to_null, parse_district, round_to, sql_round
 from citylake.functions.points import point_from_wkb_hex
 from citylake.plans.common import load
 
@@ -560,3 +560,26 @@ def first_nonempty_source(spark: SparkSession, base_dir: str) -> DataFrame:
         rec["id_site"].alias("id_site"), rec["nb_usagers"].alias("nb_usagers"))
     fallback = load(spark, base_dir, "flow_counts").select("id_site", "nb_usagers")
     return first_nonempty(primary, fallback, ("stream_messages", "flow_counts"))
+
+
+_LOOSE = "(CASE WHEN isnan(TRY_CAST(replace(trim({c}), ',', '.') AS DOUBLE)) THEN NULL " \
+         "ELSE TRY_CAST(replace(trim({c}), ',', '.') AS DOUBLE) END)"
+TERRACE_AREA_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY area DESC, district) AS INTEGER) AS rank, district, area
+  FROM (SELECT district, sum(area) AS area FROM (
+          SELECT {SQL_PARSE_DISTRICT.format(c="arrondissement")} AS district,
+                 {_LOOSE.format(c="longueur")} * {_LOOSE.format(c="largeur")} AS area
+          FROM amenities WHERE dataset_id = 'terrasses')
+        WHERE area IS NOT NULL AND district IS NOT NULL GROUP BY district))
+WHERE rank <= 12
+"""
+
+SERVICE_COVERAGE_SQL = f"""
+WITH per AS (
+  SELECT district, count(*) AS total, CAST(count(DISTINCT dataset_id) AS INTEGER) AS types,
+         {sql_round("CAST(count(*) AS DOUBLE) / count(DISTINCT dataset_id)", 2)} AS coverage
+  FROM (SELECT {SQL_PARSE_DISTRICT.format(c="arrondissement")} AS district, dataset_id FROM amenities
+        WHERE theme = 'services') WHERE district IS NOT NULL GROUP BY district)
+SELECT district, total, types, coverage, coverage < (SELECT median(coverage) FROM per) AS under_served FROM per
+"""

@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citylake.functions.core import district_from_address, district_from_code, parse_district, round_to
+from citylake.functions.core import (
+    SQL_DISTRICT_FROM_CODE, SQL_NUM, district_from_address, district_from_code, parse_district, round_to,
+    sql_round,
+)
 from citylake.functions.points import first_point, location_candidates, point_from_latlon
 from citylake.operators import measures as M
 from citylake.operators.scoring import class_breaks, diverging_breaks, score_bands
@@ -409,3 +412,49 @@ def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
         "year", F.col("source_year").cast("int"))
     rows = M.flat_price_rows(sales.where(F.col("district").isNotNull()))
     return approx_quantiles(rows, ["district", "year"], "price")
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+_FLAT_PRICES = f"""
+SELECT district, year, median(p) AS median_price, count(*) AS flats FROM (
+  SELECT {SQL_DISTRICT_FROM_CODE.format(c="code_commune")} AS district, CAST(source_year AS INTEGER) AS year,
+         CASE WHEN {SQL_NUM.format(c="surface_reelle_bati")} > 0 AND {SQL_NUM.format(c="valeur_fonciere")} IS NOT NULL
+              THEN valeur_fonciere / surface_reelle_bati END AS p
+  FROM mutations WHERE nature_mutation = 'Vente' AND type_local = 'Appartement')
+WHERE district IS NOT NULL AND p BETWEEN 500 AND 50000 GROUP BY district, year"""
+
+YEAR_OVER_YEAR_DELTA_SQL = f"""
+SELECT district, earlier, later, CASE WHEN isfinite(earlier) AND isfinite(later) THEN later - earlier END AS delta
+FROM (SELECT district, max(median_price) FILTER (WHERE year = 2022) AS earlier,
+             max(median_price) FILTER (WHERE year = 2024) AS later
+      FROM ({_FLAT_PRICES}) WHERE year IN (2022, 2024) GROUP BY district)
+"""
+
+ZONE_TIMELINE_SQL = f"""
+SELECT p.district, n.name, p.year, CAST(row_number() OVER (PARTITION BY p.district ORDER BY p.year) AS INTEGER)
+       AS position, {sql_round("p.median_price", 2)} AS median_price, p.flats
+FROM ({_FLAT_PRICES}) p
+LEFT JOIN (SELECT district, arg_min(name, zone_key) AS name FROM zone_shapes WHERE level = 'district'
+           GROUP BY district) n ON p.district = n.district
+"""
+
+RESOLVE_YEAR_ASOF_SQL = """
+WITH y AS (SELECT DISTINCT CAST(source_year AS INTEGER) AS y FROM mutations WHERE source_year IS NOT NULL),
+r AS (SELECT CAST(range AS INTEGER) AS requested FROM range(2015, 2031) UNION ALL SELECT NULL)
+SELECT requested,
+  CASE WHEN requested IS NULL THEN coalesce((SELECT max(y) FROM y), 2024)
+       ELSE coalesce((SELECT max(y) FROM y WHERE y <= r.requested), (SELECT min(y) FROM y), requested) END AS map_year,
+  CASE WHEN requested IS NOT NULL THEN (SELECT max(y) FROM y WHERE y <= r.requested) END AS housing_year
+FROM r
+"""
+
+SEARCH_ZONES_SQL = """
+WITH t AS (SELECT term, lower(trim(term)) AS needle FROM (VALUES ('ar'), ('BEL'), (' mon'), ('x'), ('12')) v(term)
+           WHERE length(trim(term)) >= 2),
+h AS (SELECT t.term, z.zone_key, z.name,
+             row_number() OVER (PARTITION BY t.term ORDER BY CASE z.level WHEN 'district' THEN 1
+                                WHEN 'neighbourhood' THEN 2 WHEN 'block' THEN 3 END, z.name, z.zone_id) AS rank
+      FROM zone_shapes z JOIN t ON contains(lower(z.name), t.needle))
+SELECT term, CAST(rank AS INTEGER) AS rank, zone_key, name FROM h WHERE rank <= 10
+"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from citylake.plans import columns, gold, profile, silver
+from citylake.plans import columns, gold, profile, serve, silver
 
 TABLES = ["zone_shapes", "incomes", "air_quality", "mutations", "buildings", "green_spaces", "amenities",
           "rail_stations", "bus_stops", "flow_counts", "stream_messages"]
@@ -39,6 +39,17 @@ CASES = {
     "lines_per_station": (profile.lines_per_station, profile.LINES_PER_STATION_SQL),
     "label_code_totals": (profile.label_code_totals, profile.LABEL_CODE_TOTALS_SQL),
     "name_overlap": (profile.name_overlap, profile.NAME_OVERLAP_SQL),
+    "district_from_address": (columns.district_from_address_job, columns.DISTRICT_FROM_ADDRESS_SQL),
+    "filter_to_city": (columns.filter_to_city_job, columns.FILTER_TO_CITY_SQL),
+    "filter_region_cascade": (columns.filter_region_cascade_job, columns.FILTER_REGION_CASCADE_SQL),
+    "points_from_text": (columns.points_from_text, columns.POINTS_FROM_TEXT_SQL),
+    "weekly_opening_hours": (columns.weekly_opening_hours, columns.WEEKLY_OPENING_HOURS_SQL),
+    "terrace_area": (profile.terrace_area, profile.TERRACE_AREA_SQL),
+    "service_coverage": (profile.service_coverage, profile.SERVICE_COVERAGE_SQL),
+    "year_over_year_delta": (serve.year_over_year_delta, serve.YEAR_OVER_YEAR_DELTA_SQL),
+    "zone_timeline": (serve.zone_timeline, serve.ZONE_TIMELINE_SQL),
+    "resolve_year_asof": (serve.resolve_year_asof, serve.RESOLVE_YEAR_ASOF_SQL),
+    "search_zones": (serve.search_zones, serve.SEARCH_ZONES_SQL),
 }
 
 
