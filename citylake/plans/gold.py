@@ -539,3 +539,28 @@ SELECT d.district, y.year, coalesce(v.no2, 0.0) AS no2, coalesce(v.pm2_5, 0.0) A
        100.0 - least(coalesce(v.no2, 0.0), 100.0) AS air_score
 FROM (SELECT DISTINCT district FROM zone_shapes WHERE level = 'district') d, y, v
 """
+
+AFFORDABILITY_SQL = f"""
+WITH s AS (SELECT {SQL_DISTRICT_FROM_CODE.format(c="code_commune")} AS district, source_year,
+                  {_SALE_PRICE} AS p FROM mutations WHERE nature_mutation = 'Vente' AND type_local = 'Appartement'),
+price AS (SELECT district, median(p) AS price FROM s
+          WHERE source_year = (SELECT max(source_year) FROM mutations) AND district IS NOT NULL
+            AND p BETWEEN 500 AND 50000 GROUP BY district),
+inc AS (SELECT district, arg_max(median_income, year) AS income FROM ({_DISTRICT_INCOME}) GROUP BY district)
+SELECT d.district, price.price, inc.income,
+  CASE WHEN price.price IS NOT NULL AND inc.income > 0 THEN {sql_round("price.price * 50.0 / inc.income", 2)} END
+    AS years
+FROM (SELECT DISTINCT district FROM zone_shapes WHERE level = 'district') d
+LEFT JOIN price ON price.district = d.district LEFT JOIN inc ON inc.district = d.district
+"""
+
+SCORE_BANDS_SQL = f"""
+WITH v AS (SELECT d.district, CAST(t.trees AS DOUBLE) AS v
+           FROM (SELECT DISTINCT district FROM zone_shapes WHERE level = 'district') d
+           LEFT JOIN ({_TREES_BY_DISTRICT}) t ON t.district = d.district),
+p AS (SELECT district, CASE WHEN v IS NULL THEN 0.0 WHEN lo = hi THEN 50.0
+                            ELSE least(greatest((v - lo) / (hi - lo) * 100.0, 0.0), 100.0) END AS position
+      FROM (SELECT *, min(v) OVER () AS lo, max(v) OVER () AS hi FROM v))
+SELECT district, position, CAST(CASE WHEN position >= 75 THEN 4 WHEN position >= 50 THEN 3 WHEN position >= 25 THEN 2
+                                     WHEN position > 0 THEN 1 ELSE 0 END AS INTEGER) AS band FROM p
+"""

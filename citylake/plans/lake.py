@@ -325,3 +325,16 @@ def write_json_copy(spark: SparkSession, base_dir: str) -> DataFrame:
                                          f"{root}/_json/{t}/ingestion_date={RUN_DATE}")
         rows.append((t, n, copied))
     return spark.createDataFrame(rows, "table string, rows bigint, copied boolean")
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+
+ADD_LINEAGE_SQL = f"""
+SELECT identifiant, '{RUN_DATE}' AS _ingested_at, 'green_spaces' AS _dataset_id, 'qualite_vie' AS _indicateur,
+       'positif' AS _signe, 'open_data' AS _source, 'parquet' AS _format
+FROM green_spaces
+"""
+
+SANITIZE_COLUMNS_SQL = """
+SELECT topic, "partition", "offset", lower(hex(key)) AS key_hex FROM stream_messages
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citylake.functions.core import (
-    SQL_DISTRICT_FROM_CODE, SQL_NUM, district_from_address, district_from_code, parse_district, round_to,
+    SQL_DISTRICT_FROM_CODE, SQL_NUM, SQL_PARSE_DISTRICT, district_from_address, district_from_code, parse_district, round_to,
     sql_round,
 )
 from citylake.functions.points import first_point, location_candidates, point_from_latlon
@@ -458,3 +458,41 @@ h AS (SELECT t.term, z.zone_key, z.name,
       FROM zone_shapes z JOIN t ON contains(lower(z.name), t.needle))
 SELECT term, CAST(rank AS INTEGER) AS rank, zone_key, name FROM h WHERE rank <= 10
 """
+
+SECTION_YEAR_FALLBACK_SQL = f"""
+WITH k AS ({_FLAT_PRICES}),
+g AS (SELECT d.district, CAST(y.range AS INTEGER) AS year, k.median_price, k.flats
+      FROM (SELECT DISTINCT district FROM k) d CROSS JOIN range(2019, 2026) y
+      LEFT JOIN k ON k.district = d.district AND k.year = y.range),
+don AS (SELECT district, arg_max(struct_pack(y := year, p := median_price, f := flats), year) AS dn
+        FROM k WHERE median_price IS NOT NULL GROUP BY district)
+SELECT g.district, g.year,
+  CASE WHEN g.median_price IS NULL AND dn IS NOT NULL THEN dn.p ELSE g.median_price END AS median_price,
+  CASE WHEN g.median_price IS NULL AND dn IS NOT NULL THEN coalesce(g.flats, dn.f) ELSE g.flats END AS flats,
+  CASE WHEN g.median_price IS NULL AND dn IS NOT NULL THEN dn.y ELSE g.year END AS section_year
+FROM g LEFT JOIN don ON g.district = don.district
+"""
+
+KPI_LOOKUP_SQL = f"""
+WITH k AS ({_FLAT_PRICES}),
+r AS (SELECT DISTINCT d AS district, coalesce(y, (SELECT max(year) FROM k)) AS year
+      FROM (VALUES (1, 2023), (1, NULL), (7, 2023), (7, NULL), (20, 2023), (20, NULL), (25, 2023), (25, NULL)) v(d, y))
+SELECT k.district, k.year, k.median_price, k.flats, k.year AS section_year
+FROM k JOIN r ON k.district = r.district AND k.year = r.year
+"""
+
+COMPARE_ZONES_SQL = f"""
+WITH t AS (SELECT district, CAST(count(*) AS DOUBLE) AS trees FROM (
+             SELECT {SQL_PARSE_DISTRICT.format(c="arrondissement")} AS district FROM amenities
+             WHERE dataset_id = 'arbres') WHERE district IS NOT NULL GROUP BY district),
+v AS (SELECT CAST(d.range AS INTEGER) AS district, coalesce(t.trees, 0.0) AS trees, k.median_price
+      FROM range(1, 21) d LEFT JOIN t ON t.district = d.range
+      LEFT JOIN ({_FLAT_PRICES}) k ON k.district = d.range AND k.year = 2023),
+m AS (SELECT district, 'trees' AS measure, trees AS value, true AS higher_wins FROM v
+      UNION ALL SELECT district, 'median_price', median_price, false FROM v),
+p AS (SELECT * FROM (VALUES (1, 2), (7, 15), (20, 3), (4, 4)) x(zone_a, zone_b) WHERE zone_a <> zone_b)
+SELECT p.zone_a, p.zone_b, a.measure, a.value AS value_a, b.value AS value_b,
+  CASE WHEN a.value IS NULL OR b.value IS NULL OR a.value = b.value THEN NULL
+       WHEN (a.value > b.value) = a.higher_wins THEN 'a' ELSE 'b' END AS winner
+FROM p JOIN m a ON a.district = p.zone_a JOIN m b ON b.district = p.zone_b AND b.measure = a.measure
+"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from citylake.plans import columns, gold, profile, serve, silver
+from citylake.plans import columns, gold, lake, profile, serve, silver
 
 TABLES = ["zone_shapes", "incomes", "air_quality", "mutations", "buildings", "green_spaces", "amenities",
           "rail_stations", "bus_stops", "flow_counts", "stream_messages"]
@@ -50,6 +50,13 @@ CASES = {
     "zone_timeline": (serve.zone_timeline, serve.ZONE_TIMELINE_SQL),
     "resolve_year_asof": (serve.resolve_year_asof, serve.RESOLVE_YEAR_ASOF_SQL),
     "search_zones": (serve.search_zones, serve.SEARCH_ZONES_SQL),
+    "section_year_fallback": (serve.section_year_fallback, serve.SECTION_YEAR_FALLBACK_SQL),
+    "kpi_lookup": (serve.kpi_lookup, serve.KPI_LOOKUP_SQL),
+    "compare_zones": (serve.compare_zones, serve.COMPARE_ZONES_SQL),
+    "affordability": (gold.affordability, gold.AFFORDABILITY_SQL),
+    "score_bands": (serve.score_bands_job, gold.SCORE_BANDS_SQL),
+    "add_lineage": (lake.add_lineage_job, lake.ADD_LINEAGE_SQL),
+    "sanitize_columns": (lake.sanitize_columns, lake.SANITIZE_COLUMNS_SQL),
 }
 
 
