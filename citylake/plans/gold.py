@@ -564,3 +564,56 @@ p AS (SELECT district, CASE WHEN v IS NULL THEN 0.0 WHEN lo = hi THEN 50.0
 SELECT district, position, CAST(CASE WHEN position >= 75 THEN 4 WHEN position >= 50 THEN 3 WHEN position >= 25 THEN 2
                                      WHEN position > 0 THEN 1 ELSE 0 END AS INTEGER) AS band FROM p
 """
+
+
+def _district_of(points: str) -> str:
+    from citylake.plans.zoning import containing_zone_sql
+    return (f"SELECT h.rid, d.district FROM ({containing_zone_sql(points, 'district')}) h "
+            "JOIN (SELECT zone_id, district FROM zone_shapes WHERE level = 'district') d ON d.zone_id = h.zone_id")
+
+
+_FLOWS = "SELECT row_number() OVER () AS rid, *, longitude AS lon, latitude AS lat FROM flow_counts"
+AVG_BY_ZONE_SQL = f"""
+WITH p AS ({_FLOWS}), h AS ({_district_of("SELECT rid, lon, lat FROM p")})
+SELECT h.district, avg(v) AS mean_value, count(v) AS n_values
+FROM (SELECT rid, {SQL_NUM.format(c="nb_usagers")} AS v FROM p) x JOIN h ON x.rid = h.rid
+WHERE v IS NOT NULL GROUP BY h.district
+"""
+
+_TRUTHY = "coalesce(lower(trim({c})) IN ('1', 'true', 't', 'yes', 'oui', 'vrai'), false)"
+STOP_ACCESSIBILITY_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS rid, arraccessibility, arrgeopoint.lon AS lon, arrgeopoint.lat AS lat
+           FROM bus_stops),
+h AS ({_district_of("SELECT rid, lon, lat FROM p")})
+SELECT h.district, count(*) AS stops, count(*) FILTER (WHERE {_TRUTHY.format(c="arraccessibility")}) AS accessible,
+       {sql_round("100.0 * count(*) FILTER (WHERE " + _TRUTHY.format(c="arraccessibility") + ") / count(*)", 2)} AS share
+FROM p JOIN h ON p.rid = h.rid GROUP BY h.district
+"""
+
+_HAS_ANY = "({})"
+
+
+def _contains_sql(c: str, needles: list[str]) -> str:
+    return "coalesce(" + " OR ".join(f"contains(lower(trim({c})), '{n}')" for n in needles) + ", false)"
+
+
+def _share_sql(part: str) -> str:
+    return f"CASE WHEN coalesce(t, 0) = 0 THEN 0.0 ELSE {sql_round(f'100.0 * {part} / t', 2)} END"
+
+
+MODAL_FLOWS_SQL = f"""
+WITH p AS ({_FLOWS}), h AS ({_district_of("SELECT rid, lon, lat FROM p")}),
+v AS (SELECT h.district, coalesce({SQL_NUM.format(c="nb_usagers")}, {SQL_NUM.format(c="q")}, 1.0) AS vol,
+             {_contains_sql("mode", ["velo", "vélo", "trott", "cycl"])} AS cyc,
+             {_contains_sql("mode", ["bus"])} AS bus,
+             {_contains_sql("mode", ["motor", "moto", "veh", "véh", "auto", "voiture", "car", "camion"])} AS mot,
+             {_contains_sql("voie", ["velo", "vélo", "trott", "cycl"])} AS lane
+      FROM p JOIN h ON p.rid = h.rid),
+a AS (SELECT district, sum(vol) AS t, sum(CASE WHEN cyc THEN vol ELSE 0.0 END) AS c,
+             sum(CASE WHEN bus THEN vol ELSE 0.0 END) AS b, sum(CASE WHEN mot THEN vol ELSE 0.0 END) AS m,
+             sum(CASE WHEN lane THEN vol ELSE 0.0 END) AS l FROM v GROUP BY district)
+SELECT district, CAST(round_even(t, 0) AS BIGINT) AS total, CAST(round_even(c, 0) AS BIGINT) AS cycle,
+       CAST(round_even(b, 0) AS BIGINT) AS bus, CAST(round_even(m, 0) AS BIGINT) AS motorised,
+       {_share_sql("c")} AS cycle_share, {_share_sql("m")} AS motorised_share, {_share_sql("l")} AS lane_share
+FROM a
+"""

@@ -133,3 +133,56 @@ def zone_dimension_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the zone dimension and upsert it into a dimension table."""
     dim = zone_dimension(load(spark, base_dir, "zone_shapes"))
     return upsert_dimension(spark, dim, fresh_dir(spark, "zone-dimension"), ["level", "zone_id"])
+
+
+# Reference SQL (DuckDB) --------------------------------------------------------------
+#
+# Brute force, independent of the grid index: every outer ring of every zone of
+# a level, a bounding-box range join, and ray casting with the same crossing test
+# (an edge counts when (yi > lat) != (yj > lat) and lon < (xj - xi) * (lat - yi)
+# / (yj - yi) + xi); the lowest containing zone id wins.
+
+def zone_rings_sql(level: str) -> str:
+    """Outer rings ``(zone_id, ring, x0, x1, y0, y1)`` of the zones of a level."""
+    return f"""
+SELECT zone_id, ring, list_min(list_transform(ring, lambda v: v[1])) AS x0,
+       list_max(list_transform(ring, lambda v: v[1])) AS x1, list_min(list_transform(ring, lambda v: v[2])) AS y0,
+       list_max(list_transform(ring, lambda v: v[2])) AS y1
+FROM (SELECT zone_id, unnest(CASE json_extract_string(geometry, '$.type')
+        WHEN 'Polygon' THEN [CAST(json_extract(geometry, '$.coordinates[0]') AS DOUBLE[][])]
+        WHEN 'MultiPolygon' THEN list_transform(CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][]),
+                                                lambda q: q[1]) END) AS ring
+      FROM zone_shapes WHERE level = '{level}' AND json_valid(geometry))
+WHERE len(ring) >= 3"""
+
+
+RAY_INSIDE_SQL = ("len(list_filter(range(1, len(ring) + 1), lambda i: ((ring[i][2] > {lat}) != "
+                  "(ring[(i % len(ring)) + 1][2] > {lat})) AND ({lon} < (ring[(i % len(ring)) + 1][1] - ring[i][1]) "
+                  "* ({lat} - ring[i][2]) / (ring[(i % len(ring)) + 1][2] - ring[i][2]) + ring[i][1]))) % 2 = 1")
+VALID_POINT_SQL = ("coalesce(abs({lat}) <= 90 AND abs({lon}) <= 180 AND ({lat} <> 0 OR {lon} <> 0), false)")
+
+
+def containing_zone_sql(points: str, level: str, lon: str = "lon", lat: str = "lat") -> str:
+    """``(rid, zone_id)``: the lowest zone of ``level`` containing each point of
+    ``points`` (a query with columns rid, lon, lat)."""
+    return f"""
+SELECT p.rid, min(z.zone_id) AS zone_id
+FROM ({points}) p JOIN ({zone_rings_sql(level)}) z
+  ON {VALID_POINT_SQL.format(lat=f"p.{lat}", lon=f"p.{lon}")}
+ AND p.{lon} BETWEEN z.x0 AND z.x1 AND p.{lat} BETWEEN z.y0 AND z.y1
+WHERE {RAY_INSIDE_SQL.format(lat=f"p.{lat}", lon=f"p.{lon}")}
+GROUP BY p.rid"""
+
+
+_FLOW_POINTS = "SELECT row_number() OVER () AS rid, * , longitude AS lon, latitude AS lat FROM flow_counts"
+
+SPATIAL_JOIN_SQL = f"""
+WITH p AS ({_FLOW_POINTS}), h AS ({containing_zone_sql("SELECT rid, lon, lat FROM p", "block")})
+SELECT p.id_site, p.lon, p.lat, h.zone_id FROM p LEFT JOIN h ON p.rid = h.rid
+"""
+
+_TREE_POINTS = ("SELECT row_number() OVER () AS rid, longitude AS lon, latitude AS lat FROM amenities "
+                "WHERE dataset_id = 'arbres'")
+COUNT_BY_ZONE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{lv}' AS level, zone_id, count(*) AS n FROM ({containing_zone_sql(_TREE_POINTS, lv)}) GROUP BY zone_id"
+    for lv in ("district", "neighbourhood", "block"))

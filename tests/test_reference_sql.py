@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from citylake.plans import columns, gold, lake, profile, serve, silver
+from citylake.plans import columns, gold, lake, profile, serve, silver, zoning
 
 TABLES = ["zone_shapes", "incomes", "air_quality", "mutations", "buildings", "green_spaces", "amenities",
           "rail_stations", "bus_stops", "flow_counts", "stream_messages"]
@@ -57,6 +57,12 @@ CASES = {
     "score_bands": (serve.score_bands_job, gold.SCORE_BANDS_SQL),
     "add_lineage": (lake.add_lineage_job, lake.ADD_LINEAGE_SQL),
     "sanitize_columns": (lake.sanitize_columns, lake.SANITIZE_COLUMNS_SQL),
+    # The grid-indexed zone join against brute-force ray casting over every ring.
+    "spatial_join": (zoning.spatial_join, zoning.SPATIAL_JOIN_SQL),
+    "count_by_zone": (gold.count_by_zone, zoning.COUNT_BY_ZONE_SQL),
+    "avg_by_zone": (gold.avg_by_zone, gold.AVG_BY_ZONE_SQL),
+    "stop_accessibility": (gold.stop_accessibility, gold.STOP_ACCESSIBILITY_SQL),
+    "modal_flows": (gold.modal_flows, gold.MODAL_FLOWS_SQL),
 }
 
 
