@@ -617,3 +617,21 @@ SELECT district, CAST(round_even(t, 0) AS BIGINT) AS total, CAST(round_even(c, 0
        {_share_sql("c")} AS cycle_share, {_share_sql("m")} AS motorised_share, {_share_sql("l")} AS lane_share
 FROM a
 """
+
+
+_RAIL = "SELECT row_number() OVER () AS rid, *, longitude AS lon, latitude AS lat FROM rail_stations"
+_HEAVY = ["metro", "rer", "tram", "train", "val"]
+_RAIL_MODES = ("list_filter([CASE WHEN " + _contains_sql("mode_transport", _HEAVY) + " THEN lower(trim(mode_transport)) END, "
+               + ", ".join(f"CASE WHEN {_TRUTHY.format(c=c)} THEN '{m}' END" for c, m in M.RAIL_FLAGS.items())
+               + "], lambda x: x IS NOT NULL)")
+RAIL_SUPPLY_SQL = f"""
+WITH p AS ({_RAIL}), h AS ({_district_of("SELECT rid, lon, lat FROM p")}),
+r AS (SELECT h.district, coalesce(p.identifiant, p.nom) AS station, p.ligne, {_RAIL_MODES} AS modes
+      FROM p JOIN h ON p.rid = h.rid),
+a AS (SELECT district, count(DISTINCT station) AS stations, count(DISTINCT ligne) AS lines FROM r GROUP BY district),
+m AS (SELECT district, count(DISTINCT x) AS heavy FROM (SELECT district, unnest(modes) AS x FROM r) GROUP BY district)
+SELECT a.district, stations, lines,
+       CASE WHEN stations > 0 THEN {sql_round("CAST(lines AS DOUBLE) / stations", 2)} ELSE 0.0 END AS lines_per_station,
+       CAST(coalesce(m.heavy, 0) AS INTEGER) AS heavy_modes
+FROM a LEFT JOIN m ON a.district = m.district
+"""

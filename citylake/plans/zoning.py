@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.functions.core import district_from_code, parse_district
+from citylake.functions.core import SQL_DISTRICT_FROM_CODE, SQL_NUM, district_from_code, parse_district, sql_round
 from citylake.functions.geometry import all_rings, largest_ring, outer_rings, ring_bounds, ring_centroid
 from citylake.functions.points import point_from_latlon
 from citylake.operators.zones import link_blocks_to_neighbourhoods, zone_rings
@@ -186,3 +186,49 @@ _TREE_POINTS = ("SELECT row_number() OVER () AS rid, longitude AS lon, latitude
 COUNT_BY_ZONE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{lv}' AS level, zone_id, count(*) AS n FROM ({containing_zone_sql(_TREE_POINTS, lv)}) GROUP BY zone_id"
     for lv in ("district", "neighbourhood", "block"))
+
+
+TOP_BOTTOM_BLOCKS_SQL = f"""
+WITH c AS (SELECT zone_id, count(*) AS value FROM ({containing_zone_sql(_TREE_POINTS, "block")}) GROUP BY zone_id)
+SELECT * FROM (SELECT 'top' AS list, CAST(row_number() OVER (ORDER BY value DESC, zone_id) AS INTEGER) AS rank,
+                      zone_id, value FROM c) WHERE rank <= 5
+UNION ALL
+SELECT * FROM (SELECT 'bottom' AS list, CAST(row_number() OVER (ORDER BY value ASC, zone_id) AS INTEGER) AS rank,
+                      zone_id, value FROM c) WHERE rank <= 5
+"""
+
+_SALES = "SELECT row_number() OVER () AS rid, *, longitude AS lon, latitude AS lat FROM mutations"
+_SALES_POINTS = "SELECT rid, lon, lat FROM p"
+SILVER_SALES_SQL = f"""
+WITH p AS ({_SALES}),
+d AS (SELECT h.rid, z.district FROM ({containing_zone_sql(_SALES_POINTS, "district")}) h
+      JOIN (SELECT zone_id, district FROM zone_shapes WHERE level = 'district') z ON z.zone_id = h.zone_id),
+n AS ({containing_zone_sql(_SALES_POINTS, "neighbourhood")}),
+b AS ({containing_zone_sql(_SALES_POINTS, "block")})
+SELECT p.id_mutation, CAST(year(try_strptime(p.date_mutation, '%Y-%m-%d')) AS INTEGER) AS year,
+       coalesce({SQL_DISTRICT_FROM_CODE.format(c="p.code_commune")}, d.district) AS district,
+       n.zone_id AS neighbourhood_id, b.zone_id AS block_id,
+       CASE WHEN {SQL_NUM.format(c="p.surface_reelle_bati")} > 0 AND {SQL_NUM.format(c="p.valeur_fonciere")} IS NOT NULL
+            THEN p.valeur_fonciere / p.surface_reelle_bati END AS price_m2,
+       p.type_local, p.nature_mutation, p.surface_reelle_bati, p.valeur_fonciere
+FROM p LEFT JOIN d ON d.rid = p.rid LEFT JOIN n ON n.rid = p.rid LEFT JOIN b ON b.rid = p.rid
+"""
+
+FINE_MEDIAN_PRICE_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS rid, {SQL_DISTRICT_FROM_CODE.format(c="code_commune")} AS district,
+                  CAST(source_year AS INTEGER) AS year, longitude AS lon, latitude AS lat,
+                  valeur_fonciere / surface_reelle_bati AS price
+           FROM mutations WHERE nature_mutation = 'Vente' AND type_local = 'Appartement'
+             AND {SQL_NUM.format(c="surface_reelle_bati")} > 0 AND {SQL_NUM.format(c="valeur_fonciere")} IS NOT NULL),
+f AS (SELECT * FROM p WHERE price BETWEEN 500 AND 50000),
+own AS (SELECT h.zone_id, f.year, median(f.price) AS own
+        FROM f JOIN ({containing_zone_sql("SELECT rid, lon, lat FROM f", "neighbourhood")}) h ON h.rid = f.rid
+        GROUP BY h.zone_id, f.year),
+dist AS (SELECT district, year, median(price) AS dp FROM f WHERE district IS NOT NULL GROUP BY district, year),
+hoods AS (SELECT zone_id, TRY_CAST(trim(parent_id) AS INTEGER) AS district FROM zone_shapes
+          WHERE level = 'neighbourhood')
+SELECT hoods.zone_id, dist.year, {sql_round("coalesce(own.own, dist.dp)", 2)} AS price,
+       CASE WHEN own.own IS NOT NULL THEN 'own' ELSE 'district' END AS source
+FROM hoods JOIN dist ON dist.district = hoods.district
+LEFT JOIN own ON own.zone_id = hoods.zone_id AND own.year = dist.year
+"""

@@ -63,6 +63,9 @@ CASES = {
     "avg_by_zone": (gold.avg_by_zone, gold.AVG_BY_ZONE_SQL),
     "stop_accessibility": (gold.stop_accessibility, gold.STOP_ACCESSIBILITY_SQL),
     "modal_flows": (gold.modal_flows, gold.MODAL_FLOWS_SQL),
+    "rail_supply": (gold.rail_supply, gold.RAIL_SUPPLY_SQL),
+    "rank_top_bottom": (serve.rank_top_bottom, zoning.TOP_BOTTOM_BLOCKS_SQL),
+    "fine_median_price": (gold.fine_median_price, zoning.FINE_MEDIAN_PRICE_SQL),
 }
 
 
@@ -92,3 +95,17 @@ def test_matches_reference_sql(spark, folder, name):
     want = con.execute(sql).fetchall()
     got = job(spark, folder).collect()
     assert rows_of(got) == rows_of(want)
+
+
+def test_silver_sales_matches_reference_sql(spark, small_dir):
+    """The cleaned sales table (written as a dated partition) against the SQL."""
+    from citylake.plans.silver import clean_sales
+    from citylake.plans.common import load, zones_of
+    from citylake.plans.zoning import SILVER_SALES_SQL
+    from citylake.plans.silver import SALES_COLUMNS
+    _, index = zones_of(spark, small_dir)
+    got = clean_sales(load(spark, small_dir, "mutations"), index).select(*SALES_COLUMNS).collect()
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{small_dir}/{t}.parquet')")
+    assert rows_of(got) == rows_of(con.execute(SILVER_SALES_SQL).fetchall())
