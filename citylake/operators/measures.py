@@ -15,6 +15,7 @@ from citylake.functions.core import (
     is_truthy, loose_float, nan_to_null, round_to, safe_share,
 )
 from citylake.functions.labels import CYCLE_MODES, HEAVY_MODES, contains_any, mode_flags, weekly_hours
+from citylake.operators.quantiles import exact_percentiles
 from citylake.operators.scoring import minmax_scores
 
 # Sale filters of the housing measures.
@@ -45,8 +46,9 @@ def housing_measures(sales: DataFrame, keys: list[str]) -> DataFrame:
     """Median flat price, median surface, type counts, flat share and size
     bands of sales rows (``Vente``, flat or house, with a price).
 
-    Medians are exact (``median`` interpolates between the middle two) and
-    NULL when a group has no qualifying rows.
+    Medians are exact (interpolated between the middle two) and NULL when a
+    group has no qualifying rows; they are found without holding a group's
+    values in one task (:mod:`citylake.operators.quantiles`).
     """
     p = price_per_m2()
     s = nan_to_null("surface_reelle_bati")
@@ -56,15 +58,17 @@ def housing_measures(sales: DataFrame, keys: list[str]) -> DataFrame:
     is_flat = F.col("type_local") == FLAT
     sized = F.col("__s").between(*SURFACE_RANGE)
     b1, b2, b3 = SIZE_BANDS
+    prices = exact_percentiles(base.where(is_flat & F.col("__price").between(*PRICE_RANGE)), keys, "__price",
+                               {"median_price": 0.5})
+    surfaces = exact_percentiles(base.where(sized), keys, "__s", {"median_surface": 0.5})
     agg = base.groupBy(*keys).agg(
-        F.median(F.when(is_flat & F.col("__price").between(*PRICE_RANGE), F.col("__price"))).alias("median_price"),
-        F.median(F.when(sized, F.col("__s"))).alias("median_surface"),
         F.count_if(is_flat).alias("flats"),
         F.count_if(~is_flat).alias("houses"),
         F.count_if(sized & (F.col("__s") <= b1)).alias("band_1"),
         F.count_if(sized & (F.col("__s") > b1) & (F.col("__s") <= b2)).alias("band_2"),
         F.count_if(sized & (F.col("__s") > b2) & (F.col("__s") <= b3)).alias("band_3"),
         F.count_if(sized & (F.col("__s") > b3)).alias("band_4"))
+    agg = agg.join(prices, keys, "left").join(surfaces, keys, "left")
     return agg.select(*keys, round_to("median_price", 2).alias("median_price"),
                       round_to("median_surface", 2).alias("median_surface"), "flats", "houses",
                       round_to(F.lit(100.0) * F.col("flats") / (F.col("flats") + F.col("houses")), 1).alias("flat_share"),

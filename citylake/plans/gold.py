@@ -16,6 +16,7 @@ from citylake.functions.core import (
 )
 from citylake.functions.points import first_point, location_candidates, point_from_latlon, point_from_wkb_hex
 from citylake.operators import measures as M
+from citylake.operators.quantiles import exact_percentiles
 from citylake.operators.scoring import invert, minmax_scores, weighted_composite
 from citylake.plans.common import all_districts, load, located_district, zones_of
 from citylake.plans.silver import clean_income
@@ -221,7 +222,7 @@ def housing_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flat_medians(sales: DataFrame, keys: list[str]) -> DataFrame:
     """Exact median flat price per m² per group, unrounded."""
-    return M.flat_price_rows(sales).groupBy(*keys).agg(F.median("price").alias("price"))
+    return exact_percentiles(M.flat_price_rows(sales), keys, "price", {"price": 0.5})
 
 
 def district_income(incomes: DataFrame) -> DataFrame:
@@ -254,10 +255,11 @@ def fine_median_price(spark: SparkSession, base_dir: str) -> DataFrame:
     sales = sales_with_district(load(spark, base_dir, "mutations"))
     flats = M.flat_price_rows(sales)
     located = index.assign(flats, point_from_latlon("latitude", "longitude"), levels=("neighbourhood",), prefix="z_")
-    own = (located.where(F.col("z_neighbourhood").isNotNull())
-           .groupBy(F.col("z_neighbourhood")["zone_id"].alias("zone_id"), "year").agg(F.median("price").alias("own")))
-    dist = flats.where(F.col("district").isNotNull()).groupBy("district", "year").agg(
-        F.median("price").alias("district_price"))
+    own = exact_percentiles(located.where(F.col("z_neighbourhood").isNotNull())
+                            .withColumn("zone_id", F.col("z_neighbourhood")["zone_id"]),
+                            ["zone_id", "year"], "price", {"own": 0.5})
+    dist = exact_percentiles(flats.where(F.col("district").isNotNull()), ["district", "year"], "price",
+                             {"district_price": 0.5})
     hoods = (load(spark, base_dir, "zone_shapes").where(F.col("level") == "neighbourhood")
              .select("zone_id", F.trim("parent_id").try_cast("int").alias("district"))
              .where(F.col("district").isNotNull()))
@@ -275,8 +277,9 @@ def densify_zones(spark: SparkSession, base_dir: str) -> DataFrame:
              .agg(F.count("*").alias("trees")))
     sales = sales_with_district(load(spark, base_dir, "mutations"))
     p = M.price_per_m2()
-    med = (sales.where((F.col("type_local") == M.FLAT) & p.isNotNull()).groupBy("district")
-           .agg(round_to(F.median(p), 2).alias("median_price")))
+    med = exact_percentiles(sales.where(F.col("type_local") == M.FLAT).withColumn("__p", p),
+                            ["district"], "__p", {"median_price": 0.5})
+    med = med.withColumn("median_price", round_to("median_price", 2))
     out = all_districts(spark, base_dir).join(trees, "district", "left").join(med, "district", "left")
     return out.fillna(0, subset=["trees"]).select("district", "trees", "median_price")
 

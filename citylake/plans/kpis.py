@@ -24,6 +24,7 @@ from citylake.functions.core import parse_district, round_to
 from citylake.functions.points import first_point, location_candidates, point_from_latlon, point_from_wkb_hex
 from citylake.functions.projection import lambert93_to_wgs84
 from citylake.operators import measures as M
+from citylake.operators.quantiles import exact_percentiles
 from citylake.operators.scoring import invert, minmax_scores, weighted_composites
 from citylake.plans import gold
 from citylake.plans.common import load, zones_of
@@ -179,8 +180,9 @@ def housing_by_zone_year(spark: SparkSession, base_dir: str, levels: tuple[str,
     child = tuple(lv for lv in levels if lv != "district")
     if child:
         flats = M.flat_price_rows(sales)
-        own = (keyed(flats, index, point_from_latlon("latitude", "longitude"), child, zones)
-               .groupBy(*KEYS, "year").agg(round_to(F.median("price"), 2).alias("__own")))
+        own = exact_percentiles(keyed(flats, index, point_from_latlon("latitude", "longitude"), child, zones),
+                                [*KEYS, "year"], "price", {"__own": 0.5})
+        own = own.withColumn("__own", round_to("__own", 2))
         grid = zone_grid(zones, child).join(dist, "district", "inner")
         grid = grid.join(own, [*KEYS, "year"], "left")
         out.append(grid.withColumn("price_source", F.when(F.col("__own").isNotNull(), F.lit("own"))

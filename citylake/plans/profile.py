@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
 
 from citylake.functions.core import SQL_PARSE_DISTRICT, nan_to_null, parse_district, round_to, sql_round
 from citylake.functions.points import point_from_wkb_hex
+from citylake.operators.quantiles import exact_percentiles
 from citylake.plans.common import load
 
 # Number of hash buckets used to pick sample values of a column without
@@ -120,16 +121,22 @@ def numeric_summary_of(df: DataFrame, value: str, group: str | None) -> DataFram
     """Count, mean, sample deviation, minimum, interpolated quartiles and
     maximum of ``value`` per ``group`` (NULL a group of its own).
 
-    Quartiles are exact (``percentile`` sorts each group's values); for very
-    large groups use :func:`citylake.plans.serve.approx_quantiles`.
+    Quartiles are exact and found without holding a group's values in one
+    task (:mod:`citylake.operators.quantiles`).
     """
     v = nan_to_null(value)
-    keys = [group] if group else []
-    rows = df.select(*keys, v.alias("__v")).where(F.col("__v").isNotNull())
-    return rows.groupBy(*keys).agg(
+    keys = [group] if group else ["__all"]
+    rows = df.select(*([group] if group else []), v.alias("__v")).where(F.col("__v").isNotNull())
+    if not group:
+        rows = rows.withColumn("__all", F.lit(0))
+    moments = rows.groupBy(*keys).agg(
         F.count("*").alias("n"), F.avg("__v").alias("mean"), F.stddev_samp("__v").alias("stddev"),
-        F.min("__v").alias("min"), F.percentile("__v", 0.25).alias("p25"), F.percentile("__v", 0.5).alias("p50"),
-        F.percentile("__v", 0.75).alias("p75"), F.max("__v").alias("max"))
+        F.min("__v").alias("min"), F.max("__v").alias("max"))
+    quarts = exact_percentiles(rows, keys, "__v", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
+    # Join on the group with NULL as a group of its own.
+    out = moments.join(quarts.select(*[F.col(c).alias(f"__q_{c}") for c in keys], "p25", "p50", "p75"),
+                       [moments[c].eqNullSafe(F.col(f"__q_{c}")) for c in keys], "left")
+    return out.select(*([group] if group else []), "n", "mean", "stddev", "min", "p25", "p50", "p75", "max")
 
 
 def numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from citylake.functions.core import (
 )
 from citylake.functions.points import first_point, location_candidates, point_from_latlon
 from citylake.operators import measures as M
+from citylake.operators.quantiles import exact_percentiles
 from citylake.operators.scoring import class_breaks, diverging_breaks, score_bands
 from citylake.operators.zones import link_blocks_to_neighbourhoods
 from citylake.plans.common import load, zones_of
@@ -74,8 +75,9 @@ def flat_price_table(mutations: DataFrame, digits: int | None = None) -> DataFra
     sales = mutations.withColumn("district", district_from_code("code_commune")).withColumn(
         "year", F.col("source_year").cast("int"))
     rows = M.flat_price_rows(sales.where(F.col("district").isNotNull()))
-    out = rows.groupBy("district", "year").agg(F.median("price").alias("median_price"),
-                                               F.count("*").alias("flats"))
+    counts = rows.groupBy("district", "year").agg(F.count("*").alias("flats"))
+    medians = exact_percentiles(rows, ["district", "year"], "price", {"median_price": 0.5})
+    out = counts.join(medians, ["district", "year"], "inner").select("district", "year", "median_price", "flats")
     if digits is not None:
         out = out.withColumn("median_price", round_to("median_price", digits))
     return out

@@ -84,3 +84,19 @@ def test_site_coolness(spark):
             (None, 10.0, None, "oui", None, None, None, None, None, None, None)]
     got = {r.identifiant: r.score for r in site_coolness(spark.createDataFrame(rows, cols)).collect()}
     assert got == {"a": 2.0 + 1.0 + 1.0, "b": 1.0 + 0.5 + 0.0, "c": 0.0}
+
+
+def test_exact_percentiles_match_percentile(spark):
+    import random
+
+    from citylake.operators.quantiles import exact_percentiles
+    rnd = random.Random(11)
+    # One hot group with many repeated values, small groups, a NULL group and NULL values.
+    rows = [("hot", float(rnd.randint(0, 300))) for _ in range(30000)] + [("a", 1.0), ("a", 2.0), ("b", 5.0)]
+    rows += [(None, 1.0), (None, 4.0), ("c", None)] + [("d", 7.0)] * 50
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = {"p0": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p100": 1.0}
+    got = {r.g: tuple(r[n] for n in probs) for r in exact_percentiles(df, ["g"], "v", probs, accuracy=500).collect()}
+    want = {r.g: tuple(r[n] for n in probs) for r in df.where(F.col("v").isNotNull()).groupBy("g").agg(
+        *[F.percentile("v", p).alias(n) for n, p in probs.items()]).collect()}
+    assert got == want and None in got and "c" not in got
