@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from citylake.plans import columns, gold, lake, profile, serve, silver, zoning
+from citylake.streaming import jobs as streams
 
 TABLES = ["zone_shapes", "incomes", "air_quality", "mutations", "buildings", "green_spaces", "amenities",
           "rail_stations", "bus_stops", "flow_counts", "stream_messages"]
@@ -66,6 +67,8 @@ CASES = {
     "rail_supply": (gold.rail_supply, gold.RAIL_SUPPLY_SQL),
     "rank_top_bottom": (serve.rank_top_bottom, zoning.TOP_BOTTOM_BLOCKS_SQL),
     "fine_median_price": (gold.fine_median_price, zoning.FINE_MEDIAN_PRICE_SQL),
+    "stream_freshness_status": (streams.stream_freshness_status_job, streams.STREAM_FRESHNESS_STATUS_SQL),
+    "stream_enrich_stations": (streams.stream_enrich_stations_job, streams.STREAM_ENRICH_STATIONS_SQL),
 }
 
 
