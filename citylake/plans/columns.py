@@ -309,3 +309,46 @@ SELECT identifiant,
        THEN {" + ".join(_day_hours_sql(d) for d in DAY_COLUMNS)} END AS weekly_hours
 FROM green_spaces
 """
+
+
+_OUTER_RINGS = """(CASE json_extract_string(geometry, '$.type')
+  WHEN 'Polygon' THEN list_filter([CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][])[1]],
+                                  lambda r: r IS NOT NULL)
+  WHEN 'MultiPolygon' THEN list_filter(list_transform(CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][]),
+                                                      lambda q: q[1]), lambda r: r IS NOT NULL) END)"""
+_ALL_RINGS = """(CASE json_extract_string(geometry, '$.type')
+  WHEN 'Polygon' THEN CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][])
+  WHEN 'MultiPolygon' THEN flatten(CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][])) END)"""
+
+POLYGON_OUTER_RINGS_SQL = f"""
+SELECT zone_key, CAST(part AS INTEGER) AS part, CAST(len(ring) AS INTEGER) AS n_vertices, ring
+FROM (SELECT zone_key, generate_subscripts(rings, 1) - 1 AS part, unnest(rings) AS ring
+      FROM (SELECT zone_key, {_OUTER_RINGS} AS rings FROM zone_shapes WHERE json_valid(geometry)))
+"""
+
+POLYGON_BOUNDS_SQL = f"""
+SELECT zone_key, list_min(list_transform(v, lambda p: p[1])) AS min_lon, list_min(list_transform(v, lambda p: p[2]))
+       AS min_lat, list_max(list_transform(v, lambda p: p[1])) AS max_lon,
+       list_max(list_transform(v, lambda p: p[2])) AS max_lat
+FROM (SELECT zone_key, flatten(rings) AS v FROM (SELECT zone_key, {_ALL_RINGS} AS rings FROM zone_shapes
+                                                 WHERE json_valid(geometry)) WHERE len(rings) > 0)
+"""
+
+_NEXT = "ring[(i % len(ring)) + 1]"
+_CROSS = f"(ring[i][1] * {_NEXT}[2] - {_NEXT}[1] * ring[i][2])"
+POLYGON_CENTROIDS_SQL = f"""
+SELECT zone_key,
+  CASE WHEN abs(a2) >= 1e-12 THEN cx / (3.0 * a2) ELSE mx / len(ring) END AS lon,
+  CASE WHEN abs(a2) >= 1e-12 THEN cy / (3.0 * a2) ELSE my / len(ring) END AS lat
+FROM (SELECT zone_key, ring,
+        list_reduce(range(1, len(ring) + 1), lambda acc, i: acc + {_CROSS}, 0.0::DOUBLE) AS a2,
+        list_reduce(range(1, len(ring) + 1), lambda acc, i: acc + (ring[i][1] + {_NEXT}[1]) * {_CROSS}, 0.0::DOUBLE)
+          AS cx,
+        list_reduce(range(1, len(ring) + 1), lambda acc, i: acc + (ring[i][2] + {_NEXT}[2]) * {_CROSS}, 0.0::DOUBLE)
+          AS cy,
+        list_reduce(ring, lambda acc, v: acc + v[1], 0.0::DOUBLE) AS mx,
+        list_reduce(ring, lambda acc, v: acc + v[2], 0.0::DOUBLE) AS my
+      FROM (SELECT zone_key, list_reduce(rings, lambda a, r: CASE WHEN len(r) > len(a) THEN r ELSE a END) AS ring
+            FROM (SELECT zone_key, {_OUTER_RINGS} AS rings FROM zone_shapes WHERE json_valid(geometry))
+            WHERE len(rings) > 0))
+"""

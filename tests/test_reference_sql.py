@@ -69,6 +69,9 @@ CASES = {
     "fine_median_price": (gold.fine_median_price, zoning.FINE_MEDIAN_PRICE_SQL),
     "stream_freshness_status": (streams.stream_freshness_status_job, streams.STREAM_FRESHNESS_STATUS_SQL),
     "stream_enrich_stations": (streams.stream_enrich_stations_job, streams.STREAM_ENRICH_STATIONS_SQL),
+    "polygon_outer_rings": (columns.polygon_outer_rings, columns.POLYGON_OUTER_RINGS_SQL),
+    "polygon_bounds": (columns.polygon_bounds, columns.POLYGON_BOUNDS_SQL),
+    "polygon_centroids": (columns.polygon_centroids, columns.POLYGON_CENTROIDS_SQL),
 }
 
 
