@@ -232,3 +232,21 @@ SELECT hoods.zone_id, dist.year, {sql_round("coalesce(own.own, dist.dp)", 2)} AS
 FROM hoods JOIN dist ON dist.district = hoods.district
 LEFT JOIN own ON own.zone_id = hoods.zone_id AND own.year = dist.year
 """
+
+
+def _link_sql() -> str:
+    from citylake.plans.columns import POLYGON_CENTROIDS_SQL
+    centre_ok = VALID_POINT_SQL.format(lat="z.centre.lat", lon="z.centre.lon")
+    return f"""
+WITH c AS ({POLYGON_CENTROIDS_SQL}),
+p AS (SELECT row_number() OVER () AS rid, z.zone_id,
+             CASE WHEN {centre_ok} THEN 'centre' ELSE 'centroid' END AS via,
+             CASE WHEN {centre_ok} THEN z.centre.lon ELSE c.lon END AS lon,
+             CASE WHEN {centre_ok} THEN z.centre.lat ELSE c.lat END AS lat
+      FROM zone_shapes z JOIN c ON c.zone_key = z.zone_key WHERE z.level = 'block'),
+h AS ({containing_zone_sql("SELECT rid, lon, lat FROM p", "neighbourhood")})
+SELECT p.zone_id, h.zone_id AS parent_id, p.via FROM p LEFT JOIN h ON h.rid = p.rid
+"""
+
+
+LINK_ZONE_HIERARCHY_SQL = _link_sql()

@@ -72,6 +72,7 @@ CASES = {
     "polygon_outer_rings": (columns.polygon_outer_rings, columns.POLYGON_OUTER_RINGS_SQL),
     "polygon_bounds": (columns.polygon_bounds, columns.POLYGON_BOUNDS_SQL),
     "polygon_centroids": (columns.polygon_centroids, columns.POLYGON_CENTROIDS_SQL),
+    "link_zone_hierarchy": (zoning.link_zone_hierarchy, zoning.LINK_ZONE_HIERARCHY_SQL),
 }
 
 
