@@ -250,3 +250,27 @@ SELECT p.zone_id, h.zone_id AS parent_id, p.via FROM p LEFT JOIN h ON h.rid = p.
 
 
 LINK_ZONE_HIERARCHY_SQL = _link_sql()
+
+
+def _enrich_sql() -> str:
+    from citylake.functions.core import SQL_PARSE_DISTRICT
+    pts = "SELECT rid, lon, lat FROM p"
+    return f"""
+WITH p AS (SELECT row_number() OVER () AS rid, record_id, {SQL_PARSE_DISTRICT.format(c="arrondissement")} AS parsed,
+                  longitude AS lon, latitude AS lat FROM amenities),
+pd AS ({containing_zone_sql(pts, "district")}),
+pn AS ({containing_zone_sql(pts, "neighbourhood")}),
+pb AS ({containing_zone_sql(pts, "block")}),
+dz AS (SELECT zone_id, district FROM zone_shapes WHERE level = 'district'),
+hoods AS (SELECT zone_id, coalesce(TRY_CAST(trim(parent_id) AS INTEGER), district) AS pdist FROM zone_shapes
+          WHERE level = 'neighbourhood'),
+links AS ({LINK_ZONE_HIERARCHY_SQL})
+SELECT p.record_id, coalesce(p.parsed, dz.district, hn.pdist, hb.pdist) AS district, pn.zone_id AS neighbourhood_id,
+       pb.zone_id AS block_id
+FROM p LEFT JOIN pd ON pd.rid = p.rid LEFT JOIN dz ON dz.zone_id = pd.zone_id
+LEFT JOIN pn ON pn.rid = p.rid LEFT JOIN hoods hn ON hn.zone_id = pn.zone_id
+LEFT JOIN pb ON pb.rid = p.rid LEFT JOIN links l ON l.zone_id = pb.zone_id LEFT JOIN hoods hb ON hb.zone_id = l.parent_id
+"""
+
+
+ENRICH_ADMIN_AREAS_SQL = _enrich_sql()

@@ -73,6 +73,7 @@ CASES = {
     "polygon_bounds": (columns.polygon_bounds, columns.POLYGON_BOUNDS_SQL),
     "polygon_centroids": (columns.polygon_centroids, columns.POLYGON_CENTROIDS_SQL),
     "link_zone_hierarchy": (zoning.link_zone_hierarchy, zoning.LINK_ZONE_HIERARCHY_SQL),
+    "enrich_admin_areas": (zoning.enrich_admin_areas, zoning.ENRICH_ADMIN_AREAS_SQL),
 }
 
 
