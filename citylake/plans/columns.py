@@ -352,3 +352,30 @@ FROM (SELECT zone_key, ring,
             FROM (SELECT zone_key, {_OUTER_RINGS} AS rings FROM zone_shapes WHERE json_valid(geometry))
             WHERE len(rings) > 0))
 """
+
+
+_ARRAY_POINT = """list_filter(CASE WHEN json_valid(locations) AND json_type(locations) = 'ARRAY' THEN
+    CAST(json_extract(locations, '$[*].address_lat_lon') AS STRUCT(lat DOUBLE, lon DOUBLE)[]) END,
+  lambda q: coalesce(abs(q.lat) <= 90 AND abs(q.lon) <= 180 AND (q.lat <> 0 OR q.lon <> 0), false))[1]"""
+POINTS_FROM_JSON_ARRAY_SQL = f"""
+SELECT record_id, pt.lon AS lon, pt.lat AS lat FROM (SELECT record_id, {_ARRAY_POINT} AS pt FROM amenities)
+"""
+
+RESOLVE_LOCATION_SQL = f"""
+WITH t AS (
+  SELECT record_id, arrondissement, locations, latitude AS la, longitude AS lo,
+         CASE WHEN len(string_split(coordonnees_geo, ',')) = 2
+              THEN TRY_CAST(trim(string_split(coordonnees_geo, ',')[1]) AS DOUBLE) END AS tla,
+         CASE WHEN len(string_split(coordonnees_geo, ',')) = 2
+              THEN TRY_CAST(trim(string_split(coordonnees_geo, ',')[2]) AS DOUBLE) END AS tlo
+  FROM amenities),
+v AS (SELECT *, coalesce(abs(la) <= 90 AND abs(lo) <= 180 AND (la <> 0 OR lo <> 0), false) AS ok1,
+             coalesce(abs(tla) <= 90 AND abs(tlo) <= 180 AND (tla <> 0 OR tlo <> 0), false) AS ok2,
+             {_ARRAY_POINT} AS ap FROM t)
+SELECT record_id,
+  CASE WHEN ok1 THEN lo WHEN ok2 THEN tlo ELSE ap.lon END AS lon,
+  CASE WHEN ok1 THEN la WHEN ok2 THEN tla ELSE ap.lat END AS lat,
+  CASE WHEN ok1 THEN 'latlon' WHEN ok2 THEN 'text' WHEN ap IS NOT NULL THEN 'array' END AS source,
+  {SQL_PARSE_DISTRICT.format(c="arrondissement")} AS district
+FROM v
+"""

@@ -74,6 +74,8 @@ CASES = {
     "polygon_centroids": (columns.polygon_centroids, columns.POLYGON_CENTROIDS_SQL),
     "link_zone_hierarchy": (zoning.link_zone_hierarchy, zoning.LINK_ZONE_HIERARCHY_SQL),
     "enrich_admin_areas": (zoning.enrich_admin_areas, zoning.ENRICH_ADMIN_AREAS_SQL),
+    "points_from_json_array": (columns.points_from_json_array, columns.POINTS_FROM_JSON_ARRAY_SQL),
+    "resolve_location": (columns.resolve_location, columns.RESOLVE_LOCATION_SQL),
 }
 
 
