@@ -274,3 +274,31 @@ LEFT JOIN pb ON pb.rid = p.rid LEFT JOIN links l ON l.zone_id = pb.zone_id LEFT
 
 
 ENRICH_ADMIN_AREAS_SQL = _enrich_sql()
+
+
+def _silver_amenities_sql() -> str:
+    from citylake.plans.columns import RESOLVE_LOCATION_SQL
+    pts = "SELECT rid, lon, lat FROM p"
+    in_box = ("coalesce(lon BETWEEN 2.22 AND 2.47 AND lat BETWEEN 48.81 AND 48.91 "
+              "AND NOT (lon = 0 AND lat = 0), false)")
+    return f"""
+WITH r AS ({RESOLVE_LOCATION_SQL}),
+p AS (SELECT row_number() OVER () AS rid, a.dataset_id, a.label, r.record_id, r.lon, r.lat, r.district AS parsed
+      FROM r JOIN (SELECT DISTINCT record_id, dataset_id, label FROM amenities) a ON a.record_id = r.record_id),
+pd AS ({containing_zone_sql(pts, "district")}),
+pn AS ({containing_zone_sql(pts, "neighbourhood")}),
+pb AS ({containing_zone_sql(pts, "block")}),
+dz AS (SELECT zone_id, district FROM zone_shapes WHERE level = 'district'),
+b AS (SELECT p.*, coalesce(p.parsed, dz.district) AS district, pn.zone_id AS neighbourhood_id,
+             pb.zone_id AS block_id
+      FROM p LEFT JOIN pd ON pd.rid = p.rid LEFT JOIN dz ON dz.zone_id = pd.zone_id
+      LEFT JOIN pn ON pn.rid = p.rid LEFT JOIN pb ON pb.rid = p.rid),
+c AS (SELECT *, coalesce(district BETWEEN 1 AND 20, false) AS r1, {in_box} AS r2 FROM b),
+f AS (SELECT dataset_id, bool_or(r1) AS a1, bool_or(r2) AS a2 FROM c GROUP BY dataset_id)
+SELECT record_id, c.dataset_id, lon, lat, district, neighbourhood_id, block_id, label
+FROM c JOIN f ON f.dataset_id = c.dataset_id
+WHERE (a1 AND r1) OR (NOT a1 AND a2 AND r2) OR (NOT a1 AND NOT a2)
+"""
+
+
+SILVER_AMENITIES_SQL = _silver_amenities_sql()

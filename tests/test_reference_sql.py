@@ -76,6 +76,7 @@ CASES = {
     "enrich_admin_areas": (zoning.enrich_admin_areas, zoning.ENRICH_ADMIN_AREAS_SQL),
     "points_from_json_array": (columns.points_from_json_array, columns.POINTS_FROM_JSON_ARRAY_SQL),
     "resolve_location": (columns.resolve_location, columns.RESOLVE_LOCATION_SQL),
+    "silver_amenities": (silver.silver_amenities_job, zoning.SILVER_AMENITIES_SQL),
 }
 
 
