@@ -498,3 +498,23 @@ SELECT p.zone_a, p.zone_b, a.measure, a.value AS value_a, b.value AS value_b,
        WHEN (a.value > b.value) = a.higher_wins THEN 'a' ELSE 'b' END AS winner
 FROM p JOIN m a ON a.district = p.zone_a JOIN m b ON b.district = p.zone_b AND b.measure = a.measure
 """
+
+_EMPTY = "[0.0, 40.0, 70.0, 85.0, 100.0]"
+CLASS_BREAKS_SQL = f"""
+WITH k AS ({_FLAT_PRICES}),
+s AS (SELECT min(median_price) AS lo, max(median_price) AS hi,
+             quantile_cont(median_price, [0.25, 0.5, 0.75]) AS qs FROM k WHERE year = 2024),
+d AS (SELECT max(abs(CASE WHEN isfinite(e) AND isfinite(l) THEN l - e END)) AS m
+      FROM (SELECT district, max(median_price) FILTER (WHERE year = 2022) AS e,
+                   max(median_price) FILTER (WHERE year = 2024) AS l
+            FROM k WHERE year IN (2022, 2024) GROUP BY district)),
+b AS (SELECT 'linear' AS strategy, CASE WHEN lo IS NULL THEN {_EMPTY} WHEN lo = hi THEN [lo, lo + 1e-6]
+             ELSE list_transform(range(0, 5), lambda i: lo + (i * (hi - lo)) / 4.0) END AS br FROM s
+      UNION ALL
+      SELECT 'quartile', CASE WHEN lo IS NULL THEN {_EMPTY} WHEN lo = hi THEN [lo, lo + 1e-6]
+             ELSE list_sort(list_distinct(list_concat([lo], qs, [hi]))) END FROM s
+      UNION ALL
+      SELECT 'diverging', CASE WHEN coalesce(m, 0.0) = 0 THEN [-1.0, 0.0, 1.0]
+             ELSE [-m, -0.4 * m, 0.0, 0.4 * m, m] END FROM d)
+SELECT strategy, CAST(generate_subscripts(br, 1) - 1 AS INTEGER) AS position, unnest(br) AS break_value FROM b
+"""

@@ -77,6 +77,7 @@ CASES = {
     "points_from_json_array": (columns.points_from_json_array, columns.POINTS_FROM_JSON_ARRAY_SQL),
     "resolve_location": (columns.resolve_location, columns.RESOLVE_LOCATION_SQL),
     "silver_amenities": (silver.silver_amenities_job, zoning.SILVER_AMENITIES_SQL),
+    "class_breaks": (serve.legend_breaks, serve.CLASS_BREAKS_SQL),
 }
 
 
