@@ -379,3 +379,12 @@ SELECT record_id,
   {SQL_PARSE_DISTRICT.format(c="arrondissement")} AS district
 FROM v
 """
+
+
+def _reproject_sql() -> str:
+    from citylake.functions.projection import lambert93_sql
+    lon, lat = lambert93_sql("imb_x", "imb_y")
+    return f"SELECT imb_id, {lon} AS lon, {lat} AS lat FROM buildings"
+
+
+REPROJECT_LAMBERT93_SQL = _reproject_sql()

@@ -302,3 +302,25 @@ WHERE (a1 AND r1) OR (NOT a1 AND a2 AND r2) OR (NOT a1 AND NOT a2)
 
 
 SILVER_AMENITIES_SQL = _silver_amenities_sql()
+
+
+def _silver_buildings_sql() -> str:
+    from citylake.functions.projection import lambert93_sql
+    lon, lat = lambert93_sql("imb_x", "imb_y")
+    pts = "SELECT rid, lon, lat FROM p"
+    addr = ("CASE WHEN regexp_full_match(substr(addr_code, 1, 5), '75[01][0-9]{{2}}') "
+            "AND CAST(substr(addr_code, 4, 2) AS INTEGER) BETWEEN 1 AND 20 "
+            "THEN CAST(substr(addr_code, 4, 2) AS INTEGER) END")
+    return f"""
+WITH p AS (SELECT row_number() OVER () AS rid, imb_id, {lon} AS lon, {lat} AS lat,
+                  coalesce({addr.format()}, {SQL_DISTRICT_FROM_CODE.format(c="imb_code_insee")}) AS district
+           FROM buildings),
+pn AS ({containing_zone_sql(pts, "neighbourhood")}),
+pb AS ({containing_zone_sql(pts, "block")})
+SELECT p.imb_id, p.lon, p.lat, p.district, pn.zone_id AS neighbourhood_id, pb.zone_id AS block_id,
+       'Déployé' AS status
+FROM p LEFT JOIN pn ON pn.rid = p.rid LEFT JOIN pb ON pb.rid = p.rid
+"""
+
+
+SILVER_BUILDINGS_SQL = _silver_buildings_sql()

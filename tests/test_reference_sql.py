@@ -78,6 +78,8 @@ CASES = {
     "resolve_location": (columns.resolve_location, columns.RESOLVE_LOCATION_SQL),
     "silver_amenities": (silver.silver_amenities_job, zoning.SILVER_AMENITIES_SQL),
     "class_breaks": (serve.legend_breaks, serve.CLASS_BREAKS_SQL),
+    "reproject_lambert93": (columns.reproject_lambert93, columns.REPROJECT_LAMBERT93_SQL),
+    "silver_buildings": (silver.silver_buildings_job, zoning.SILVER_BUILDINGS_SQL),
 }
 
 
