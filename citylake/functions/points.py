@@ -133,3 +133,25 @@ def district_column(df) -> str | None:
         if c in df.columns:
             return c
     return None
+
+
+def _wkb_double_sql(h: str, byte_offset: int) -> str:
+    be = (f"regexp_replace(substr({h}, {2 * byte_offset + 1}, 16), '(..)(..)(..)(..)(..)(..)(..)(..)', "
+          "'\\8\\7\\6\\5\\4\\3\\2\\1')")
+    sign_exp = f"CAST('0x' || substr({be}, 1, 3) AS INTEGER)"
+    mant = f"CAST(CAST('0x' || substr({be}, 4, 13) AS BIGINT) AS DOUBLE)"
+    exp = f"({sign_exp} % 2048)"
+    mag = (f"((CASE WHEN {exp} > 0 THEN {mant} + {float(2 ** 52)!r} ELSE {mant} END) "
+           f"* pow(2.0, CAST(greatest({exp}, 1) - 1075 AS DOUBLE)))")
+    return f"(CASE WHEN {exp} < 2047 THEN (CASE WHEN {sign_exp} >= 2048 THEN -{mag} ELSE {mag} END) END)"
+
+
+def wkb_point_sql(column: str) -> tuple[str, str]:
+    """DuckDB spelling of :func:`point_from_wkb_hex` as (lon, lat) expressions
+    (NULL both when invalid)."""
+    h = f"lower(trim({column}))"
+    ok_hex = f"coalesce(regexp_full_match({h}, '[0-9a-f]+') AND length({h}) >= 42, false)"
+    lon = f"(CASE WHEN {ok_hex} THEN {_wkb_double_sql(h, 5)} END)"
+    lat = f"(CASE WHEN {ok_hex} THEN {_wkb_double_sql(h, 13)} END)"
+    ok = f"coalesce(abs({lat}) <= 90 AND abs({lon}) <= 180 AND ({lat} <> 0 OR {lon} <> 0), false)"
+    return f"(CASE WHEN {ok} THEN {lon} END)", f"(CASE WHEN {ok} THEN {lat} END)"

@@ -388,3 +388,12 @@ def _reproject_sql() -> str:
 
 
 REPROJECT_LAMBERT93_SQL = _reproject_sql()
+
+
+def _wkb_sql() -> str:
+    from citylake.functions.points import wkb_point_sql
+    lon, lat = wkb_point_sql("geo_point_2d")
+    return f"SELECT identifiant, {lon} AS lon, {lat} AS lat FROM green_spaces"
+
+
+DECODE_WKB_POINTS_SQL = _wkb_sql()

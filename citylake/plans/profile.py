@@ -590,3 +590,20 @@ WITH per AS (
         WHERE theme = 'services') WHERE district IS NOT NULL GROUP BY district)
 SELECT district, total, types, coverage, coverage < (SELECT median(coverage) FROM per) AS under_served FROM per
 """
+
+
+def _union_layers_sql() -> str:
+    from citylake.functions.points import wkb_point_sql
+    glon, glat = wkb_point_sql("geo_point_2d")
+    num = "(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+    return f"""
+SELECT * FROM (
+  SELECT dataset_id AS service, {num.format(c="latitude")} AS lat, {num.format(c="longitude")} AS lon FROM amenities
+  UNION ALL SELECT 'rail_stations', {num.format(c="latitude")}, {num.format(c="longitude")} FROM rail_stations
+  UNION ALL SELECT 'bus_stops', {num.format(c="arrgeopoint.lat")}, {num.format(c="arrgeopoint.lon")} FROM bus_stops
+  UNION ALL SELECT 'green_spaces', {glat}, {glon} FROM green_spaces)
+WHERE lat IS NOT NULL AND lon IS NOT NULL
+"""
+
+
+UNION_POINT_LAYERS_SQL = _union_layers_sql()

@@ -80,6 +80,8 @@ CASES = {
     "class_breaks": (serve.legend_breaks, serve.CLASS_BREAKS_SQL),
     "reproject_lambert93": (columns.reproject_lambert93, columns.REPROJECT_LAMBERT93_SQL),
     "silver_buildings": (silver.silver_buildings_job, zoning.SILVER_BUILDINGS_SQL),
+    "decode_wkb_points": (columns.decode_wkb_points, columns.DECODE_WKB_POINTS_SQL),
+    "union_point_layers": (profile.union_point_layers, profile.UNION_POINT_LAYERS_SQL),
 }
 
 
