@@ -324,3 +324,33 @@ FROM p LEFT JOIN pn ON pn.rid = p.rid LEFT JOIN pb ON pb.rid = p.rid
 
 
 SILVER_BUILDINGS_SQL = _silver_buildings_sql()
+
+
+def _silver_green_sql() -> str:
+    from citylake.functions.points import wkb_point_sql
+    lon, lat = wkb_point_sql("geo_point_2d")
+    pts = "SELECT rid, lon, lat FROM p"
+    passthrough = ("ouvert_24h, proportion_vegetation_haute, p_vegetation_h, horaires_lundi, horaires_mardi, "
+                   "horaires_mercredi, horaires_jeudi, horaires_vendredi, horaires_samedi, horaires_dimanche")
+    in_box = ("coalesce(lon BETWEEN 2.22 AND 2.47 AND lat BETWEEN 48.81 AND 48.91 "
+              "AND NOT (lon = 0 AND lat = 0), false)")
+    return f"""
+WITH p AS (SELECT row_number() OVER () AS rid, identifiant, nom, {lon} AS lon, {lat} AS lat,
+                  {SQL_DISTRICT_FROM_CODE.format(c="arrondissement")} AS code_district, {passthrough}
+           FROM green_spaces),
+pd AS ({containing_zone_sql(pts, "district")}),
+pn AS ({containing_zone_sql(pts, "neighbourhood")}),
+pb AS ({containing_zone_sql(pts, "block")}),
+dz AS (SELECT zone_id, district FROM zone_shapes WHERE level = 'district'),
+b AS (SELECT p.*, coalesce(p.code_district, dz.district) AS district, pn.zone_id AS neighbourhood_id,
+             pb.zone_id AS block_id
+      FROM p LEFT JOIN pd ON pd.rid = p.rid LEFT JOIN dz ON dz.zone_id = pd.zone_id
+      LEFT JOIN pn ON pn.rid = p.rid LEFT JOIN pb ON pb.rid = p.rid),
+c AS (SELECT *, coalesce(district BETWEEN 1 AND 20, false) AS r1, {in_box} AS r2 FROM b),
+f AS (SELECT bool_or(r1) AS a1, bool_or(r2) AS a2 FROM c)
+SELECT identifiant, nom, lon, lat, district, neighbourhood_id, block_id, {passthrough}
+FROM c, f WHERE (a1 AND r1) OR (NOT a1 AND a2 AND r2) OR (NOT a1 AND NOT a2)
+"""
+
+
+SILVER_GREEN_SPACES_SQL = _silver_green_sql()

@@ -82,6 +82,7 @@ CASES = {
     "silver_buildings": (silver.silver_buildings_job, zoning.SILVER_BUILDINGS_SQL),
     "decode_wkb_points": (columns.decode_wkb_points, columns.DECODE_WKB_POINTS_SQL),
     "union_point_layers": (profile.union_point_layers, profile.UNION_POINT_LAYERS_SQL),
+    "silver_green_spaces": (silver.silver_green_spaces_job, zoning.SILVER_GREEN_SPACES_SQL),
 }
 
 
