@@ -638,3 +638,43 @@ SELECT a.district, stations, lines,
        CAST(coalesce(m.heavy, 0) AS INTEGER) AS heavy_modes
 FROM a LEFT JOIN m ON a.district = m.district
 """
+
+
+def _site_coolness_sql() -> str:
+    from citylake.functions.labels import DAY_COLUMNS
+    from citylake.plans.columns import _day_hours_sql
+    any_day = "greatest(" + ", ".join(f"coalesce(length(trim({d})), 0)" for d in DAY_COLUMNS) + ") > 0"
+    hours = f"CASE WHEN {any_day} THEN {' + '.join(_day_hours_sql(d) for d in DAY_COLUMNS)} END"
+    canopy = (f"coalesce({SQL_NUM.format(c='proportion_vegetation_haute')}, "
+              f"{SQL_NUM.format(c='p_vegetation_h')} * 100.0)")
+    scaled = ("CASE WHEN lo IS NULL THEN 0.0 WHEN lo = hi THEN 50.0 WHEN hours IS NULL THEN 0.0 "
+              f"ELSE {sql_round('(hours - lo) / (hi - lo) * 100.0', 2)} END")
+    return f"""
+WITH s AS (SELECT DISTINCT ON (identifiant) * FROM green_spaces WHERE identifiant IS NOT NULL),
+t AS (SELECT identifiant, geo_point_2d,
+        CASE WHEN {canopy} IS NULL THEN 0.0 WHEN {canopy} < 25 THEN 0.5 WHEN {canopy} <= 50 THEN 1.0 ELSE 2.0 END AS tier,
+        coalesce(CASE lower(trim(ouvert_24h)) WHEN 'oui' THEN 1.0 WHEN 'non' THEN 0.5 END, 0.0) AS open24,
+        {hours} AS hours FROM s),
+m AS (SELECT *, min(hours) OVER () AS lo, max(hours) OVER () AS hi FROM t),
+b AS (SELECT identifiant, geo_point_2d, tier, open24, hours,
+             CASE WHEN hours IS NOT NULL THEN ({scaled}) / 100.0 ELSE 0.0 END AS bonus FROM m)
+SELECT identifiant, geo_point_2d, tier, open24, hours, bonus, {sql_round("tier + open24 + bonus", 3)} AS score FROM b
+"""
+
+
+SITE_COOLNESS_SQL = ("SELECT identifiant, tier, open24, hours, bonus, score FROM ("
+                     + _site_coolness_sql() + ")")
+
+
+def _coolness_by_zone_sql() -> str:
+    from citylake.functions.points import wkb_point_sql
+    lon, lat = wkb_point_sql("geo_point_2d")
+    return f"""
+WITH s AS ({_site_coolness_sql()}),
+p AS (SELECT row_number() OVER () AS rid, score, {lon} AS lon, {lat} AS lat FROM s),
+h AS ({_district_of("SELECT rid, lon, lat FROM p")})
+SELECT h.district, {sql_round("sum(p.score)", 3)} AS coolness FROM p JOIN h ON h.rid = p.rid GROUP BY h.district
+"""
+
+
+COOLNESS_BY_ZONE_SQL = _coolness_by_zone_sql()

@@ -83,6 +83,8 @@ CASES = {
     "decode_wkb_points": (columns.decode_wkb_points, columns.DECODE_WKB_POINTS_SQL),
     "union_point_layers": (profile.union_point_layers, profile.UNION_POINT_LAYERS_SQL),
     "silver_green_spaces": (silver.silver_green_spaces_job, zoning.SILVER_GREEN_SPACES_SQL),
+    "site_coolness": (gold.site_coolness, gold.SITE_COOLNESS_SQL),
+    "coolness_by_zone": (gold.coolness_by_zone, gold.COOLNESS_BY_ZONE_SQL),
 }
 
 
