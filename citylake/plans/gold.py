@@ -678,3 +678,31 @@ SELECT h.district, {sql_round("sum(p.score)", 3)} AS coolness FROM p JOIN h ON h
 
 
 COOLNESS_BY_ZONE_SQL = _coolness_by_zone_sql()
+
+
+def _weighted_composite_sql() -> str:
+    weights = {"cinemas": ("cinemas", 1.0), "museums": ("musees", 1.0), "tourism": ("zones_touristiques", 2.0)}
+    counts = ", ".join(f"count(*) FILTER (WHERE dataset_id = '{d}') AS {k}" for k, (d, _) in weights.items())
+    dense = ", ".join(f"coalesce(c.{k}, 0) AS {k}" for k in weights)
+    scaled = ", ".join(
+        f"CASE WHEN min({k}) OVER () = max({k}) OVER () THEN 50.0 ELSE "
+        f"{sql_round(f'({k} - min({k}) OVER ()) / CAST(max({k}) OVER () - min({k}) OVER () AS DOUBLE) * 100.0', 2)}"
+        f" END AS s_{k}" for k in weights)
+    keep = ", ".join(f"bool_or(coalesce(s_{k}, 0.0) <> 0) OVER () AS k_{k}" for k in weights)
+    num = "0.0" + "".join(f" + CASE WHEN k_{k} THEN {w!r} * coalesce(s_{k}, 0.0) ELSE 0.0 END"
+                          for k, (_, w) in weights.items())
+    den = "0.0" + "".join(f" + CASE WHEN k_{k} THEN {w!r} ELSE 0.0 END" for k, (_, w) in weights.items())
+    return f"""
+WITH c AS (SELECT district, {counts} FROM (
+             SELECT {SQL_PARSE_DISTRICT.format(c="arrondissement")} AS district, dataset_id FROM amenities
+             WHERE dataset_id IN ({", ".join(f"'{d}'" for d, _ in weights.values())}))
+           WHERE district IS NOT NULL GROUP BY district),
+d AS (SELECT z.district, {dense} FROM (SELECT DISTINCT district FROM zone_shapes WHERE level = 'district') z
+      LEFT JOIN c ON c.district = z.district),
+s AS (SELECT district, {scaled} FROM d),
+k AS (SELECT *, {keep} FROM s)
+SELECT district, CASE WHEN ({den}) > 0 THEN {sql_round(f"({num}) / ({den})", 2)} ELSE 0.0 END AS composite FROM k
+"""
+
+
+WEIGHTED_COMPOSITE_SQL = _weighted_composite_sql()

@@ -85,6 +85,7 @@ CASES = {
     "silver_green_spaces": (silver.silver_green_spaces_job, zoning.SILVER_GREEN_SPACES_SQL),
     "site_coolness": (gold.site_coolness, gold.SITE_COOLNESS_SQL),
     "coolness_by_zone": (gold.coolness_by_zone, gold.COOLNESS_BY_ZONE_SQL),
+    "weighted_composite": (gold.weighted_composite_job, gold.WEIGHTED_COMPOSITE_SQL),
 }
 
 
