@@ -19,6 +19,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,11 @@ MEMO_WORDS = 400_000
 #: A space that is not alone between two characters that are not white space.
 LOOSE_SPACE = r" [\s\x0b\x1c-\x1f\x85\p{Z}]|[\s\x0b\x1c-\x1f\x85\p{Z}] "
 
+#: Byte-level vocabularies name bytes that don't print by the characters from 256 on; a space is number 32 of them.
+UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+BYTE_NAMES = {b: 256 + i for i, b in enumerate(UNPRINTED)}
+OPENING = chr(BYTE_NAMES[32])
+
 
 class EliasFano:
     """A non-decreasing sequence of n integers below 2**63 in about 2 + log2(max / n) bits each.
@@ -103,9 +109,11 @@ class Encoder:
     """Token ids of whole texts, equal to the tokenizer's own.
 
     A byte-level tokenizer without a normalizer never joins characters across a
-    single space between two words, so texts are cut there, each distinct piece
-    of a batch is encoded once and frequent pieces are remembered.  Texts with
-    other white space around a space, and other tokenizers, are encoded whole.
+    single space between two words.  Texts are cut there, and the ids of each
+    distinct piece are kept in one array.  A new piece of letters is one word to
+    the tokenizer's model; other new pieces are encoded in one string, where a
+    token that opens with a space opens a piece.  Texts with other white space
+    around a space, and texts for other tokenizers, are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -118,43 +126,65 @@ class Encoder:
         split = setup.get("pre_tokenizer") or {}
         self.by_piece = (split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
                          and split.get("use_regex", True) and not setup.get("normalizer"))
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.memo: dict[str, np.ndarray] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.width = 2 if max(vocabulary.values()) < 1 << 16 else 4
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(OPENING)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _each(self, texts: list[str]) -> list[np.ndarray]:
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _pieces(self, pieces: list[str]) -> list[np.ndarray]:
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        memo = self.memo
-        new = [p for p in pieces if p not in memo]
-        memo.update(zip(new, self._each(new), strict=True))
-        return [memo[p] for p in pieces]
+    def _places(self, pieces: list[str]) -> np.ndarray:
+        """Where the ids of each piece, with a space before it, stand in ``starts``."""
+        if len(self.place) > MEMO_WORDS:
+            self._forget()
+        place = self.place
+        new = [p for p in dict.fromkeys(pieces) if p not in place]
+        letters = [p for p in new if p.isalpha()]
+        others = [p for p in new if not p.isalpha()]
+        new = letters + others
+        model = self.tokenizer.model
+        words = [[t.id for t in model.tokenize(OPENING + (w if w.isascii() else w.encode().decode("latin-1").translate(BYTE_NAMES)))]
+                 for w in letters]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        found = [self.ids, np.fromiter(chain.from_iterable(words), np.uint32, int(sizes.sum()))]
+        openings, many = [self.starts[:-1], np.cumsum(sizes) - sizes + len(self.ids)], len(self.ids) + int(sizes.sum())
+        for at in range(0, len(others), 5000):
+            ids = self._whole([" " + " ".join(others[at:at + 5000])])[0]
+            found.append(ids)
+            openings.append(np.flatnonzero(self.opens[ids]) + many)
+            many += len(ids)
+        place.update(zip(new, range(len(place), len(place) + len(new)), strict=True))
+        self.ids, self.starts = np.concatenate(found), np.concatenate([*openings, [many]])
+        return np.fromiter(map(place.__getitem__, pieces), np.int64, len(pieces))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and each text's number of ids."""
         texts = pc.fill_null(texts, "")
-        loose = pc.match_substring_regex(texts, LOOSE_SPACE).to_numpy(zero_copy_only=False)
-        if not self.by_piece:
-            loose[:] = True
+        if not len(texts):
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        loose = pc.or_(pc.match_substring_regex(texts, LOOSE_SPACE), pc.ends_with(texts, " "))
+        loose = loose.to_numpy(zero_copy_only=False) | (not self.by_piece)
         split = pc.split_pattern(pc.if_else(pa.array(loose), "", texts), " ")
         bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))]).astype(np.int64)
         pieces = pc.list_flatten(split).dictionary_encode()
-        first = bounds[:-1]
-        words = [" " + w for w in pieces.dictionary.to_pylist()]
-        openings = pc.list_element(split, 0).to_pylist() if len(texts) else []
-        table = self._pieces(words) + self._pieces(openings)
-        for row in np.flatnonzero(loose):
-            table[len(words) + row] = self._each([texts[int(row)].as_py()])[0]
-        used = pieces.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        used[first] = len(words) + np.arange(len(texts))
-        sizes = np.array([len(x) for x in table], np.int64)
+        words = pieces.dictionary.to_pylist()
+        blank = words.index("") if "" in words else -1
+        places = self._places([w or "a" for w in words] if blank >= 0 else words)
+        alone = self._whole(pc.if_else(pa.array(loose), texts, pc.list_element(split, 0)).to_pylist())
+        sizes = np.concatenate([np.diff(self.starts), [len(x) for x in alone]]).astype(np.int64)
         starts = np.cumsum(sizes) - sizes
+        used = places[pieces.indices.to_numpy(zero_copy_only=False)]
+        used[bounds[:-1]] = len(self.starts) - 1 + np.arange(len(texts))
         lengths = sizes[used]
         total = np.cumsum(lengths)
-        flat = np.concatenate([*table, np.zeros(0, np.uint32)])
-        ids = flat[np.repeat(starts[used] - (total - lengths), lengths) + np.arange(total[-1] if len(total) else 0)]
+        flat = np.concatenate([self.ids, *alone])
+        ids = flat[np.repeat(starts[used] - (total - lengths), lengths) + np.arange(total[-1])]
         return ids, np.diff(np.concatenate([[0], total])[bounds])
 
 
@@ -207,7 +237,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                                 np.concatenate([c for _, _, c in held]), run.width)
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["segment"])
 
-        for part in slices(batches):
+        for part in slices(batches, limit=16 << 20):
             ids, counts = run(part.column("text"))
             ends = np.cumsum(counts)
             held.append((part.column("doc_id").cast(pa.int64()), np.insert(ids, ends, end_id).astype(f"u{run.width}"), counts + 1))
