@@ -144,3 +144,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             stop = max(at + 1, int(np.searchsorted(total, before + limit, "right")))
             yield batch.slice(at, stop - at)
             at = stop
+
+
+def repeated(keys: np.ndarray) -> np.ndarray:
+    """Flags of the keys that occur twice or more."""
+    ordered = np.sort(keys)
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(twice):
+        return np.zeros(len(keys), bool)
+    return twice[np.minimum(np.searchsorted(twice, keys), len(twice) - 1)] == keys
