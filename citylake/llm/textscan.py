@@ -84,7 +84,7 @@ class Text:
         self.offsets = offsets - offsets[0]
         self.data = LOWER[data] if lower else data
         inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = ~breaks[data]
+        inside[1:-1] = ~breaks[self.data]
         edge = np.zeros(len(data) + 1, bool)
         edge[self.offsets] = True
         self.begin = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
