@@ -11,9 +11,10 @@ shingles reaches 0.8, and every connected group keeps its smallest id.
    soon as its similarity is below 0.8 with all but a millionth of the posterior
    probability.  The most promising candidate of each class is confirmed on the
    full sets and the confirmed links are contracted.
-4. What is left are pairs that share a bucket but not a component.  They are
-   pruned and confirmed in the same way.  A group of near copies has shrunk to
-   one component by then, so its pairs are never listed.
+4. What is left are pairs that share a bucket but not a component.  The buckets
+   that still hold several components are cut into blocks of bounded size, and
+   the full sets of two blocks are compared at once, so that only links come out
+   and no pairs are listed.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ SIMILARITY = 0.8
 MISS = 1e-6
 BATCH = 30
 SHINGLE = 2
+BLOCK = 128
+CHUNK = 1 << 15
 
 
 def shingles(text: Text, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -140,6 +143,61 @@ def confirmed(pairs: DataFrame, docs: DataFrame, similarity: float = SIMILARITY)
             .select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"))
 
 
+def common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of each set of ``left`` with each set of ``right``."""
+    sets = left + right
+    distinct, column = np.unique(np.concatenate(sets), return_inverse=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    total = np.zeros((len(left), len(right)))
+    for low in range(0, len(distinct), CHUNK):
+        inside = (column >= low) & (column < low + CHUNK)
+        has = np.zeros((len(sets), min(CHUNK, len(distinct) - low)), np.float32)
+        has[owner[inside], column[inside] - low] = 1
+        total += has[:len(left)] @ has[len(left):].T
+    return total
+
+
+def linked_across(members: DataFrame, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links (``a``, ``b``) between documents that share a bucket but not a group.
+
+    ``members`` have ``doc_id``, ``group`` and ``main``, the group that most
+    likely fills the bucket.  Buckets of the same main group are taken together,
+    and every document outside that group is compared with all of theirs.
+    """
+    percent = round(100 * similarity)
+
+    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            row, hashes = shingles(Text(part.column("text"), lower=True))
+            bounds = np.searchsorted(row, np.arange(part.num_rows + 1))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(
+                [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())], ["doc_id", "shingles"])
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in batch.select(["x", "y"]).to_pylist():
+                x, y = pair["x"], pair["y"]
+                left, right = ([np.frombuffer(m["shingles"], np.uint64) for m in side] for side in (x, y))
+                common = common_counts(left, right)
+                union = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right]) - common
+                groups = [np.array([m["group"] for m in side]) for side in (x, y)]
+                at = np.nonzero((100 * common >= percent * union) & (groups[0][:, None] != groups[1]))
+                yield pa.RecordBatch.from_arrays([pa.array([x[i]["doc_id"] for i in at[0]], pa.int64()),
+                                                  pa.array([y[i]["doc_id"] for i in at[1]], pa.int64())], ["a", "b"])
+
+    members = materialize(members.select("main", "doc_id", "group").distinct())
+    used = materialize(members.select("doc_id").distinct())
+    full = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(measured(used), "doc_id", "left_semi")
+    full = materialize(full.dropDuplicates(["doc_id"]).mapInArrow(sets, "doc_id long, shingles binary"))
+    blocks = members.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = (members.join(blocks, "main").join(full, "doc_id")
+              .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
+    held = F.collect_list(F.struct("doc_id", "group", "shingles"))
+    others = placed.where("group <> main").groupBy("main", "block").agg(held.alias("x")).drop("block")
+    everyone = placed.groupBy("main", "block").agg(held.alias("y")).drop("block")
+    return others.join(everyone, "main").select("x", "y").mapInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -167,11 +225,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
               .select("bucket", "doc_id", "pivot", F.coalesce("component", "doc_id").alias("group")))
     mixed = placed.groupBy("bucket").agg(F.min_by("group", "doc_id").alias("main"), F.min("group").alias("g0"), F.max("group").alias("g1"))
     split = materialize(placed.join(mixed.where("g0 <> g1").select("bucket", "main"), "bucket"))
-    outside = split.where("group <> main").select("bucket", F.col("doc_id").alias("x"), F.col("group").alias("gx"))
-    rest = (outside.join(split.select("bucket", F.col("doc_id").alias("y"), F.col("group").alias("gy")), "bucket")
-            .where("gx <> gy").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct())
-    rest = rest.join(best, ["a", "b"], "left_anti")
-    more = confirmed(materialize(plausible(rest, sketches)), docs)
+    more = linked_across(split, docs)
     final = components(links.union(more))
 
     found = signed.join(classes, ["set_a", "set_b"], "left")
