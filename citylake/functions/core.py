@@ -88,7 +88,7 @@ def district_from_address(number: Column | str, fields: list[Column | str]) -> C
     numeric = in_district_range(F.when(num_text.rlike(r"^\d+$"), num_text).try_cast("int"))
     found = []
     for f in fields:
-        digits = F.regexp_extract(col_of(f).cast("string"), r"(?i)paris\s+(\d+)", 1)
+        digits = F.regexp_extract(col_of(f).cast("string"), r"(?i)paris\s+(0*(?:1\d|20|[1-9]))(?!\d)", 1)
         found.append(in_district_range(F.when(digits != "", digits).try_cast("int")))
     return F.coalesce(numeric, *found)
 

@@ -35,18 +35,25 @@ def point_from_latlon(lat: Column | str, lon: Column | str) -> Column:
     return make_point(col_of(lat).try_cast("double"), col_of(lon).try_cast("double"))
 
 
+# A number as people write it; the cast alone would also take "48.8d".
+PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def point_from_text(c: Column | str) -> Column:
     """``"lat, lon"`` text with exactly two numeric parts to a point."""
     parts = F.split(col_of(c), ",")
-    two = F.size(parts) == 2
+    two = (F.size(parts) == 2) & F.trim(F.get(parts, 0)).rlike(PLAIN_NUMBER) & F.trim(F.get(parts, 1)).rlike(PLAIN_NUMBER)
     lat = F.when(two, F.trim(F.get(parts, 0)).try_cast("double"))
     lon = F.when(two, F.trim(F.get(parts, 1)).try_cast("double"))
     return make_point(lat, lon)
 
 
 def point_from_json_array(c: Column | str) -> Column:
-    """First element of a JSON array whose ``address_lat_lon`` is a valid point."""
-    items = F.from_json(col_of(c), LOCATIONS_SCHEMA)
+    """First element of a JSON array whose ``address_lat_lon`` is a valid point.
+
+    Elements are parsed one by one, so one that is not an object hides no other."""
+    text = F.when(F.ltrim(col_of(c)).startswith("["), col_of(c))
+    items = F.transform(F.from_json(text, "array<string>"), lambda e: F.get(F.from_json(F.concat(F.lit("["), e, F.lit("]")), LOCATIONS_SCHEMA), 0))
     pts = F.transform(items, lambda e: make_point(e["address_lat_lon"]["lat"],
                                                   e["address_lat_lon"]["lon"]))
     return F.get(F.filter(pts, lambda p: p.isNotNull()), 0)
@@ -69,7 +76,7 @@ def _hex_le_double(h: Column, byte_offset: int) -> Column:
 def point_from_wkb_hex(c: Column | str) -> Column:
     """Hex WKB point (either case): lon at bytes 5..12, lat at 13..20, little-endian."""
     h = F.lower(F.trim(col_of(c)))
-    ok = h.rlike(r"^[0-9a-f]+$") & (F.length(h) >= 42)
+    ok = h.rlike(r"^([0-9a-f]{2})+$") & (F.length(h) >= 42)
     lon = F.when(ok, _hex_le_double(h, 5))
     lat = F.when(ok, _hex_le_double(h, 13))
     return make_point(lat, lon)
@@ -150,7 +157,7 @@ def wkb_point_sql(column: str) -> tuple[str, str]:
     """DuckDB spelling of :func:`point_from_wkb_hex` as (lon, lat) expressions
     (NULL both when invalid)."""
     h = f"lower(trim({column}))"
-    ok_hex = f"coalesce(regexp_full_match({h}, '[0-9a-f]+') AND length({h}) >= 42, false)"
+    ok_hex = f"coalesce(regexp_full_match({h}, '([0-9a-f][0-9a-f])+') AND length({h}) >= 42, false)"
     lon = f"(CASE WHEN {ok_hex} THEN {_wkb_double_sql(h, 5)} END)"
     lat = f"(CASE WHEN {ok_hex} THEN {_wkb_double_sql(h, 13)} END)"
     ok = f"coalesce(abs({lat}) <= 90 AND abs({lon}) <= 180 AND ({lat} <> 0 OR {lon} <> 0), false)"

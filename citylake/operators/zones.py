@@ -161,15 +161,17 @@ class ZoneIndex:
         return joined.drop(tmp, "__cell", *[f"{lv}_cands" for lv in levels])
 
 
-def link_blocks_to_neighbourhoods(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+def link_blocks_to_neighbourhoods(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
+                                  blocks: DataFrame | None = None) -> DataFrame:
     """Parent neighbourhood of each block: the one containing its published
     centre when both fields are valid, else its centroid.
 
-    Returns ``(zone_id, parent_id, parent_district, via)`` for every block
-    with a geometry.
+    Returns ``(zone_id, parent_id, parent_district, via)`` for every block of
+    ``blocks`` (``zone_id``, ``centre``, ``centroid``), by default those with a
+    geometry.
     """
     hood_index = ZoneIndex.build(zones, levels=("neighbourhood",), cell_size=cell_size)
-    blocks = zones.where(F.col("level") == "block")
+    blocks = zones.where(F.col("level") == "block") if blocks is None else blocks
     centre = make_point(F.col("centre")["lat"], F.col("centre")["lon"])
     blocks = (blocks.withColumn("via", F.when(centre.isNotNull(), F.lit("centre")).otherwise(F.lit("centroid")))
               .withColumn("test_point", F.coalesce(centre, F.col("centroid"))))

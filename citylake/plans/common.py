@@ -10,7 +10,7 @@ from citylake.functions.points import point_from_latlon
 from citylake.operators.zones import ZoneIndex, zone_model
 from citylake.session import table_path
 
-_ZONE_CACHE: dict[tuple[str, str], tuple[DataFrame, ZoneIndex]] = {}
+_ZONE_CACHE: dict[tuple, tuple[DataFrame, ZoneIndex]] = {}
 
 
 def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -18,10 +18,18 @@ def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def input_state(spark: SparkSession, base_dir: str, *names: str) -> tuple:
+    """A mark of the named tables' files (names, sizes, times) that changes when they do."""
+    paths = [table_path(base_dir, name) for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return tuple(files.select("path", "length", "modificationTime").agg(
+        F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def zones_of(spark: SparkSession, base_dir: str) -> tuple[DataFrame, ZoneIndex]:
-    """Located zones and their three-level grid index, built once per folder
-    and session (both are small dimension plans)."""
-    key = (spark.sparkContext.applicationId, base_dir)
+    """Located zones and their three-level grid index, built once per session
+    for each state of the zone table (both are small dimension plans)."""
+    key = (spark.sparkContext.applicationId, base_dir, input_state(spark, base_dir, "zone_shapes"))
     if key not in _ZONE_CACHE:
         _ZONE_CACHE[key] = zone_model(load(spark, base_dir, "zone_shapes"), persist=True)
     return _ZONE_CACHE[key]

@@ -18,7 +18,7 @@ from citylake.functions.points import first_point, location_candidates, point_fr
 from citylake.operators import measures as M
 from citylake.operators.quantiles import exact_percentiles
 from citylake.operators.scoring import invert, minmax_scores, weighted_composite
-from citylake.plans.common import all_districts, load, located_district, zones_of
+from citylake.plans.common import all_districts, input_state, load, located_district, zones_of
 from citylake.plans.silver import clean_income
 from citylake.session import materialize
 from citylake.streaming.envelopes import current_state, state_records
@@ -104,13 +104,13 @@ GEO_RECORD_SCHEMA = ("struct<arrondissement:string,cp_arrondissement:string,"
                      "geo_point_2d:struct<lon:string,lat:string>>")
 
 
-_STATE_CACHE: dict[tuple[str, str], DataFrame] = {}
+_STATE_CACHE: dict[tuple, DataFrame] = {}
 
 
 def feed_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current merged state of every streamed feed, computed over the whole log
-    once per session and folder and written to the shared checkpoint folder."""
-    key = (spark.sparkContext.applicationId, base_dir)
+    once per session for each state of the log and written to the shared checkpoint folder."""
+    key = (spark.sparkContext.applicationId, base_dir, input_state(spark, base_dir, "stream_messages"))
     if key not in _STATE_CACHE:
         _STATE_CACHE[key] = materialize(current_state(load(spark, base_dir, "stream_messages")))
     return _STATE_CACHE[key]

@@ -27,7 +27,7 @@ from citylake.operators import measures as M
 from citylake.operators.quantiles import exact_percentiles
 from citylake.operators.scoring import invert, minmax_scores, weighted_composites
 from citylake.plans import gold
-from citylake.plans.common import load, zones_of
+from citylake.plans.common import input_state, load, zones_of
 from citylake.plans.lake import latest_version, upsert_kpis, write_version
 from citylake.plans.serve import available_years, resolve_years
 from citylake.session import fresh_dir, materialize
@@ -51,6 +51,13 @@ def zone_grid(zones: DataFrame, levels: tuple[str, ...]) -> DataFrame:
     return zones.where(F.col("level").isin(*levels)).select("level", "zone_id", d.cast("int").alias("district"))
 
 
+def every_zone(shapes: DataFrame, zones: DataFrame) -> DataFrame:
+    """All zones of the zone table, also those without a geometry, with what is known of their parents."""
+    known = zones.select("level", "zone_id", "parent_district").dropDuplicates(["level", "zone_id"])
+    return (shapes.select("level", "zone_id", "district").where(F.col("zone_id").isNotNull()).dropDuplicates(["level", "zone_id"])
+            .join(known, ["level", "zone_id"], "left"))
+
+
 def district_zone_ids(zones: DataFrame) -> DataFrame:
     """District number -> district zone id (small, broadcast)."""
     return zones.where(F.col("level") == "district").groupBy("district").agg(
@@ -84,7 +91,8 @@ def keyed(df: DataFrame, index, point: Column, levels: tuple[str, ...], zones: D
 
 def snapshot_measures(spark: SparkSession, base_dir: str, levels: tuple[str, ...]) -> DataFrame:
     """All non-housing measures per zone (counts 0 when absent)."""
-    zones, index = zones_of(spark, base_dir)
+    located, index = zones_of(spark, base_dir)
+    zones = every_zone(load(spark, base_dir, "zone_shapes"), located)
     grid = zone_grid(zones, levels)
 
     amen = load(spark, base_dir, "amenities")
@@ -244,13 +252,17 @@ def subzone_kpis_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_kpi_table(spark, base_dir, ("neighbourhood", "block"), fresh_dir(spark, "kpi-subzone"))
 
 
-_DISTRICT_SCORES: dict[tuple[str, str], DataFrame] = {}
+# The tables that the snapshot measures read.
+SNAPSHOT_TABLES = ("zone_shapes", "amenities", "green_spaces", "buildings", "stream_messages", "rail_stations", "bus_stops",
+                   "flow_counts", "air_quality")
+
+_DISTRICT_SCORES: dict[tuple, DataFrame] = {}
 
 
 def district_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measures and theme scores per district (the snapshot part of the
-    district KPI table), computed once per session and folder."""
-    key = (spark.sparkContext.applicationId, base_dir)
+    district KPI table), computed once per session for each state of the tables."""
+    key = (spark.sparkContext.applicationId, base_dir, input_state(spark, base_dir, *SNAPSHOT_TABLES))
     if key not in _DISTRICT_SCORES:
         _DISTRICT_SCORES[key] = materialize(with_scores(materialize(snapshot_measures(spark, base_dir,
                                                                                       ("district",)))))

@@ -251,21 +251,22 @@ def level_rank(level: Column) -> Column:
     return out
 
 
-def search_names(zones: DataFrame, terms: DataFrame, limit: int = 10, min_length: int = 2) -> DataFrame:
-    """Zones whose name contains each trimmed term (case ignored), the first
-    ``limit`` per term by level, name and zone id; terms shorter than
+def search_names(zones: DataFrame, terms: DataFrame, limit: int | None = None, min_length: int = 2) -> DataFrame:
+    """Zones whose name contains each trimmed term (case ignored), ranked per
+    term by level, name and zone id, all or the first ``limit``; terms shorter than
     ``min_length`` find nothing.  The terms are a small broadcast table."""
     t = terms.withColumn("__needle", F.lower(F.trim("term"))).where(F.length("__needle") >= min_length)
     z = zones.select("zone_key", "zone_id", "name", "level", F.lower("name").alias("__name"))
     hits = z.join(F.broadcast(t), F.col("__name").contains(F.col("__needle")), "inner")
     w = Window.partitionBy("term").orderBy(level_rank(F.col("level")), "name", "zone_id")
-    return (hits.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= limit)
+    ranked = hits.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ((ranked if limit is None else ranked.where(F.col("rank") <= limit))
             .select("term", "rank", "zone_key", "name"))
 
 
 def search_zones(spark: SparkSession, base_dir: str) -> DataFrame:
     terms = spark.createDataFrame([("ar",), ("BEL",), (" mon",), ("x",), ("12",)], "term string")
-    return search_names(load(spark, base_dir, "zone_shapes"), terms)
+    return search_names(load(spark, base_dir, "zone_shapes"), terms, limit=10)
 
 
 # Collation for child lists: French, case and accents ignored.
@@ -283,8 +284,11 @@ def zone_children(spark: SparkSession, base_dir: str) -> DataFrame:
     hoods = (load(spark, base_dir, "zone_shapes").where(F.col("level") == "neighbourhood")
              .select(F.col("parent_id"), "zone_id", "name", F.lit(False).alias("numeric_aware"))
              .where(F.col("parent_id").isNotNull()))
-    links = link_blocks_to_neighbourhoods(zones)
-    blocks = (zones.where(F.col("level") == "block").select("zone_id", "name")
+    located = zones.where(F.col("level") == "block").select("zone_id", "centroid").dropDuplicates(["zone_id"])
+    every = (load(spark, base_dir, "zone_shapes").where(F.col("level") == "block").select("zone_id", "name", "centre")
+             .join(located, "zone_id", "left"))
+    links = link_blocks_to_neighbourhoods(zones, blocks=every)
+    blocks = (every.select("zone_id", "name")
               .join(links.select("zone_id", "parent_id"), "zone_id", "inner")
               .where(F.col("parent_id").isNotNull())
               .select("parent_id", "zone_id", "name", F.lit(True).alias("numeric_aware")))
@@ -354,14 +358,10 @@ def zone_geojson_export(spark: SparkSession, base_dir: str, requested: int | Non
     return zone_features(districts, income, years, requested, ["median_income"])
 
 
-# Most points one map layer returns.
-MAX_LAYER_POINTS = 2000
-
-
 def point_features(amenities: DataFrame, layer: str, district: int | None = None,
-                   limit: int = MAX_LAYER_POINTS) -> DataFrame:
+                   limit: int | None = None) -> DataFrame:
     """Located rows of one layer as point Features, optionally for one
-    district, the first ``limit`` by record id (repeated rows once).
+    district, all or the first ``limit`` by record id (repeated rows once).
 
     Only the layer's rows are de-duplicated, and the cap is an ordered top-k,
     so no task sorts the whole layer.
@@ -375,7 +375,8 @@ def point_features(amenities: DataFrame, layer: str, district: int | None = None
         F.col("p").isNotNull())
     if district is not None:
         located = located.where(F.col("district") == district)
-    first = located.dropDuplicates(["record_id"]).orderBy("record_id").limit(limit)
+    first = located.dropDuplicates(["record_id"]).orderBy("record_id")
+    first = first if limit is None else first.limit(limit)
     geometry = F.to_json(F.struct(F.lit("Point").alias("type"),
                                   F.array(F.col("p")["lon"], F.col("p")["lat"]).alias("coordinates")))
     props = F.struct(F.col("record_id"), F.col("label_out").alias("label"), F.col("district"))
@@ -385,7 +386,7 @@ def point_features(amenities: DataFrame, layer: str, district: int | None = None
 
 def point_layer_geojson_export(spark: SparkSession, base_dir: str, layer: str = "arbres",
                                district: int | None = None) -> DataFrame:
-    return point_features(load(spark, base_dir, "amenities"), layer, district)
+    return point_features(load(spark, base_dir, "amenities"), layer, district, limit=2000)
 
 
 # Large-table quantiles -------------------------------------------------------------

@@ -108,26 +108,48 @@ def discover(spark: SparkSession, folder: str, extensions: tuple[str, ...] = DAT
             .where(F.col("format").isin(*extensions)))
 
 
+# What the decompressors say about a file that is cut short or not compressed at all.
+DAMAGED = ("EOFException", "Unexpected end of", "not a gzip file", "incorrect header check", "incorrect data check",
+           "invalid stored block", "invalid distance", "invalid code", "invalid block type", "ZipException", "DataFormatException")
+
+
+def _archive(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("header", "true").option("sep", ",").option("ignoreCorruptFiles", "false").csv(path)
+
+
+def yearly_archive_status(spark: SparkSession, folder: str, pattern: str = r"(\d{4})") -> DataFrame:
+    """``(path, source_year, rows, status)`` of every yearly file: ``read``, ``empty`` or ``damaged``.
+
+    Each file is read to its end.  Any other failure, such as a store that does
+    not answer, is raised, so that it never passes for a missing year.
+    """
+    found = []
+    for path in sorted(r["path"] for r in list_files(spark, folder, recursive=False).select("path").collect()):
+        year = re.search(pattern, path.rsplit("/", 1)[-1])
+        if not year:
+            continue
+        try:
+            table = _archive(spark, path)
+            rows = table.count() if table.columns else 0
+            found.append((path, int(year.group(1)), rows, "read" if rows else "empty"))
+        except Exception as error:
+            if not any(sign in str(error) for sign in DAMAGED):
+                raise
+            found.append((path, int(year.group(1)), None, "damaged"))
+    return spark.createDataFrame(found, "path string, source_year long, rows long, status string")
+
+
 def read_yearly_archives(spark: SparkSession, folder: str, pattern: str = r"(\d{4})") -> DataFrame:
     """Stack yearly compressed CSV files, adding ``source_year`` from each
     file name; columns missing from some years are NULL there.
 
     Files are read one year at a time (years are few) so differing headers
-    unite by name; an empty or unreadable file contributes nothing.
+    unite by name.  Only years that :func:`yearly_archive_status` finds whole are
+    used: a damaged file contributes nothing rather than a part of its rows.
     """
-    files = [r["path"] for r in list_files(spark, folder, recursive=False).select("path").collect()]
     out = None
-    for path in sorted(files):
-        m = re.search(pattern, path.rsplit("/", 1)[-1])
-        if not m:
-            continue
-        try:
-            df = spark.read.option("header", "true").option("sep", ",").option("ignoreCorruptFiles", "true").csv(path)
-            if not df.columns or df.isEmpty():
-                continue
-        except Exception:  # an unreadable year is skipped, the others still load
-            continue
-        df = df.withColumn("source_year", F.lit(int(m.group(1))).cast("long"))
+    for row in yearly_archive_status(spark, folder, pattern).where("status = 'read'").orderBy("path").collect():
+        df = _archive(spark, row["path"]).withColumn("source_year", F.lit(row["source_year"]))
         out = df if out is None else out.unionByName(df, allowMissingColumns=True)
     if out is None:
         return spark.createDataFrame([], "source_year bigint")
