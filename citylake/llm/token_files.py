@@ -34,7 +34,7 @@ MAGIC = 0x3153444E554F4254
 END_ID = 2
 HEADER = 8
 SEGMENT_TOKENS = 4_000_000
-MEMO_WORDS = 400_000
+MEMO_WORDS = 200_000
 #: A space that is not alone between two characters that are not white space.
 LOOSE_SPACE = r" [\s\x0b\x1c-\x1f\x85\p{Z}]|[\s\x0b\x1c-\x1f\x85\p{Z}] "
 
@@ -130,9 +130,9 @@ class Encoder:
         self.width = 2 if max(vocabulary.values()) < 1 << 16 else 4
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for token, i in vocabulary.items() if token.startswith(OPENING)]] = True
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.place: dict[str, int] = {}
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
@@ -142,7 +142,7 @@ class Encoder:
     def _places(self, pieces: list[str]) -> np.ndarray:
         """Where the ids of each piece, with a space before it, stand in ``starts``."""
         if len(self.place) > MEMO_WORDS:
-            self._forget()
+            self.forget()
         place = self.place
         new = [p for p in dict.fromkeys(pieces) if p not in place]
         letters = [p for p in new if p.isalpha()]
@@ -237,7 +237,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                                 np.concatenate([c for _, _, c in held]), run.width)
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["segment"])
 
-        for part in slices(batches, limit=16 << 20):
+        for part in slices(batches, limit=8 << 20):
             ids, counts = run(part.column("text"))
             ends = np.cumsum(counts)
             held.append((part.column("doc_id").cast(pa.int64()), np.insert(ids, ends, end_id).astype(f"u{run.width}"), counts + 1))
@@ -247,6 +247,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                 number, size, held = number + 1, 0, []
         if held:
             yield segment()
+        run.forget()  # the worker lives on and its memory is needed by other stages
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("_tie"))
