@@ -82,7 +82,8 @@ def keyed(df: DataFrame, index, point: Column, levels: tuple[str, ...], zones: D
     for lv in levels:
         zid = F.col(f"__z_{lv}")["zone_id"]
         if lv == "district" and code_district is not None:
-            zid = F.coalesce(F.col("__district_zone"), zid) if district_polygon else F.col("__district_zone")
+            polygon = F.when(F.col("__code_district").isNull(), zid) if district_polygon else F.lit(None)
+            zid = F.coalesce(F.col("__district_zone"), polygon)
         items.append(F.struct(F.lit(lv).alias("level"), zid.alias("zone_id")))
     drop = [c for c in located.columns if c.startswith("__")]
     out = located.withColumn("__k", F.explode(F.array(*items))).drop(*[c for c in drop if c != "__k"])
@@ -100,6 +101,8 @@ def snapshot_measures(spark: SparkSession, base_dir: str, levels: tuple[str, ...
     amen_k = keyed(amen, index, point, levels, zones, parse_district("arrondissement"))
     counts = M.counts_by_dataset(amen_k, KEYS, AMENITY_COUNTS)
 
+    parks = (keyed(load(spark, base_dir, "green_spaces"), index, point_from_wkb_hex("geo_point_2d"), levels, zones,
+                   parse_district("arrondissement")).groupBy(*KEYS).agg(F.count("*").alias("green_spaces")))
     sites = M.site_coolness(load(spark, base_dir, "green_spaces"))
     cool = M.sum_scores(keyed(sites, index, point_from_wkb_hex("geo_point_2d"), levels, zones), KEYS)
 
@@ -131,7 +134,7 @@ def snapshot_measures(spark: SparkSession, base_dir: str, levels: tuple[str, ...
         F.col("motorised").alias("flow_motorised"), "cycle_share", "motorised_share", "lane_share")
 
     t = grid
-    for part in [counts, cool, fibre, bikes, *feeds, rail, bus, flows]:
+    for part in [counts, parks, cool, fibre, bikes, *feeds, rail, bus, flows]:
         t = t.join(part, KEYS, "left")
     count_cols = [c for c in t.columns if c not in ("level", "zone_id", "district")]
     t = t.fillna(0, subset=count_cols)

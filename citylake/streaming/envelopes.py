@@ -128,3 +128,33 @@ def state_records(state: DataFrame, dataset: str) -> DataFrame:
                 F.map_entries("fields"),
                 lambda e: F.concat(F.to_json(F.array(e["key"])).substr(F.lit(2), F.length(F.to_json(F.array(e["key"]))) - 2),
                                    F.lit(":"), e["value"])), ","), F.lit("}")).alias("record_json")))
+
+
+# Objects of a feed ---------------------------------------------------------------
+
+def object_updates(parsed: DataFrame, keys: dict[str, str], fields: list[str]) -> DataFrame:
+    """One row per message of the feeds in ``keys`` (dataset id -> record field that names the object).
+
+    Each wanted field is ``struct(ord, value)`` with the value as text, or NULL when the
+    record has no such field.  Records without the naming field are left out.
+    """
+    rows = (parsed.where(F.col("parsed") & F.col("dataset_id").isin(list(keys)))
+            .withColumn("__record", F.from_json("record_json", "map<string,string>")))
+    named = F.coalesce(*[F.when(F.col("dataset_id") == feed, record_field_text(F.col("record_json"), F.lit(field)))
+                         for feed, field in keys.items()])
+    values = [F.when(F.map_contains_key("__record", F.lit(f)),
+                     F.struct(message_order().alias("ord"), F.col("__record")[f].alias("value"))).alias(f) for f in fields]
+    return rows.select("dataset_id", named.alias("object_id"), *values).where(F.col("object_id").isNotNull())
+
+
+def merge_objects(updates: DataFrame) -> DataFrame:
+    """One row per object with the newest value of each field.  The result has the shape of
+    its input, so merged rows can be merged again with later ones in any order."""
+    fields = [c for c in updates.columns if c not in ("dataset_id", "object_id")]
+    return updates.groupBy("dataset_id", "object_id").agg(*[F.max(f).alias(f) for f in fields])
+
+
+def object_values(merged: DataFrame) -> DataFrame:
+    """Merged objects with plain text fields."""
+    fields = [c for c in merged.columns if c not in ("dataset_id", "object_id")]
+    return merged.select("dataset_id", "object_id", *[F.col(f)["value"].alias(f) for f in fields])
