@@ -189,8 +189,8 @@ def linked_across(members: DataFrame, docs: DataFrame, similarity: float = SIMIL
     used = materialize(members.select("doc_id").distinct())
     full = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(measured(used), "doc_id", "left_semi")
     full = materialize(full.dropDuplicates(["doc_id"]).mapInArrow(sets, "doc_id long, shingles binary"))
-    blocks = members.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = (members.join(blocks, "main").join(full, "doc_id")
+    blocks = materialize(members.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")))
+    placed = (members.join(measured(blocks), "main").join(full, "doc_id")
               .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
     held = F.collect_list(F.struct("doc_id", "group", "shingles"))
     others = placed.where("group <> main").groupBy("main", "block").agg(held.alias("x")).drop("block")
