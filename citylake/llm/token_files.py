@@ -237,7 +237,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                                 np.concatenate([c for _, _, c in held]), run.width)
             return pa.RecordBatch.from_arrays([pa.array([data], pa.binary())], ["segment"])
 
-        for part in slices(batches, limit=8 << 20):
+        for part in slices(batches, limit=4 << 20):
             ids, counts = run(part.column("text"))
             ends = np.cumsum(counts)
             held.append((part.column("doc_id").cast(pa.int64()), np.insert(ids, ends, end_id).astype(f"u{run.width}"), counts + 1))
