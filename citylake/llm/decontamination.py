@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylake.llm.graphs import measured
-from citylake.llm.textscan import Text, mix, separators, slices
+from citylake.llm.textscan import Text, mix, separators, slices, small_batches
 from citylake.session import materialize, table_path
 
 SEPARATORS = separators((0, 47), (58, 96), (123, 127))
@@ -176,7 +176,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
                     [part.column("doc_id").cast(pa.int64()).take(pa.array(columns[0], pa.int64())), *(pa.array(c, pa.int64()) for c in columns[1:])],
                     ["doc_id", "item_id", "edits", "first_word", "last_word"])
 
-        return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, item_id long, edits long, first_word long, last_word long")
+        return small_batches(docs).select("doc_id", "text").mapInArrow(run, "doc_id long, item_id long, edits long, first_word long, last_word long")
 
     return reduce(DataFrame.union, map(search, range(blocks)))
 

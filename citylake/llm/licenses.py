@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from citylake.llm.decontamination import SEPARATORS
-from citylake.llm.textscan import Text, mix, slices
+from citylake.llm.textscan import Text, mix, slices, small_batches
 from citylake.session import table_path
 
 #: Phrases and their labels.
@@ -195,7 +195,7 @@ def license_statements(docs: DataFrame) -> DataFrame:
                  pa.array(score, pa.float64()), pa.array(found, pa.list_(span))],
                 ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "spans"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, FOUND)
+    return small_batches(docs).select("doc_id", "text").mapInArrow(run, FOUND)
 
 
 def scan_licenses(spark: SparkSession, base_dir: str) -> DataFrame:

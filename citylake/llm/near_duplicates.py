@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylake.llm.graphs import components, measured
-from citylake.llm.textscan import Text, mix, repeated, slices
+from citylake.llm.textscan import Text, mix, repeated, slices, small_batches
 from citylake.session import materialize, table_path
 
 BANDS, ROWS = 40, 6
@@ -84,7 +84,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                  bands, pa.array([s.tobytes() for s in sketch], pa.binary())],
                 ["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return small_batches(docs).select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary")
 
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.llm.textscan import Text, mix, per_row, covered, repeated, separators, slices
+from citylake.llm.textscan import Text, covered, mix, per_row, repeated, separators, slices, small_batches
 from citylake.session import materialize, table_path
 
 ORDER, BITS = 4, 6
@@ -127,7 +127,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([langs, pa.array(keys & ((1 << BITS * ORDER) - 1)), pa.array(held.to_numpy(np.int64))],
                                          ["lang", "gram", "n"])
 
-    return docs.select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return small_batches(docs).select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
 class LetterModel:
@@ -235,7 +235,7 @@ def score(docs: DataFrame, model: LetterModel) -> DataFrame:
                        pa.array(model.perplexity(text, part.column("lang").to_pylist()), from_pandas=True)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", *COUNTS, "base_failed", "reference", "perplexity"])
 
-    return docs.select("doc_id", "lang", "text").mapInArrow(
+    return small_batches(docs).select("doc_id", "lang", "text").mapInArrow(
         run, f"doc_id long, lang string, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, reference boolean, perplexity double")
 
 
@@ -285,4 +285,4 @@ def good_documents(docs: DataFrame) -> DataFrame:
             usual = np.isnan(found) | ((found >= low) & (found <= high))
             yield part.filter(pa.array(usual & ~fails_base(base_counts(text))))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return small_batches(docs).mapInArrow(keep, docs.schema)

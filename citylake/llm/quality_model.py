@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from citylake.llm.graphs import measured
 from citylake.llm.perplexity import CAPITALS, base_counts
-from citylake.llm.textscan import Text, per_row, separators, slices
+from citylake.llm.textscan import Text, per_row, separators, slices, small_batches
 from citylake.session import materialize, table_path
 
 BUCKETS = 1 << 14
@@ -113,7 +113,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Fac
                 [part.column("_label"), pa.array([numbers[a:b].astype(np.int32).tobytes() for a, b in cut], pa.binary()),
                  pa.array([values[a:b].astype(np.float32).tobytes() for a, b in cut], pa.binary())], ["label", "numbers", "values"])
 
-    rows = docs.select("doc_id", "text").join(measured(known), "doc_id").select("_label", "text").mapInArrow(
+    rows = small_batches(docs).select("doc_id", "text").join(measured(known), "doc_id").select("_label", "text").mapInArrow(
         extract, "label double, numbers binary, values binary").toArrow().combine_chunks()
     machine = FactorisationMachine(BUCKETS + 16)
     if rows.num_rows:
@@ -131,7 +131,7 @@ def score_quality(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), pa.array(machine.score(*features(Text(part.column("text")))))],
                                              ["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return small_batches(docs).select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
 
 def rate_quality(spark: SparkSession, base_dir: str) -> DataFrame:

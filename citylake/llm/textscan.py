@@ -14,8 +14,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 
 def separators(*ranges: tuple[int, int]) -> np.ndarray:
@@ -133,6 +135,16 @@ def per_row(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
+def small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, after limiting the session's Arrow batches to a few megabytes.
+
+    Spark limits batches by rows alone unless told otherwise, and thousands of
+    long texts at once fill the buffers on both sides of a Python task.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return rows
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut into runs of rows with about ``limit`` bytes of text (one row at least)."""
     for batch in batches:

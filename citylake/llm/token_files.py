@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citylake.llm.textscan import slices
+from citylake.llm.textscan import slices, small_batches
 from citylake.session import fresh_dir, materialize, table_path
 
 MAGIC = 0x3153444E554F4254
@@ -250,7 +250,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         run.forget()  # the worker lives on and its memory is needed by other stages
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("_tie"))
+    rows = small_batches(docs).select("doc_id", "text", F.monotonically_increasing_id().alias("_tie"))
     (rows.repartitionByRange(parts, "doc_id", "_tie").sortWithinPartitions("doc_id", "_tie").select("doc_id", "text")
      .mapInArrow(encode, "segment binary").select(F.col("segment").cast("string").alias("value"))
      .write.option("maxRecordsPerFile", 1).text(path))
