@@ -85,7 +85,7 @@ def nightly_run(spark: SparkSession, base_dir: str, root: str, ingestion_date: s
         part = table(d)
         amenities = part if amenities is None else amenities.unionByName(part)
     jobs = {
-        "sales": lambda: silver.clean_sales(table("mutations"), index).select(*silver.SALES_COLUMNS),
+        "sales": lambda: silver.clean_sales(table("mutations"), index),
         "income": lambda: silver.clean_income(table("incomes")),
         "buildings": lambda: silver.clean_buildings(table("buildings"), index),
         "amenities": lambda: silver.clean_amenities(amenities, index),

@@ -183,10 +183,10 @@ def write_dated(df: DataFrame, table_dir: str, ingestion_date: str) -> DataFrame
 
 
 def silver_sales_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean the sales and write them as a dated silver partition."""
+    """Clean the sales, write them with all source columns as a dated silver partition, and return the main ones."""
     _, index = zones_of(spark, base_dir)
-    sales = clean_sales(load(spark, base_dir, "mutations"), index).select(*SALES_COLUMNS)
-    return write_dated(sales, fresh_dir(spark, "silver-sales"), RUN_DATE)
+    sales = clean_sales(load(spark, base_dir, "mutations"), index)
+    return write_dated(sales, fresh_dir(spark, "silver-sales"), RUN_DATE).select(*SALES_COLUMNS)
 
 
 def silver_income_job(spark: SparkSession, base_dir: str) -> DataFrame:
