@@ -2,7 +2,8 @@
 
 The model is an interpolated modified Kneser-Ney model of order 4 over the
 letters inside words, one for each language.  Spark counts the n-grams of every
-reference document: one that reads like prose by plain rules.  Documents whose
+reference document: one that reads like prose by plain rules.  Copies of a text
+count once, so that no text sets the standard by being common.  Documents whose
 perplexity lies far outside their language's usual band are rejected, both the
 strange ones (symbols, shouting, tables) and the far too predictable ones.
 
@@ -21,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylake.llm.graphs import measured
 from citylake.llm.textscan import Text, covered, mix, per_row, repeated, separators, slices, small_batches
 from citylake.session import materialize, table_path
 
@@ -100,8 +102,19 @@ def letter_grams(text: Text, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return grams, owner
 
 
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """``lang`` and ``text`` of ``docs``, each pair once; null languages count as ''.
+
+    Only texts whose hash occurs twice or more are compared in full, so the others never move.
+    """
+    texts = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), "text", F.xxhash64(F.coalesce("lang", F.lit("")), "text").alias("_text"))
+    copied = measured(materialize(texts.groupBy("_text").count().where("count > 1").select("_text")))
+    once, often = (texts.join(copied, "_text", how).select("lang", "text") for how in ("left_anti", "left_semi"))
+    return once.union(often.distinct())
+
+
 def count_grams(docs: DataFrame) -> DataFrame:
-    """(``lang``, ``gram``, ``n``) over all reference documents of ``docs``; null languages count as ''."""
+    """(``lang``, ``gram``, ``n``) over the different reference texts of ``docs``; null languages count as ''."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names: dict[str, int] = {}
@@ -127,7 +140,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([langs, pa.array(keys & ((1 << BITS * ORDER) - 1)), pa.array(held.to_numpy(np.int64))],
                                          ["lang", "gram", "n"])
 
-    return small_batches(docs).select("lang", "text").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return small_batches(distinct_texts(docs)).mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
 class LetterModel:
@@ -224,27 +237,28 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def score(docs: DataFrame, model: LetterModel) -> DataFrame:
-    """``doc_id``, ``lang``, the base counts, ``base_failed``, ``reference`` and ``perplexity`` of every row."""
+    """``doc_id``, ``lang``, ``text_hash``, the base counts, ``base_failed``, ``reference`` and ``perplexity`` of every row."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             text = Text(part.column("text"))
             counts = base_counts(text)
-            columns = [part.column("doc_id").cast(pa.int64()), part.column("lang"), *(pa.array(counts[c].astype(np.int64)) for c in COUNTS),
+            columns = [part.column("doc_id").cast(pa.int64()), part.column("lang"), part.column("text_hash"), *(pa.array(counts[c].astype(np.int64)) for c in COUNTS),
                        pa.array(fails_base(counts)), pa.array(reads_like_prose(text, counts)),
                        pa.array(model.perplexity(text, part.column("lang").to_pylist()), from_pandas=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", *COUNTS, "base_failed", "reference", "perplexity"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "text_hash", *COUNTS, "base_failed", "reference", "perplexity"])
 
-    return small_batches(docs).select("doc_id", "lang", "text").mapInArrow(
-        run, f"doc_id long, lang string, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, reference boolean, perplexity double")
+    return small_batches(docs).select("doc_id", "lang", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        run, f"doc_id long, lang string, text_hash long, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, reference boolean, perplexity double")
 
 
 def language_bands(scored: DataFrame, reach: float = REACH) -> DataFrame:
-    """Per language the ``lowest`` and ``highest`` usual perplexity, from the quartiles of its reference documents."""
+    """Per language the ``lowest`` and ``highest`` usual perplexity, from the quartiles of its different reference texts."""
     quartiles = F.percentile_approx(F.log2("perplexity"), F.array(F.lit(0.25), F.lit(0.75)), 10000)
     low, high = F.col("_q")[0], F.col("_q")[1]
     spread = F.greatest(high - low, F.lit(0.02)) * reach
-    return (scored.where("reference").groupBy(F.coalesce("lang", F.lit("")).alias("_lang")).agg(quartiles.alias("_q"))
+    texts = scored.where("reference").groupBy(F.coalesce("lang", F.lit("")).alias("_lang"), "text_hash").agg(F.min("perplexity").alias("perplexity"))
+    return (texts.groupBy("_lang").agg(quartiles.alias("_q"))
             .select("_lang", F.pow(F.lit(2.0), low - spread).alias("lowest"), F.pow(F.lit(2.0), high + spread).alias("highest")))
 
 

@@ -147,6 +147,13 @@ def test_strange_texts_fail_the_quality_rules(spark):
     assert {r["doc_id"] for r in perplexity.good_documents(docs).collect()} == {i for i, *_ in good}
 
 
+def test_copies_of_one_text_do_not_move_the_usual_band(spark):
+    good = [(i, prose(i, 120), "en") for i in range(60)]
+    copies = [(i, good[0][1], "en") for i in range(100, 400)]
+    docs = spark.createDataFrame(good + copies, "doc_id long, text string, lang string")
+    assert perplexity.good_documents(docs).count() == len(good) + len(copies)
+
+
 def test_letter_model_is_a_distribution():
     import pandas as pd
 
