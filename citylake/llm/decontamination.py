@@ -1,6 +1,6 @@
 """Benchmark passages in documents, also after edits.
 
-Texts are compared as sequences of lower-case words, and a document leaks an
+Texts are compared as sequences of words without regard to case, and a document leaks an
 item when some passage of it turns into the item with edits of a fifth of the
 item's words at most.
 
@@ -25,7 +25,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylake.llm.graphs import measured
@@ -40,8 +40,13 @@ MIN_WORDS = 8
 BLOCK_BYTES = 8 << 20
 
 
+def folded(text: str = "text") -> Column:
+    """A text in small letters of any alphabet; those that share a capital become one (ß is SS in capitals, σ and ς are both Σ)."""
+    return F.replace(F.replace(F.lower(text), F.lit("ß"), F.lit("ss")), F.lit("ς"), F.lit("σ")).alias(text)
+
+
 def item_words(texts: list[str | None]) -> list[np.ndarray]:
-    text = Text(pa.array(texts, pa.string()), SEPARATORS, lower=True)
+    text = Text(pa.array(texts, pa.string()), SEPARATORS)
     return np.split(text.hashes(), text.first[1:-1])
 
 
@@ -78,7 +83,7 @@ def fitting_distance(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray
 
 
 class ItemIndex:
-    """Shared triples and sampled keys of a block of items."""
+    """Shared triples and sampled keys of a block of items; their texts and those searched are ``folded``."""
 
     def __init__(self, item_ids: list[int], texts: list[str | None]):
         found = [(i, w) for i, w in zip(item_ids, item_words(texts), strict=True) if len(w) >= MIN_WORDS]
@@ -154,8 +159,7 @@ class ItemIndex:
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document and leaked item: ``doc_id``, ``item_id``, ``edits``, ``first_word``, ``last_word``.
 
-    Words count from 0 over the document's lower-case words of letters and
-    digits; the span is that of the closest passage.  Null and empty texts leak
+    Words count from 0 over the document's words of letters and digits; the span is that of the closest passage.  Null and empty texts leak
     nothing; items of fewer than 8 words are no evidence and are left out;
     repeated rows and items give repeated findings.
     """
@@ -165,18 +169,18 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
     dealt = items.withColumn("_block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
 
     def search(block: int) -> DataFrame:
-        rows = dealt.where(F.col("_block") == block).select("item_id", "text").toPandas()
+        rows = dealt.where(F.col("_block") == block).select("item_id", folded()).toPandas()
         index = ItemIndex(rows["item_id"].tolist(), rows["text"].tolist())
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in slices(batches):
-                found = index.leaks(Text(part.column("text"), SEPARATORS, lower=True))
+                found = index.leaks(Text(part.column("text"), SEPARATORS))
                 columns = list(zip(*found, strict=True)) or [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").cast(pa.int64()).take(pa.array(columns[0], pa.int64())), *(pa.array(c, pa.int64()) for c in columns[1:])],
                     ["doc_id", "item_id", "edits", "first_word", "last_word"])
 
-        return small_batches(docs).select("doc_id", "text").mapInArrow(run, "doc_id long, item_id long, edits long, first_word long, last_word long")
+        return small_batches(docs).select("doc_id", folded()).mapInArrow(run, "doc_id long, item_id long, edits long, first_word long, last_word long")
 
     return reduce(DataFrame.union, map(search, range(blocks)))
 

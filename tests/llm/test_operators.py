@@ -139,6 +139,13 @@ def test_leaks_are_found_after_edits(spark, docs, rows):
     assert decontamination.clean_documents(docs, benchmark).count() == len(rows) - 1
 
 
+def test_leaks_are_found_in_any_case_and_alphabet(spark):
+    items = ["über große straßen gehen ältere gäste öfter früh nach süden", "всё это было написано очень давно одним старым человеком в городе"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"{prose(i, 20)} {t.upper()} {prose(i + 5, 20)}") for i, t in enumerate(items)], "doc_id long, text string")
+    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in decontamination.leaked_passages(docs, benchmark).collect()} == {(0, 0, 0), (1, 1, 0)}
+
+
 def test_strange_texts_fail_the_quality_rules(spark):
     good = [(i, prose(i, 120), "en") for i in range(60)]
     bad = [(100, " ".join(w + "#$%" for w in prose(1, 120).split()), "en"), (101, prose(2, 120).upper(), "en"), (102, "lo " * 90, "en"),
