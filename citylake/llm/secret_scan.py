@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from citylake.session import materialize
 
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+#: What a word with candidates is cut into: all runs of the same signs, and colons.
+PART = r"[A-Za-z0-9+/_=-]+|:"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: A dictionary word stands in this many documents at least.
 DICTIONARY_DOCS = 3
@@ -28,17 +30,30 @@ FINDING = ["value", "before_2", "before_1", "after_1", "path"]
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """``doc_id``, ``place`` (word number), ``value``, the words around it and ``path`` of every candidate."""
+    """``doc_id``, ``place`` (word number), ``value``, the words around it and ``path`` of every candidate.
+
+    A word such as a line of JSON can hold many candidates; the parts of the
+    word itself are then their nearest neighbours.
+    """
     words = docs.select("doc_id", F.col(path).cast("string").alias("path"), F.split(F.coalesce("text", F.lit("")), WHITE_SPACE).alias("words"))
     long = F.filter(F.sequence(F.lit(0), F.size("words") - 1),
                     lambda i: (F.length(F.get("words", i)) >= 16) & F.get("words", i).rlike(CANDIDATE))
 
-    def near(step: int) -> Column:
-        return F.lower(F.regexp_replace(F.get("words", F.col("place") + step), "[^A-Za-z=:]", ""))
+    def around(i: Column) -> Column:
+        return F.struct(i.alias("place"), *(F.get("words", i + step).alias(name) for step, name in ((-2, "_b2"), (-1, "_b1"), (0, "_word"), (1, "_a1"))))
+
+    def near(i: Column) -> Column:
+        return F.lower(F.regexp_replace(F.get("_parts", i), "[^A-Za-z=:]", ""))
+
+    def finding(i: Column) -> Column:
+        return F.struct(F.get("_parts", i).alias("value"), near(i - 2).alias("before_2"), near(i - 1).alias("before_1"), near(i + 1).alias("after_1"))
 
-    return (words.withColumn("place", F.explode(long))
-            .select("doc_id", "place", F.regexp_extract(F.get("words", F.col("place")), CANDIDATE, 0).alias("value"),
-                    near(-2).alias("before_2"), near(-1).alias("before_1"), near(1).alias("after_1"), "path"))
+    parts = F.concat(F.array("_b2", "_b1"), F.regexp_extract_all("_word", F.lit(PART), F.lit(0)), F.array("_a1"))
+    inside = F.filter(F.sequence(F.lit(2), F.size("_parts") - 2), lambda i: F.length(F.get("_parts", i)) >= 16)
+    return (words.select("doc_id", "path", F.inline(F.transform(long, around)))
+            .select("doc_id", "path", "place", parts.alias("_parts"))
+            .select("doc_id", "path", "place", F.inline(F.transform(inside, finding)))
+            .select("doc_id", "place", "value", "before_2", "before_1", "after_1", "path"))
 
 
 def dictionary_triples(docs: DataFrame, least: int = DICTIONARY_DOCS) -> str:

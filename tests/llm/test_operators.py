@@ -200,6 +200,16 @@ def test_secret_scan_learns_false_alarms(spark):
     assert all(r["secret"] == (r["doc_id"] % 2 == 1) for r in found if r["doc_id"] >= 120)
 
 
+def test_every_value_of_a_word_is_a_candidate(spark):
+    made_up = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(3)]
+    texts = [f'see {{"id":"{made_up[0][:20]}","token":"{made_up[1]}"}} end', f'a token = "{made_up[2]}" b', f"{made_up[0]},{made_up[1]};{made_up[2]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("source", F.lit("a"))
+    found = [tuple(r) for r in secret_scan.candidates(docs).select("doc_id", "place", "value", "before_2", "before_1", "after_1").collect()]
+    assert [f for f in found if f[0] < 2] == [(0, 1, made_up[0][:20], "id", ":", "token"), (0, 1, made_up[1], "token", ":", "end"),
+                                              (1, 3, made_up[2], "token", "=", "b")]
+    assert [f[2] for f in found if f[0] == 2] == made_up
+
+
 def test_empty_tables(spark, empty):
     benchmark = spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
     for found in (token_files.tokenized(empty), sharding.balanced_shards(empty, [F.col("doc_id")], F.lit(1).cast("long")), mixing.mixed_texts(empty),
