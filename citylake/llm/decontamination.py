@@ -191,6 +191,10 @@ def find_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document leaks no item, with all their columns."""
-    leaked = materialize(leaked_passages(docs, benchmark).where("doc_id is not null").select("doc_id").distinct())
-    return docs.join(measured(leaked), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that leak no item, with all their columns.
+
+    Rows are told apart by a hash of id and text, which those without an id have too.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    leaked = materialize(leaked_passages(keyed.select(F.col("_row").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_row")).distinct())
+    return keyed.join(measured(leaked), "_row", "left_anti").select(*docs.columns)

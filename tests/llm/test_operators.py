@@ -146,6 +146,12 @@ def test_leaks_are_found_in_any_case_and_alphabet(spark):
     assert {(r["doc_id"], r["item_id"], r["edits"]) for r in decontamination.leaked_passages(docs, benchmark).collect()} == {(0, 0, 0), (1, 1, 0)}
 
 
+def test_leaking_documents_without_an_id_are_dropped(spark):
+    benchmark = spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
+    docs = spark.createDataFrame([(None, prose(1, 40)), (None, prose(2, 40)), (3, None), (None, None)], "doc_id long, text string")
+    assert sorted(r["text"] or "" for r in decontamination.clean_documents(docs, benchmark).collect()) == ["", "", prose(2, 40)]
+
+
 def test_strange_texts_fail_the_quality_rules(spark):
     good = [(i, prose(i, 120), "en") for i in range(60)]
     bad = [(100, " ".join(w + "#$%" for w in prose(1, 120).split()), "en"), (101, prose(2, 120).upper(), "en"), (102, "lo " * 90, "en"),
