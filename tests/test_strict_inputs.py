@@ -66,9 +66,11 @@ def test_every_district_has_a_score_and_every_placed_block_a_parent(spark, data_
 
 
 def test_changed_tables_are_noticed(spark, small_dir, tmp_path):
-    shutil.copytree(os.path.join(small_dir), tmp_path / "data", dirs_exist_ok=True)
+    (tmp_path / "data").mkdir()
+    for name in ("incomes.parquet", "region.parquet"):
+        shutil.copyfile(os.path.join(small_dir, name), tmp_path / "data" / name)
     before = input_state(spark, str(tmp_path / "data"), "incomes")
     assert before == input_state(spark, str(tmp_path / "data"), "incomes")
     spark.range(3).write.mode("overwrite").parquet(str(tmp_path / "data" / "other.parquet"))
-    shutil.copy(tmp_path / "data" / "region.parquet", tmp_path / "data" / "incomes.parquet")
+    shutil.copyfile(tmp_path / "data" / "region.parquet", tmp_path / "data" / "incomes.parquet")
     assert before != input_state(spark, str(tmp_path / "data"), "incomes")
