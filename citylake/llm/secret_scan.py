@@ -1,7 +1,7 @@
 """Leaked credentials in documents, with false alarms removed by a random forest.
 
-Every long run of letters, digits and the signs of common encodings is a
-candidate.  The forest looks at its length, how often it changes between
+Every run of 16 or more letters, digits and signs of common encodings is a
+candidate, and so is every run of 8 or more that holds a digit.  The forest looks at its length, how often it changes between
 capitals, small letters, digits and signs, how much of it reads like dictionary
 words, the document's path and the words around it.  It learns from findings that
 people have labelled.  Everything runs as DataFrame expressions and Spark ML.
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from citylake.session import materialize
 
-CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+#: Shorter runs need a digit, since most of them are plain words.
+CANDIDATE = r"[A-Za-z0-9+/_=-]{16}|(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{8}"
 #: What a word with candidates is cut into: all runs of the same signs, and colons.
 PART = r"[A-Za-z0-9+/_=-]+|:"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -37,7 +38,7 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """
     words = docs.select("doc_id", F.col(path).cast("string").alias("path"), F.split(F.coalesce("text", F.lit("")), WHITE_SPACE).alias("words"))
     long = F.filter(F.sequence(F.lit(0), F.size("words") - 1),
-                    lambda i: (F.length(F.get("words", i)) >= 16) & F.get("words", i).rlike(CANDIDATE))
+                    lambda i: (F.length(F.get("words", i)) >= 8) & F.get("words", i).rlike(CANDIDATE))
 
     def around(i: Column) -> Column:
         return F.struct(i.alias("place"), *(F.get("words", i + step).alias(name) for step, name in ((-2, "_b2"), (-1, "_b1"), (0, "_word"), (1, "_a1"))))
@@ -49,7 +50,7 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         return F.struct(F.get("_parts", i).alias("value"), near(i - 2).alias("before_2"), near(i - 1).alias("before_1"), near(i + 1).alias("after_1"))
 
     parts = F.concat(F.array("_b2", "_b1"), F.regexp_extract_all("_word", F.lit(PART), F.lit(0)), F.array("_a1"))
-    inside = F.filter(F.sequence(F.lit(2), F.size("_parts") - 2), lambda i: F.length(F.get("_parts", i)) >= 16)
+    inside = F.filter(F.sequence(F.lit(2), F.size("_parts") - 2), lambda i: F.get("_parts", i).rlike(CANDIDATE))
     return (words.select("doc_id", "path", F.inline(F.transform(long, around)))
             .select("doc_id", "path", "place", parts.alias("_parts"))
             .select("doc_id", "path", "place", F.inline(F.transform(inside, finding)))
@@ -97,10 +98,18 @@ def described(findings: DataFrame, triples: str) -> DataFrame:
 FEATURES = ["length", "changes", "digits", "variety", "dictionary", "before_2", "before_1", "after_1", "path"]
 
 
-def train_forest(labelled: DataFrame, triples: str, sample: int = SAMPLE) -> PipelineModel:
-    """Fit on about ``sample`` of the ``labelled`` findings at most (``FINDING`` and ``label``, 1 for a credential)."""
+def train_forest(labelled: DataFrame, triples: str, sample: int = SAMPLE) -> PipelineModel | float:
+    """Fit on about ``sample`` of the ``labelled`` findings at most (``FINDING`` and ``label``, 1 for a credential).
+
+    Labels of one kind, or none, teach a forest nothing.  The result is then one
+    score for every candidate: the share of credentials as if one more finding
+    of each kind had been labelled.
+    """
     rows = materialize(labelled.where("label is not null").select(*FINDING, F.col("label").cast("double").alias("label")))
-    share = min(1.0, sample / max(rows.count(), 1))
+    total, real = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    if real in (0, total):
+        return (real + 1) / (total + 2)
+    share = min(1.0, sample / total)
     drawn = rows.where(F.pmod(F.xxhash64(*FINDING), F.lit(1_000_000)) < share * 1_000_000)
     stages = [FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=512),
               RandomForestClassifier(numTrees=30, maxDepth=8, featureSubsetStrategy="0.3", seed=3)]
@@ -111,11 +120,17 @@ def secret_findings(docs: DataFrame, labelled: DataFrame, path: str = "source")
     """Every candidate of ``docs`` with its ``score`` and whether it is a ``secret``.
 
     The value itself is masked but for its first four characters.  Null and
-    empty texts have no candidates; repeated rows are reported each time.
+    empty texts have no candidates; repeated rows are reported each time.  An
+    empty table gives no rows.  Without labels of both kinds all candidates have
+    one score (see ``train_forest``), and are secrets if it is above 0.5.
     """
     triples = dictionary_triples(docs)
     forest = train_forest(labelled, triples)
-    scored = forest.transform(described(candidates(docs, path), triples))
+    found = candidates(docs, path)
+    if isinstance(forest, float):
+        scored = found.withColumn("score", F.lit(forest)).withColumn("secret", F.lit(forest > 0.5))
+    else:
+        scored = (forest.transform(described(found, triples)).withColumn("score", vector_to_array("probability")[1])
+                  .withColumn("secret", F.col("prediction") == 1))
     return scored.select("doc_id", "place", F.concat(F.substring("value", 1, 4), F.lit("...")).alias("masked"),
-                         F.length("value").alias("length"), vector_to_array("probability")[1].alias("score"),
-                         (F.col("prediction") == 1).alias("secret"))
+                         F.length("value").alias("length"), "score", "secret")

@@ -222,3 +222,14 @@ def test_empty_tables(spark, empty):
                   near_duplicates.distinct_documents(empty), repeats.without_repeats(empty), perplexity.good_documents(empty),
                   decontamination.clean_documents(empty, benchmark), licenses.license_statements(empty)):
         assert found.count() == 0
+
+
+@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([0, 0], 0.25), ([1, 1], 0.75)])
+def test_secret_scan_without_both_kinds_of_labels(spark, labels, score):
+    """The values are made up for the test."""
+    docs = spark.createDataFrame([(1, "pin = ab12cd34 and words longestwords", "a"), (2, None, None)], "doc_id long, text string, source string")
+    labelled = spark.createDataFrame([("x" * 20, None, None, None, None, i) for i in labels],
+                                     "value string, before_2 string, before_1 string, after_1 string, path string, label int")
+    found = [(r["doc_id"], r["place"], r["length"], r["score"], r["secret"]) for r in secret_scan.secret_findings(docs, labelled).collect()]
+    assert found == [(1, 2, 8, score, score > 0.5)]
+    assert secret_scan.secret_findings(docs.where("false"), labelled).collect() == []
