@@ -30,7 +30,9 @@ from citylake.session import fresh_dir, materialize, table_path
 
 #: After so many tokens of A a document may go on in another place of the state vector.
 STRETCH = 64
-MEMO_WORDS = 200_000
+MEMO_WORDS = 100_000
+#: Bytes of text that a task works on at once.
+SLICE_BYTES = 1 << 19
 #: Links whose counts go to all tasks (about 20 MB); the counts of all others are joined.
 FREQUENT_LINKS = 200_000
 
@@ -158,6 +160,18 @@ def common_ends(ends_a: np.ndarray, ends_b: np.ndarray, last: np.ndarray) -> tup
     return np.sort(np.concatenate(found_a)), np.sort(np.concatenate(found_b))
 
 
+_digits: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
+def digit_table(width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of all numbers of at most ``width`` digits, 0 before the first, and how many each has."""
+    if width not in _digits:
+        numbers, tens = np.arange(10 ** width, dtype=np.int32), 10 ** np.arange(width - 1, -1, -1, dtype=np.int32)
+        shown = (numbers[:, None] >= tens) | (tens == 1)
+        _digits[width] = np.where(shown, numbers[:, None] // tens % 10 + ord("0"), 0).astype(np.uint8), shown.sum(axis=1)
+    return _digits[width]
+
+
 def written_groups(ids_a: np.ndarray, ids_b: np.ndarray, cut_a: np.ndarray, cut_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The groups as text, ``a1,a2|b1;a3|b2,b3;``, and the length of each token's part of it, A's first, then B's."""
     group_a = np.searchsorted(cut_a, np.arange(len(ids_a)))
@@ -167,12 +181,11 @@ def written_groups(ids_a: np.ndarray, ids_b: np.ndarray, cut_a: np.ndarray, cut_
     signs = np.full(len(ids), ord(","), np.uint8)
     signs[cut_a], signs[len(ids_a) + cut_b] = ord("|"), ord(";")
     width = len(str(int(ids.max())))
-    tens = 10 ** np.arange(width - 1, -1, -1)
-    digits = np.zeros((len(ids), width + 1), np.uint8)
-    shown = (ids[:, None] >= tens) | (tens == 1)
-    digits[place, :width] = np.where(shown, ids[:, None] // tens % 10 + ord("0"), 0)
+    table, widths = digit_table(width)
+    digits = np.empty((len(ids), width + 1), np.uint8)
+    digits[place, :width] = table[ids]
     digits[place, width] = signs
-    return digits[digits > 0], shown.sum(axis=1) + 1
+    return digits[digits > 0], widths[ids] + 1
 
 
 def aligned_batch(texts: pa.Array, a: ByteTokens | PieceTokens, b: ByteTokens | PieceTokens) -> list[pa.Array]:
@@ -218,7 +231,7 @@ def align_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> DataFra
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = tokens_of(tokenizer_a), tokens_of(tokenizer_b)
-        for part in slices(batches):
+        for part in slices(batches, limit=SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), *aligned_batch(part.column("text"), a, b)],
                                              ["doc_id", "n_a", "n_b", "groups", "links"])
         a.forget()
@@ -242,7 +255,8 @@ def summarized(aligned: DataFrame, frequent: int = FREQUENT_LINKS) -> DataFrame:
     spark = aligned.sparkSession
     path = fresh_dir(spark, "token-links")
     sums = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", sums.alias("groups_sha256"), "links").write.parquet(path)
+    aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_links"),
+                   sums.alias("groups_sha256"), "links").write.parquet(path)
     rows = spark.read.parquet(path)
     links = rows.select("row", F.explode("links").alias("link"))
     counts = materialize(link_counts(links))
@@ -254,9 +268,8 @@ def summarized(aligned: DataFrame, frequent: int = FREQUENT_LINKS) -> DataFrame:
             .select("row", (F.col("count") * F.col("times")).alias("count_sum"), F.when(F.col("best"), F.col("times")).otherwise(0).alias("n_best")))
     usual = found.where("link is null").select("row", "count_sum", "n_best").unionByName(rare).groupBy("row").agg(
         F.sum("count_sum").alias("count_sum"), F.sum("n_best").alias("n_best"))
-    n_links = F.size("links").cast("long")
-    return rows.join(usual, "row", "left").select(
-        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), F.coalesce("n_best", F.lit(0)).alias("n_best"),
+    return rows.drop("links").join(usual, "row", "left").select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
         F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
 
 
