@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citylake.llm.textscan import slices, small_batches
+from citylake.llm.textscan import gathered, slices, small_batches
 from citylake.llm.token_files import BYTE_NAMES, encoder
 from citylake.session import fresh_dir, materialize, table_path
 
@@ -37,12 +37,6 @@ SLICE_BYTES = 1 << 19
 FREQUENT_LINKS = 200_000
 
 
-def gathered(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """``flat[start:start + size]`` of each pair, one after the other."""
-    total = np.cumsum(sizes)
-    return flat[np.repeat(starts - (total - sizes), sizes) + np.arange(total[-1] if len(total) else 0)]
-
-
 class Vocabulary:
     """The bytes of every token id."""
 
