@@ -19,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citylake.llm.textscan import Text, gathered, separators, slices, small_batches, span_hashes
@@ -86,16 +86,15 @@ def counted_phrases(part: pa.RecordBatch, now: np.ndarray, done: np.ndarray, wor
         else:
             counted = ~(old[start] & old[start + 1])
         if counted.any():
-            first, keys = start[counted], hashes[counted]
-            _, one, back = np.unique(keys, return_index=True, return_inverse=True)
-            other = words[first] != words[first[one]][back]  # equal hashes of different phrases are reported one by one
-            times = np.bincount(back[~other], minlength=len(one))
-            first, times = np.concatenate([first[one], first[other]]), np.concatenate([times, np.ones(int(other.sum()), np.int64)])
+            order = np.argsort(hashes[counted])
+            first, keys = start[counted][order], hashes[counted][order]
+            # A new phrase starts where the hash or, should two phrases share one, the first word changes.
+            new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (words[first[1:]] != words[first[:-1]])]))
+            first, times = first[new], np.diff(np.append(new, len(keys)))
             width = at[first + size - 1] + sizes[first + size - 1] - 1 - at[first]
             offsets = np.concatenate([[0], np.cumsum(width)]).astype(np.int32)
             phrases = pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(gathered(spaced, at[first], width)))
-            yield pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(row[first])), pa.array(np.full(len(first), size, np.int32)), phrases, pa.array(times)],
-                                             ["lang", "size", "phrase", "n"])
+            yield pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(row[first])), phrases, pa.array(times)], ["lang", "phrase", "n"])
         places = spots(hashes, bits)
         going, old = np.zeros(total + 1, bool), np.zeros(total + 1, bool)
         going[start], old[start] = is_set(now, places), is_set(done, places)
@@ -105,6 +104,11 @@ def counted_phrases(part: pa.RecordBatch, now: np.ndarray, done: np.ndarray, wor
             return
 
 
+def phrase_size() -> Column:
+    """The number of words of ``phrase``."""
+    return F.size(F.split("phrase", " "))
+
+
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, shards: int = SHARDS, bits: int = FILTER_BITS) -> tuple[DataFrame, DataFrame]:
     """``lang``, ``size``, ``phrase`` and ``n`` of all phrases that occur ``least`` times, and ``lang`` and ``n`` of all words."""
     spark = docs.sparkSession
@@ -128,10 +132,10 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, s
 
         shard = small_batches(spark.read.schema("lang string, text string").parquet(*files[step % shards::shards]))
         counts = f"{folder}/counts/step={step}"
-        (shard.mapInArrow(count, "lang string, size int, phrase string, n long").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+        (shard.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
          .write.parquet(counts))
         known.destroy()
-        found = spark.read.parquet(counts).where(F.col("n") >= share).select("lang", "phrase", (F.col("size") < longest).alias("goes_on"))
+        found = spark.read.parquet(counts).where(F.col("n") >= share).select("lang", "phrase", (phrase_size() < longest).alias("goes_on"))
         on_course.append(on_course[step].copy())
         for block in (found.mapInArrow(places, "goes_on boolean, place long").groupBy("goes_on", F.bitmap_bucket_number("place").alias("block"))
                       .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).toLocalIterator()):
@@ -145,10 +149,10 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, s
         for part in batches:
             yield part.filter(pa.array(is_set(known.value, phrase_spots(part, bits))))
 
-    counts = spark.read.parquet(f"{folder}/counts").select("lang", "size", "phrase", "n")
-    frequent = (counts.mapInArrow(promising, counts.schema).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= least))
-    return materialize(frequent), counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    counts = spark.read.parquet(f"{folder}/counts").select("lang", "phrase", "n")
+    frequent = (counts.mapInArrow(promising, counts.schema).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+                .where(F.col("n") >= least).withColumn("size", phrase_size()))
+    return materialize(frequent), counts.where(~F.contains("phrase", F.lit(" "))).groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, top: int = TOP, covered: int = COVERED_PERCENT,
