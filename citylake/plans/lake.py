@@ -70,12 +70,16 @@ def latest_version(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(f"{table_dir}/v={v[-1]:08d}") if v else None
 
 
+def next_version_path(spark: SparkSession, table_dir: str) -> str:
+    """Where the table's next version goes."""
+    v = _versions(spark, table_dir)
+    return f"{table_dir}/v={(v[-1] + 1) if v else 1:08d}"
+
+
 def write_version(df: DataFrame, table_dir: str) -> DataFrame:
     """Write ``df`` as the next version of the table and return it read back."""
     spark = df.sparkSession
-    v = _versions(spark, table_dir)
-    nxt = (v[-1] + 1) if v else 1
-    path = f"{table_dir}/v={nxt:08d}"
+    path = next_version_path(spark, table_dir)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
