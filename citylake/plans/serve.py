@@ -112,20 +112,38 @@ def section_year_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("district", "year", "median_price", "flats", "section_year")
 
 
+def district_housing_kpis(mutations: DataFrame) -> DataFrame:
+    """One row per district 1..20 and file year of the sales table.
+
+    ``flats`` counts all flat sales with a surface and a value, 0 where there
+    are none.  ``median_price`` is the exact median price per m² of those within
+    the plausible range, null where there are none.
+    """
+    years = mutations.select(F.col("source_year").cast("int").alias("year")).distinct()
+    grid = mutations.sparkSession.range(1, 21).select(F.col("id").cast("int").alias("district")).crossJoin(years)
+    sales = (mutations.select(district_from_code("code_commune").alias("district"), F.col("source_year").cast("int").alias("year"),
+                              "nature_mutation", "type_local", M.price_per_m2().alias("price"))
+             .where((F.col("nature_mutation") == M.SALE_NATURE) & (F.col("type_local") == M.FLAT) & F.col("price").isNotNull()))
+    counts = sales.groupBy("district", "year").agg(F.count("*").alias("flats"))
+    medians = exact_percentiles(sales.where(F.col("price").between(*M.PRICE_RANGE)), ["district", "year"], "price", {"median_price": 0.5})
+    return (grid.join(counts, ["district", "year"], "left").join(medians, ["district", "year"], "left")
+            .select("district", "year", "median_price", F.coalesce("flats", F.lit(0)).alias("flats")))
+
+
 def kpi_lookup_of(kpis: DataFrame, requests: DataFrame, zone: str = "district", year: str = "year") -> DataFrame:
     """KPI rows for ``(zone, requested_year)`` requests: the exact year, or the
     table's latest year when none is requested; unknown zones or years give
-    no row.  Missing sections are filled by :func:`section_fallback`."""
+    no row.  A missing price is filled by :func:`section_fallback`."""
     latest = kpis.agg(F.max(year).alias("__latest"))
     req = requests.crossJoin(F.broadcast(latest)).select(
         zone, F.coalesce(F.col("requested_year"), F.col("__latest")).alias(year)).distinct()
-    filled = section_fallback(kpis, zone, year, "median_price", ["median_price", "flats"])
+    filled = section_fallback(kpis, zone, year, "median_price", ["median_price"])
     return filled.join(F.broadcast(req), [zone, year], "inner")
 
 
 def kpi_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Districts 1, 7, 20 and 25, for 2023 and for the latest year."""
-    kpis = flat_price_table(load(spark, base_dir, "mutations"))
+    kpis = district_housing_kpis(load(spark, base_dir, "mutations"))
     req = spark.createDataFrame([(d, y) for d in (1, 7, 20, 25) for y in (2023, None)],
                                 "district int, requested_year int")
     return kpi_lookup_of(kpis, req).select("district", "year", "median_price", "flats", "section_year")
@@ -477,11 +495,18 @@ FROM g LEFT JOIN don ON g.district = don.district
 """
 
 KPI_LOOKUP_SQL = f"""
-WITH k AS ({_FLAT_PRICES}),
+WITH s AS (SELECT {SQL_DISTRICT_FROM_CODE.format(c="code_commune")} AS district, source_year AS year, valeur_fonciere / surface_reelle_bati AS price
+      FROM mutations WHERE nature_mutation = 'Vente' AND type_local = 'Appartement' AND surface_reelle_bati > 0
+        AND NOT isnan(surface_reelle_bati) AND valeur_fonciere IS NOT NULL AND NOT isnan(valeur_fonciere)),
+k AS (SELECT d.range AS district, y.year, median(s.price) FILTER (WHERE s.price BETWEEN 500 AND 50000) AS median_price, count(s.price) AS flats
+      FROM range(1, 21) d CROSS JOIN (SELECT DISTINCT source_year AS year FROM mutations) y
+      LEFT JOIN s ON s.district = d.range AND s.year = y.year GROUP BY ALL),
 r AS (SELECT DISTINCT d AS district, coalesce(y, (SELECT max(year) FROM k)) AS year
-      FROM (VALUES (1, 2023), (1, NULL), (7, 2023), (7, NULL), (20, 2023), (20, NULL), (25, 2023), (25, NULL)) v(d, y))
-SELECT k.district, k.year, k.median_price, k.flats, k.year AS section_year
-FROM k JOIN r ON k.district = r.district AND k.year = r.year
+      FROM (VALUES (1, 2023), (1, NULL), (7, 2023), (7, NULL), (20, 2023), (20, NULL), (25, 2023), (25, NULL)) v(d, y)),
+f AS (SELECT district, max(year) AS year, arg_max(median_price, year) AS median_price FROM k WHERE median_price IS NOT NULL GROUP BY district)
+SELECT k.district, k.year, coalesce(k.median_price, f.median_price) AS median_price, k.flats,
+       CASE WHEN k.median_price IS NULL THEN coalesce(f.year, k.year) ELSE k.year END AS section_year
+FROM k JOIN r ON k.district = r.district AND k.year = r.year LEFT JOIN f ON f.district = k.district
 """
 
 COMPARE_ZONES_SQL = f"""

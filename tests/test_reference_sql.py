@@ -9,11 +9,11 @@ import os
 import duckdb
 import pytest
 
-from citylake.plans import columns, gold, lake, profile, serve, silver, zoning
+from citylake.plans import columns, gold, kpi_store, lake, profile, serve, silver, zoning
 from citylake.streaming import jobs as streams
 
 TABLES = ["zone_shapes", "incomes", "air_quality", "mutations", "buildings", "green_spaces", "amenities",
-          "rail_stations", "bus_stops", "flow_counts", "stream_messages"]
+          "rail_stations", "bus_stops", "flow_counts", "stream_messages", "zone_kpis"]
 
 CASES = {
     "housing_stats": (gold.housing_stats, gold.HOUSING_STATS_SQL),
@@ -52,6 +52,9 @@ CASES = {
     "resolve_year_asof": (serve.resolve_year_asof, serve.RESOLVE_YEAR_ASOF_SQL),
     "search_zones": (serve.search_zones, serve.SEARCH_ZONES_SQL),
     "section_year_fallback": (serve.section_year_fallback, serve.SECTION_YEAR_FALLBACK_SQL),
+    "zone_kpi_timeline": (kpi_store.zone_kpi_timeline, kpi_store.ZONE_KPI_TIMELINE_SQL),
+    "zone_kpi_lookup_years": (lambda spark, folder: kpi_store.zone_kpi_lookup(spark, folder).select(
+        "level", "zone_id", "year", *(f"{s}_year" for s in kpi_store.SECTIONS)), kpi_store.ZONE_KPI_LOOKUP_SQL),
     "kpi_lookup": (serve.kpi_lookup, serve.KPI_LOOKUP_SQL),
     "compare_zones": (serve.compare_zones, serve.COMPARE_ZONES_SQL),
     "affordability": (gold.affordability, gold.AFFORDABILITY_SQL),
@@ -101,7 +104,7 @@ def rows_of(rows):
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def folder(request, data_root):
     return os.path.join(data_root, request.param)
 
