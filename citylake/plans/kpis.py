@@ -17,6 +17,8 @@ affordability and housing counts unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,98 +92,120 @@ def keyed(df: DataFrame, index, point: Column, levels: tuple[str, ...], zones: D
     return out.select("*", "__k.level", "__k.zone_id").drop("__k").where(F.col("zone_id").isNotNull())
 
 
+def snapshot_parts(table: Callable[[str], DataFrame], index, state: Callable[[], DataFrame], feed_index,
+                   levels: tuple[str, ...], zones: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The non-housing measures by name, each a grouped aggregation of one fact table by ``KEYS``.
+
+    ``index`` places the rows of the fact tables and ``feed_index`` those of the
+    streamed feeds.  Only the parts that are called read their tables.
+    """
+    def amenities() -> DataFrame:
+        amen = table("amenities")
+        point, _ = first_point(location_candidates(amen))
+        return M.counts_by_dataset(keyed(amen, index, point, levels, zones, parse_district("arrondissement")), KEYS, AMENITY_COUNTS)
+
+    def parks() -> DataFrame:
+        return (keyed(table("green_spaces"), index, point_from_wkb_hex("geo_point_2d"), levels, zones, parse_district("arrondissement"))
+                .groupBy(*KEYS).agg(F.count("*").alias("green_spaces")))
+
+    def coolness() -> DataFrame:
+        sites = M.site_coolness(table("green_spaces"))
+        return M.sum_scores(keyed(sites, index, point_from_wkb_hex("geo_point_2d"), levels, zones), KEYS)
+
+    def fibre() -> DataFrame:
+        return M.fibre_measures(keyed(table("buildings"), index, lambert93_to_wgs84("imb_x", "imb_y"), levels, zones,
+                                      gold.building_district(), district_polygon=False), KEYS).select(
+            *KEYS, F.col("share").alias("fibre_share"))
+
+    def bikes() -> DataFrame:
+        return M.bike_measures(keyed(gold.bike_stations(state()), feed_index, F.col("p"), levels, zones), KEYS).select(
+            *KEYS, F.col("stations").alias("bike_stations"), F.col("capacity").alias("bike_capacity"))
+
+    def feed(feed_name: str, name: str) -> Callable[[], DataFrame]:
+        return lambda: (keyed(gold.feed_points(state(), feed_name), feed_index, F.col("p"), levels, zones, F.col("code_district"))
+                        .groupBy(*KEYS).agg(F.count("*").alias(name)))
+
+    def rail() -> DataFrame:
+        return M.rail_measures(keyed(table("rail_stations"), index, point_from_latlon("latitude", "longitude"), levels, zones), KEYS).select(
+            *KEYS, F.col("stations").alias("rail_stations"), F.col("lines").alias("rail_lines"), "lines_per_station", "heavy_modes")
+
+    def bus() -> DataFrame:
+        return M.stop_measures(keyed(table("bus_stops"), index, gold.bus_point(), levels, zones), KEYS).select(
+            *KEYS, F.col("stops").alias("bus_stops"), F.col("share").alias("accessible_share"))
+
+    def flows() -> DataFrame:
+        return M.flow_measures(keyed(table("flow_counts"), index, point_from_latlon("latitude", "longitude"), levels, zones), KEYS).select(
+            *KEYS, F.col("total").alias("flow_total"), F.col("cycle").alias("flow_cycle"), F.col("bus").alias("flow_bus"),
+            F.col("motorised").alias("flow_motorised"), "cycle_share", "motorised_share", "lane_share")
+
+    return {"amenities": amenities, "parks": parks, "coolness": coolness, "fibre": fibre, "bikes": bikes,
+            "toilets": feed(gold.TOILET_FEED, "toilets"), "worksites": feed(gold.WORKSITE_FEED, "worksites"),
+            "street_reports": feed(gold.REPORT_FEED, "street_reports"), "rail": rail, "bus": bus, "flows": flows}
+
+
+def joined_counts(grid: DataFrame, parts: list[DataFrame]) -> DataFrame:
+    """All parts joined to the zones, 0 where a zone has none."""
+    t = grid
+    for part in parts:
+        t = t.join(part, KEYS, "left")
+    return t.fillna(0, subset=[c for c in t.columns if c not in ("level", "zone_id", "district")])
+
+
 def snapshot_measures(spark: SparkSession, base_dir: str, levels: tuple[str, ...]) -> DataFrame:
     """All non-housing measures per zone (counts 0 when absent)."""
     located, index = zones_of(spark, base_dir)
     zones = every_zone(load(spark, base_dir, "zone_shapes"), located)
-    grid = zone_grid(zones, levels)
-
-    amen = load(spark, base_dir, "amenities")
-    point, _ = first_point(location_candidates(amen))
-    amen_k = keyed(amen, index, point, levels, zones, parse_district("arrondissement"))
-    counts = M.counts_by_dataset(amen_k, KEYS, AMENITY_COUNTS)
-
-    parks = (keyed(load(spark, base_dir, "green_spaces"), index, point_from_wkb_hex("geo_point_2d"), levels, zones,
-                   parse_district("arrondissement")).groupBy(*KEYS).agg(F.count("*").alias("green_spaces")))
-    sites = M.site_coolness(load(spark, base_dir, "green_spaces"))
-    cool = M.sum_scores(keyed(sites, index, point_from_wkb_hex("geo_point_2d"), levels, zones), KEYS)
-
-    bld = load(spark, base_dir, "buildings")
-    fibre = M.fibre_measures(keyed(bld, index, lambert93_to_wgs84("imb_x", "imb_y"), levels, zones,
-                                   gold.building_district(), district_polygon=False), KEYS).select(
-        *KEYS, F.col("share").alias("fibre_share"))
-
-    state = gold.feed_state(spark, base_dir)
-    bikes = M.bike_measures(keyed(gold.bike_stations(state), index, F.col("p"), levels, zones), KEYS).select(
-        *KEYS, F.col("stations").alias("bike_stations"), F.col("capacity").alias("bike_capacity"))
-    feeds = []
-    for feed, name in ((gold.TOILET_FEED, "toilets"), (gold.WORKSITE_FEED, "worksites"),
-                       (gold.REPORT_FEED, "street_reports")):
-        pts = gold.feed_points(state, feed)
-        feeds.append(keyed(pts, index, F.col("p"), levels, zones, F.col("code_district"))
-                     .groupBy(*KEYS).agg(F.count("*").alias(name)))
-
-    rail = M.rail_measures(keyed(load(spark, base_dir, "rail_stations"), index,
-                                 point_from_latlon("latitude", "longitude"), levels, zones), KEYS).select(
-        *KEYS, F.col("stations").alias("rail_stations"), F.col("lines").alias("rail_lines"), "lines_per_station",
-        "heavy_modes")
-    bus = M.stop_measures(keyed(load(spark, base_dir, "bus_stops"), index, gold.bus_point(), levels, zones),
-                          KEYS).select(*KEYS, F.col("stops").alias("bus_stops"),
-                                       F.col("share").alias("accessible_share"))
-    flows = M.flow_measures(keyed(load(spark, base_dir, "flow_counts"), index,
-                                  point_from_latlon("latitude", "longitude"), levels, zones), KEYS).select(
-        *KEYS, F.col("total").alias("flow_total"), F.col("cycle").alias("flow_cycle"), F.col("bus").alias("flow_bus"),
-        F.col("motorised").alias("flow_motorised"), "cycle_share", "motorised_share", "lane_share")
-
-    t = grid
-    for part in [counts, parks, cool, fibre, bikes, *feeds, rail, bus, flows]:
-        t = t.join(part, KEYS, "left")
-    count_cols = [c for c in t.columns if c not in ("level", "zone_id", "district")]
-    t = t.fillna(0, subset=count_cols)
+    parts = snapshot_parts(lambda name: load(spark, base_dir, name), index, lambda: gold.feed_state(spark, base_dir), index, levels, zones)
+    t = joined_counts(zone_grid(zones, levels), [part() for part in parts.values()])
     air = gold.latest_air(load(spark, base_dir, "air_quality")).select("no2", "pm2_5", "air_score")
     return t.crossJoin(F.broadcast(air))
 
 
-def with_scores(t: DataFrame) -> DataFrame:
-    """The four theme scores and the global score, scaled within each level.
+# The weighted scores of each theme; all inputs are scaled to 0..100 first, and these turned round.
+THEMES = {
+    "quality": {"score_quality_of_life": gold.QUALITY_WEIGHTS},
+    "transport": {"score_supply": gold.SUPPLY_WEIGHTS, "score_intensity": gold.INTENSITY_WEIGHTS},
+    "leisure": {"score_leisure": {k: w for k, (_, w) in gold.LEISURE_WEIGHTS.items()}},
+    "services": {"score_services": {k: w for k, (_, w) in gold.SERVICES_WEIGHTS.items()}},
+}
+INVERTED = ("worksites", "street_reports", "motorised_share")
+THEME_SCORES = ["score_quality_of_life", "score_transport", "score_leisure", "score_services"]
+
+
+def mean_score() -> Column:
+    """The mean of the four theme scores, null as 0."""
+    total = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in THEME_SCORES[1:]), F.coalesce(F.col(THEME_SCORES[0]), F.lit(0.0)))
+    return round_to(total / F.lit(4.0), 2)
+
+
+def with_scores(t: DataFrame, themes: tuple[str, ...] = tuple(THEMES)) -> DataFrame:
+    """The scores of the given themes, scaled within each level, and the global score if all are given.
 
     Every input is min-max scaled in one aggregate and every composite is
     built in another, so the plan stays two joins deep whatever the number
     of scores.
     """
-    g = ["level"]
-    leisure = {k: w for k, (_, w) in gold.LEISURE_WEIGHTS.items()}
-    services = {k: w for k, (_, w) in gold.SERVICES_WEIGHTS.items()}
-    inputs = ["coolness", "trees", "toilets", "fibre_share", "worksites", "street_reports",
-              *gold.SUPPLY_WEIGHTS, *gold.INTENSITY_WEIGHTS, *leisure, *services]
-    inputs = list(dict.fromkeys(inputs))
-    t = minmax_scores(t, {f"s_{k}": F.col(k) for k in inputs}, group_cols=g)
-    t = t.withColumns({"s_worksites": invert("s_worksites"), "s_street_reports": invert("s_street_reports"),
-                       "s_motorised_share": invert("s_motorised_share"), "s_air": F.col("air_score")})
-    t = weighted_composites(t, {
-        "score_quality_of_life": {f"s_{k}": w for k, w in gold.QUALITY_WEIGHTS.items()},
-        "score_supply": {f"s_{k}": w for k, w in gold.SUPPLY_WEIGHTS.items()},
-        "score_intensity": {f"s_{k}": w for k, w in gold.INTENSITY_WEIGHTS.items()},
-        "score_leisure": {f"s_{k}": w for k, w in leisure.items()},
-        "score_services": {f"s_{k}": w for k, w in services.items()},
-    }, group_cols=g)
-    t = t.withColumn("score_transport", round_to(F.col("score_supply") * F.lit(gold.SUPPLY_SHARE)
-                                                 + F.col("score_intensity") * F.lit(gold.INTENSITY_SHARE), 2))
-    parts = ["score_quality_of_life", "score_transport", "score_leisure", "score_services"]
-    total = sum((F.coalesce(F.col(c), F.lit(0.0)) for c in parts[1:]), F.coalesce(F.col(parts[0]), F.lit(0.0)))
-    t = t.withColumn("score_global", round_to(total / F.lit(4.0), 2))
+    composites = {name: weights for theme in themes for name, weights in THEMES[theme].items()}
+    inputs = list(dict.fromkeys(k for weights in composites.values() for k in weights if k != "air"))
+    t = minmax_scores(t, {f"s_{k}": F.col(k) for k in inputs}, group_cols=["level"])
+    t = t.withColumns({f"s_{k}": invert(f"s_{k}") for k in INVERTED if k in inputs} | ({"s_air": F.col("air_score")} if "quality" in themes else {}))
+    t = weighted_composites(t, {name: {f"s_{k}": w for k, w in weights.items()} for name, weights in composites.items()}, group_cols=["level"])
+    if "transport" in themes:
+        t = t.withColumn("score_transport", round_to(F.col("score_supply") * F.lit(gold.SUPPLY_SHARE)
+                                                     + F.col("score_intensity") * F.lit(gold.INTENSITY_SHARE), 2))
+    if set(themes) == set(THEMES):
+        t = t.withColumn("score_global", mean_score())
     return t.drop(*[c for c in t.columns if c.startswith("s_")])
 
 
-def housing_by_zone_year(spark: SparkSession, base_dir: str, levels: tuple[str, ...]) -> DataFrame:
+def housing_by_zone_year(mutations: DataFrame, zones: DataFrame, index, levels: tuple[str, ...]) -> DataFrame:
     """Housing measures per (level, zone_id, sales year).
 
     Districts: the full housing section from the sales with that district
     code.  Child zones: their own median flat price (sales located inside
     them) else the district's, plus the district's other housing measures.
     """
-    zones, index = zones_of(spark, base_dir)
-    sales = gold.sales_with_district(load(spark, base_dir, "mutations"))
+    sales = gold.sales_with_district(mutations)
     dist = M.housing_measures(sales.where(F.col("district").isNotNull()), ["district", "year"])
     out = []
     if "district" in levels:
@@ -220,7 +244,7 @@ def zone_kpis(spark: SparkSession, base_dir: str, levels: tuple[str, ...], curre
              .unionByName(spark.createDataFrame([(current_year,)], "requested int")).distinct())
     resolved = resolve_years(years, available_years(sales, "source_year")).select(
         F.col("requested").alias("year"), F.col("housing_year"))
-    housing = housing_by_zone_year(spark, base_dir, levels).withColumnRenamed("year", "housing_year")
+    housing = housing_by_zone_year(sales, *zones_of(spark, base_dir), levels).withColumnRenamed("year", "housing_year")
     income = gold.district_income(load(spark, base_dir, "incomes"))
     last_income = income.groupBy("district").agg(F.max_by("median_income", "year").alias("median_income"))
     grid = snap.crossJoin(F.broadcast(resolved))
