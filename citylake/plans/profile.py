@@ -119,18 +119,19 @@ def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def numeric_summary_of(df: DataFrame, value: str, group: str | None) -> DataFrame:
     """Count, mean, sample deviation, minimum, interpolated quartiles and
-    maximum of ``value`` per ``group`` (NULL a group of its own).
+    maximum of ``value`` per ``group`` (NULL a group of its own; a group without
+    values has a count of 0).
 
     Quartiles are exact and found without holding a group's values in one
     task (:mod:`citylake.operators.quantiles`).
     """
     v = nan_to_null(value)
     keys = [group] if group else ["__all"]
-    rows = df.select(*([group] if group else []), v.alias("__v")).where(F.col("__v").isNotNull())
+    rows = df.select(*([group] if group else []), v.alias("__v"))
     if not group:
         rows = rows.withColumn("__all", F.lit(0))
     moments = rows.groupBy(*keys).agg(
-        F.count("*").alias("n"), F.avg("__v").alias("mean"), F.stddev_samp("__v").alias("stddev"),
+        F.count("__v").alias("n"), F.avg("__v").alias("mean"), F.stddev_samp("__v").alias("stddev"),
         F.min("__v").alias("min"), F.max("__v").alias("max"))
     quarts = exact_percentiles(rows, keys, "__v", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
     # Join on the group with NULL as a group of its own.
@@ -145,10 +146,9 @@ def numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 NUMERIC_SUMMARY_SQL = """
-SELECT type_local, count(*) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min,
+SELECT type_local, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min,
        quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
-FROM (SELECT type_local, valeur_fonciere AS v FROM mutations
-      WHERE valeur_fonciere IS NOT NULL AND NOT isnan(valeur_fonciere))
+FROM (SELECT type_local, CASE WHEN NOT isnan(valeur_fonciere) THEN valeur_fonciere END AS v FROM mutations)
 GROUP BY type_local
 """
 
@@ -248,14 +248,14 @@ FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 21)) g CROSS JOIN b LEF
 
 def counts_by_year_of(df: DataFrame, date_col: str = "date_debut", dataset_col: str = "dataset_id") -> DataFrame:
     """Rows per parsed year (``yyyy-MM-dd``) and dataset, one column per
-    dataset, zero-filled; unparseable dates are left out.
+    dataset (also those without any date), zero-filled; unparseable dates are left out.
 
     The pivot values are the distinct dataset ids (a short list), so the
     pivot is one aggregation with known output columns.
     """
     year = F.year(F.try_to_timestamp(F.col(date_col), F.lit("yyyy-MM-dd")))
+    names = sorted(r[0] for r in df.select(dataset_col).distinct().collect() if r[0] is not None)
     rows = df.select(year.alias("year"), F.col(dataset_col).alias("__ds")).where(F.col("year").isNotNull())
-    names = sorted(r["__ds"] for r in rows.select("__ds").distinct().collect() if r["__ds"] is not None)
     out = rows.groupBy(F.col("year").cast("int").alias("year")).pivot("__ds", names).agg(F.count(F.lit(1)))
     return out.fillna(0, subset=names)
 

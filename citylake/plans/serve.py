@@ -327,7 +327,8 @@ def legend_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
     quartile as a score-style indicator would use) and for its change since
     2022 (diverging)."""
     prices = flat_price_table(load(spark, base_dir, "mutations"))
-    values = prices.where(F.col("year") == 2024).select("median_price")
+    # The row without a value gives legends without any prices their default breaks.
+    values = prices.where(F.col("year") == 2024).select("median_price").unionByName(spark.createDataFrame([(None,)], "median_price double"))
     linear = class_breaks(values.withColumn("indicator", F.lit("median_price")), "indicator", "median_price")
     quart = class_breaks(values.withColumn("indicator", F.lit("score_median_price")), "indicator", "median_price")
     delta = year_delta(prices, "district", "year", "median_price", 2022, 2024)

@@ -96,3 +96,18 @@ def test_publish_keys_are_stable(spark):
     v = json.loads(out[0].value)
     assert v["_dataset_id"] == "voies" and v["_unique_key"] is None and v["record"] == {"n": 1.0, "site": "a",
                                                                                          "t": "2024-01-02"}
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark):
+    """The messages are made up for the test."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{folder}/log")
+    source, root = f"{folder}/log/*/*.parquet", f"{folder}/state"
+    write_log(spark, [msg(i, env("velib", "2024-01-01T00:00:00+00:00", {"id": f"s{i}", "cap": i})) for i in range(200)], f"{folder}/log", "part1")
+    run_state_stream(spark, source, root, buckets=8)
+    write_log(spark, [msg(200, env("velib", "2024-01-01T00:10:00+00:00", {"id": "s7", "cap": 99}))], f"{folder}/log", "part2")
+    run_state_stream(spark, source, root, buckets=3)
+    versions = [sorted(os.listdir(f"{root}/state/{v}")) for v in sorted(os.listdir(f"{root}/state"))]
+    assert [sum(name.startswith("bucket=") for name in names) for names in versions] == [8, 1]
+    state = state_of(read_state(spark, root))
+    assert len(state) == 400 and state[("velib", "s7", "cap")] == "99" and state[("velib", "s8", "cap")] == "8"
