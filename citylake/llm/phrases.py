@@ -58,7 +58,8 @@ def is_set(array: np.ndarray, places: np.ndarray) -> np.ndarray:
 def phrase_spots(rows: pa.RecordBatch, bits: int) -> np.ndarray:
     """The places of counted phrases (columns ``lang`` and ``phrase``)."""
     text = Text(rows.column("phrase"), separators((0x20, 0x20)))
-    words = text.hashes() ^ language_keys(rows.column("lang"))[text.row]
+    langs = rows.column("lang").dictionary_encode()
+    words = text.hashes() ^ language_keys(langs.dictionary)[langs.indices.to_numpy()][text.row]
     return spots(span_hashes(words, text.first[:-1], text.first[1:], _BASE), bits)
 
 
@@ -73,11 +74,8 @@ def counted_phrases(part: pa.RecordBatch, now: np.ndarray, done: np.ndarray, wor
     words = text.hashes() ^ language_keys(part.column("lang"))[row]
     breaks = np.concatenate([[0], np.cumsum(PIECE_END[text.data])])
     together = (row[1:] == row[:-1]) & (breaks[text.begin[1:]] == breaks[text.end[:-1]])
-    # The same bytes with one space after each word, so that a phrase is one span.
-    sizes = text.end - text.begin + 1
-    at = np.cumsum(sizes) - sizes
-    spaced = gathered(np.append(text.data, 0x20).astype(np.uint8), text.begin, sizes)
-    spaced[at + sizes - 1] = 0x20
+    length = text.end - text.begin
+    spaced = None
     start = np.arange(total)
     for size in range(1, longest + 1):
         hashes = span_hashes(words, start, start + size, _BASE)
@@ -91,7 +89,14 @@ def counted_phrases(part: pa.RecordBatch, now: np.ndarray, done: np.ndarray, wor
             # A new phrase starts where the hash or, should two phrases share one, the first word changes.
             new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (words[first[1:]] != words[first[:-1]])]))
             first, times = first[new], np.diff(np.append(new, len(keys)))
-            width = at[first + size - 1] + sizes[first + size - 1] - 1 - at[first]
+            if spaced is None:  # the same bytes with one space between words, so that a phrase is one span
+                between = WORD_END[text.data]
+                followed = np.append(between, False)[text.end]
+                at = np.cumsum(length + followed) - length - followed
+                keep = ~between
+                keep[text.end[followed]] = True
+                spaced = np.where(between, np.uint8(0x20), text.data)[keep]
+            width = at[first + size - 1] + length[first + size - 1] - at[first]
             offsets = np.concatenate([[0], np.cumsum(width)]).astype(np.int32)
             phrases = pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(gathered(spaced, at[first], width)))
             yield pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(row[first])), phrases, pa.array(times)], ["lang", "phrase", "n"])
