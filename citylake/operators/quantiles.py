@@ -2,30 +2,32 @@
 
 ``percentile``/``median`` buffer every value of a group in one aggregation
 buffer, so one hot group (a third of all rows) would have to fit in one task.
-Here each target rank is found in two bounded passes:
+Here all target ranks of all groups are found together in two passes over the rows:
 
 1. Per group: the count and a fixed-size quantile sketch (``percentile_approx``
    with rank error at most ``n / accuracy``), read a little below and above
-   the target, which brackets the target value.
-2. Per group and target: one aggregate keyed on (group, value) keeps the
-   distinct values inside the bracket with their multiplicity and counts the
-   rows below it in one extra bucket, so a hot group is spread over all
+   each target, which brackets the target values.
+2. Per group: one aggregate keyed on (group, value) keeps the distinct values
+   inside any bracket with their multiplicity and counts the rows of each gap
+   between brackets in one extra bucket, so a hot group is spread over all
    tasks; the few rows left per group are then ranked.  A bracket holds about
    ``6 n / accuracy`` distinct values at most.
 
+The number of passes does not depend on how many percentiles are asked for.
+
 The interpolation matches Spark's ``percentile``: with ``h = (n - 1) p``, the
 result is ``x[floor h]`` when ``h`` is whole, else
 ``(ceil h - h) * x[floor h] + (h - floor h) * x[ceil h]`` (0-based ranks).
-A group whose bracket misses its target (the sketch bound failing) is
+A group in which a bracket misses its target (the sketch bound failing) is
 recomputed with ``percentile``, so the result is always exact.
 
-The per-group statistics (one row per group) are broadcast to the rows; the
-number of groups must fit in memory, the size of a group never has to.
+The per-group statistics are joined to the rows, by a broadcast while there are
+few enough groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylake.session import materialize
@@ -34,6 +36,13 @@ from citylake.session import materialize
 DEFAULT_ACCURACY = 10000
 # Bracket half-width in units of the sketch's relative rank error.
 _MARGIN = 3.0
+# Most groups whose statistics are broadcast; each takes a few hundred bytes.
+_BROADCAST_GROUPS = 100_000
+
+
+def _small(groups: DataFrame) -> DataFrame:
+    """``groups``, a written table, to be broadcast if it has few enough rows."""
+    return F.broadcast(groups) if groups.limit(_BROADCAST_GROUPS + 1).count() <= _BROADCAST_GROUPS else groups
 
 
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -48,59 +57,53 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                      accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                      accuracy: int = DEFAULT_ACCURACY, count: str | None = None) -> DataFrame:
     """Exact interpolated percentiles of ``value`` per group of ``keys``.
 
     ``probs`` maps output column names to probabilities.  NULL values are
-    ignored (clean NaN first); groups without values are absent.
+    ignored (clean NaN first); groups without values are absent.  ``count`` names
+    a column for the number of values, if wanted.
     """
     rows = df.select(*keys, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
     eps = _MARGIN / accuracy
-    names = list(probs)
-    bounds = []
-    for name in names:
-        p = probs[name]
-        bounds += [max(p - eps, 0.0), min(p + eps, 1.0)]
-    stats = rows.groupBy(*keys).agg(F.count("*").alias("__n"),
-                                    F.percentile_approx("__v", bounds, accuracy).alias("__b"))
-    stats = stats.select(*keys, "__n", *[F.col("__b")[2 * i].alias(f"__lo{i}") for i in range(len(names))],
-                         *[F.col("__b")[2 * i + 1].alias(f"__hi{i}") for i in range(len(names))])
-    tagged = _join(rows, F.broadcast(stats), keys)
-
-    out = stats.select(*keys, "__n")
-    for i, name in enumerate(names):
-        p = float(probs[name])
-        lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")
-        # Values below the bracket fall in the NULL bucket, values above it are dropped.
-        bucket = F.when(F.col("__v") >= lo, F.col("__v"))
-        window = (tagged.where(F.col("__v") <= hi).groupBy(*keys, bucket.alias("__w"))
-                  .agg(F.count("*").alias("__c")))
-        w = (Window.partitionBy(*keys).orderBy(F.col("__w").asc_nulls_first())
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        ranked = _join(window.withColumn("__cum", F.sum("__c").over(w)), F.broadcast(stats.select(*keys, "__n")), keys)
-        h = (F.col("__n") - 1).cast("double") * F.lit(p)
-        k1, k2 = F.floor(h) + 1, F.ceil(h) + 1
-        picked = ranked.groupBy(*keys).agg(
-            F.min(F.when(F.col("__w").isNotNull() & (F.col("__cum") >= k1), F.col("__w"))).alias("__x1"),
-            F.min(F.when(F.col("__w").isNotNull() & (F.col("__cum") >= k2), F.col("__w"))).alias("__x2"),
-            F.max("__cum").alias("__top"),
-            F.sum(F.when(F.col("__w").isNull(), F.col("__c")).otherwise(F.lit(0))).alias("__below"),
-            F.first("__n").alias("__n"))
-        hh = (F.col("__n") - 1).cast("double") * F.lit(p)
-        f1, f2 = F.floor(hh), F.ceil(hh)
-        ok = (F.col("__below") < f1 + 1) & (F.col("__top") >= f2 + 1)
-        val = F.when(f1 == f2, F.col("__x1")).otherwise((f2 - hh) * F.col("__x1") + (hh - f1) * F.col("__x2"))
-        res = picked.select(*keys, F.when(ok, val).alias(name), ok.alias(f"__ok{i}"))
-        out = _join(out, res, keys, "left")
-    ok_all = F.lit(True)
-    for i in range(len(names)):
-        ok_all = ok_all & F.coalesce(F.col(f"__ok{i}"), F.lit(False))
-    out = materialize(out.withColumn("__ok", ok_all))
-    good = out.where(F.col("__ok")).select(*keys, *names)
-    missed = out.where(~F.col("__ok")).select(*keys)
-    if missed.isEmpty():
+    ordered = sorted(set(probs.values()))
+    lows, highs = [max(p - eps, 0.0) for p in ordered], [min(p + eps, 1.0) for p in ordered]
+    stats = materialize(rows.groupBy(*keys).agg(F.count("*").alias("__n"), F.percentile_approx("__v", lows + highs, accuracy).alias("__b")))
+    tagged = _join(rows, _small(stats), keys)
+
+    # A value outside all brackets counts in the gap that follows the last bracket below it.
+    bounds = [(F.col("__b")[i], F.col("__b")[len(ordered) + i]) for i in range(len(ordered))]
+    inside, below = F.lit(False), F.lit(None).cast("double")
+    for low, high in bounds:
+        inside = inside | F.col("__v").between(low, high)
+        below = F.when(F.col("__v") > high, high).otherwise(below)
+    spots = (tagged.select(*keys, "__n", F.when(inside, F.col("__v")).otherwise(below).alias("__w"), (~inside).alias("__gap"))
+             .groupBy(*keys, "__n", "__w", "__gap").agg(F.count("*").alias("__c")))
+    upward = (Window.partitionBy(*keys).orderBy(F.col("__w").asc_nulls_first(), "__gap")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = spots.withColumn("__upto", F.sum("__c").over(upward))
+
+    def at(rank: Column) -> Column:
+        """The first spot that reaches a 0-based rank."""
+        return F.min(F.when(F.col("__upto") > rank, F.struct("__w", "__gap")))
+
+    place = {name: (F.col("__n") - 1).cast("double") * F.lit(float(p)) for name, p in probs.items()}
+    picked = ranked.groupBy(*keys, "__n").agg(*[at(rank(h)).alias(f"{side}{name}") for name, h in place.items()
+                                                for side, rank in (("__x", F.floor), ("__y", F.ceil))])
+    values, missed = [], F.lit(False)
+    for name, h in place.items():
+        x, y = F.col(f"__x{name}"), F.col(f"__y{name}")
+        missed = missed | x["__gap"] | y["__gap"]
+        between = (F.ceil(h) - h) * x["__w"] + (h - F.floor(h)) * y["__w"]
+        values.append(F.when(F.floor(h) == F.ceil(h), x["__w"]).otherwise(between).alias(name))
+    if count:
+        values.append(F.col("__n").alias(count))
+    out = materialize(picked.select(*keys, *values, missed.alias("__missed")))
+    good = out.where(~F.col("__missed")).drop("__missed")
+    again = out.where("__missed").select(*keys)
+    if again.isEmpty():
         return good
-    # Groups whose bracket missed the target are recomputed exactly.
-    redo = (_join(rows, F.broadcast(missed), keys, "left_semi").groupBy(*keys)
-            .agg(*[F.percentile("__v", probs[n]).alias(n) for n in names]))
+    # Groups whose brackets missed a target are recomputed exactly.
+    redo = (_join(rows, _small(again), keys, "left_semi").groupBy(*keys)
+            .agg(*[F.percentile("__v", p).alias(name) for name, p in probs.items()], *([F.count("*").alias(count)] if count else [])))
     return good.unionByName(redo)

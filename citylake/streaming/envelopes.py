@@ -132,16 +132,17 @@ def state_records(state: DataFrame, dataset: str) -> DataFrame:
 
 # Objects of a feed ---------------------------------------------------------------
 
-def object_updates(parsed: DataFrame, keys: dict[str, str], fields: list[str]) -> DataFrame:
-    """One row per message of the feeds in ``keys`` (dataset id -> record field that names the object).
+def object_updates(parsed: DataFrame, keys: dict[str, str | Column], fields: list[str]) -> DataFrame:
+    """One row per message of the feeds in ``keys`` (dataset id -> record field that names the
+    object, or an expression over ``record_json``).
 
     Each wanted field is ``struct(ord, value)`` with the value as text, or NULL when the
     record has no such field.  Records without the naming field are left out.
     """
     rows = (parsed.where(F.col("parsed") & F.col("dataset_id").isin(list(keys)))
             .withColumn("__record", F.from_json("record_json", "map<string,string>")))
-    named = F.coalesce(*[F.when(F.col("dataset_id") == feed, record_field_text(F.col("record_json"), F.lit(field)))
-                         for feed, field in keys.items()])
+    named = F.coalesce(*[F.when(F.col("dataset_id") == feed, record_field_text(F.col("record_json"), F.lit(key)) if isinstance(key, str) else key)
+                         for feed, key in keys.items()])
     values = [F.when(F.map_contains_key("__record", F.lit(f)),
                      F.struct(message_order().alias("ord"), F.col("__record")[f].alias("value"))).alias(f) for f in fields]
     return rows.select("dataset_id", named.alias("object_id"), *values).where(F.col("object_id").isNotNull())

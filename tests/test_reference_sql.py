@@ -9,8 +9,8 @@ import os
 import duckdb
 import pytest
 
-from citylake.plans import columns, gold, kpi_store, lake, profile, serve, silver, zoning
-from citylake.streaming import jobs as streams
+from citylake.plans import columns, gold, kpi_store, lake, profile, sales, serve, silver, zoning
+from citylake.streaming import feed_history, jobs as streams
 
 TABLES = ["zone_shapes", "incomes", "air_quality", "mutations", "buildings", "green_spaces", "amenities",
           "rail_stations", "bus_stops", "flow_counts", "stream_messages", "zone_kpis"]
@@ -88,6 +88,10 @@ CASES = {
     "silver_green_spaces": (silver.silver_green_spaces_job, zoning.SILVER_GREEN_SPACES_SQL),
     "site_coolness": (gold.site_coolness, gold.SITE_COOLNESS_SQL),
     "coolness_by_zone": (gold.coolness_by_zone, gold.COOLNESS_BY_ZONE_SQL),
+    "stream_feed_outages": (feed_history.stream_feed_outages, feed_history.STREAM_FEED_OUTAGES_SQL),
+    "bike_availability": (feed_history.bike_availability, feed_history.BIKE_AVAILABILITY_SQL),
+    "sales_merged_lots": (sales.sales_merged_lots, sales.SALES_MERGED_LOTS_SQL),
+    "zone_price_percentiles": (sales.zone_price_percentiles, sales.ZONE_PRICE_PERCENTILES_SQL),
     "weighted_composite": (gold.weighted_composite_job, gold.WEIGHTED_COMPOSITE_SQL),
 }
 
