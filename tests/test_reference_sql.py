@@ -9,8 +9,8 @@ import os
 import duckdb
 import pytest
 
-from citylake.plans import columns, gold, kpi_store, lake, profile, sales, serve, silver, zoning
-from citylake.streaming import feed_history, jobs as streams
+from citylake.plans import access, columns, gold, kpi_store, lake, profile, sales, serve, silver, zoning
+from citylake.streaming import feed_history, jobs as streams, placement
 
 TABLES = ["zone_shapes", "incomes", "air_quality", "mutations", "buildings", "green_spaces", "amenities",
           "rail_stations", "bus_stops", "flow_counts", "stream_messages", "zone_kpis"]
@@ -92,6 +92,8 @@ CASES = {
     "bike_availability": (feed_history.bike_availability, feed_history.BIKE_AVAILABILITY_SQL),
     "sales_merged_lots": (sales.sales_merged_lots, sales.SALES_MERGED_LOTS_SQL),
     "zone_price_percentiles": (sales.zone_price_percentiles, sales.ZONE_PRICE_PERCENTILES_SQL),
+    "stream_placed_records": (placement.stream_placed_records, placement.STREAM_PLACED_RECORDS_SQL),
+    "homes_near_services": (access.homes_near_services, access.HOMES_NEAR_SERVICES_SQL),
     "weighted_composite": (gold.weighted_composite_job, gold.WEIGHTED_COMPOSITE_SQL),
 }
 
