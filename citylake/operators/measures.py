@@ -29,6 +29,16 @@ SIZE_BANDS = (25.0, 45.0, 65.0)
 RAIL_FLAGS = {"termetro": "metro", "terrer": "rer", "tertram": "tram", "tertrain": "train", "terval": "val"}
 
 
+# A row of a reduced table stands for as many rows as this column says.
+COPIES = "row_copies"
+
+
+def count_rows(df: DataFrame, condition: Column | None = None) -> Column:
+    """Number of the rows of ``df`` for which ``condition`` holds, each counted as often as its ``COPIES`` say."""
+    times = F.col(COPIES) if COPIES in df.columns else F.lit(1)
+    return F.coalesce(F.sum(times if condition is None else F.when(condition, times)), F.lit(0)).cast("long")
+
+
 def price_per_m2(value: Column | str = "valeur_fonciere", surface: Column | str = "surface_reelle_bati") -> Column:
     """Sale value / surface when the surface is positive and the value known."""
     v, s = nan_to_null(value), nan_to_null(surface)
@@ -79,7 +89,7 @@ def fibre_measures(buildings: DataFrame, keys: list[str], status: str = "imb_eta
     """Buildings, those whose status reads as deployed (``d[ée]ploy`` in any
     case), and the deployed share with 1 decimal (0 without buildings)."""
     deployed = F.coalesce(F.lower(F.col(status)).rlike("d[ée]ploy"), F.lit(False))
-    agg = buildings.groupBy(*keys).agg(F.count("*").alias("buildings"), F.count_if(deployed).alias("deployed"))
+    agg = buildings.groupBy(*keys).agg(count_rows(buildings).alias("buildings"), count_rows(buildings, deployed).alias("deployed"))
     return agg.withColumn("share", safe_share(F.col("deployed"), F.col("buildings"), 1))
 
 
@@ -113,8 +123,8 @@ def rail_measures(rail: DataFrame, keys: list[str]) -> DataFrame:
 
 def stop_measures(stops: DataFrame, keys: list[str], accessibility: str = "arraccessibility") -> DataFrame:
     """Stop count, accessible stops and the accessible share (2 decimals)."""
-    agg = stops.groupBy(*keys).agg(F.count("*").alias("stops"),
-                                   F.count_if(is_truthy(accessibility)).alias("accessible"))
+    agg = stops.groupBy(*keys).agg(count_rows(stops).alias("stops"),
+                                   count_rows(stops, is_truthy(accessibility)).alias("accessible"))
     return agg.withColumn("share", safe_share(F.col("accessible"), F.col("stops"), 2))
 
 
@@ -180,7 +190,7 @@ def counts_by_dataset(rows: DataFrame, keys: list[str], datasets: dict[str, str]
                       dataset_col: str = "dataset_id") -> DataFrame:
     """One aggregation for many datasets: output column -> dataset id counts."""
     wanted = rows.where(F.col(dataset_col).isin(*datasets.values()))
-    return wanted.groupBy(*keys).agg(*[F.count_if(F.col(dataset_col) == d).alias(name)
+    return wanted.groupBy(*keys).agg(*[count_rows(wanted, F.col(dataset_col) == d).alias(name)
                                        for name, d in datasets.items()])
 
 

@@ -105,8 +105,8 @@ def snapshot_parts(table: Callable[[str], DataFrame], index, state: Callable[[],
         return M.counts_by_dataset(keyed(amen, index, point, levels, zones, parse_district("arrondissement")), KEYS, AMENITY_COUNTS)
 
     def parks() -> DataFrame:
-        return (keyed(table("green_spaces"), index, point_from_wkb_hex("geo_point_2d"), levels, zones, parse_district("arrondissement"))
-                .groupBy(*KEYS).agg(F.count("*").alias("green_spaces")))
+        rows = keyed(table("green_spaces"), index, point_from_wkb_hex("geo_point_2d"), levels, zones, parse_district("arrondissement"))
+        return rows.groupBy(*KEYS).agg(M.count_rows(rows).alias("green_spaces"))
 
     def coolness() -> DataFrame:
         sites = M.site_coolness(table("green_spaces"))
@@ -240,12 +240,18 @@ def zone_kpis(spark: SparkSession, base_dir: str, levels: tuple[str, ...], curre
     else:
         snap = materialize(with_scores(materialize(snapshot_measures(spark, base_dir, levels))))
     sales = load(spark, base_dir, "mutations")
-    years = (sales.select(F.col("source_year").cast("int").alias("requested")).distinct()
+    return by_year(snap, sales, housing_by_zone_year(sales, *zones_of(spark, base_dir), levels), load(spark, base_dir, "incomes"), current_year)
+
+
+def by_year(snap: DataFrame, sales_years: DataFrame, housing: DataFrame, incomes: DataFrame, current_year: int) -> DataFrame:
+    """The snapshot measures with the housing measures of each year in ``sales_years`` (``source_year``) and the current one."""
+    spark = snap.sparkSession
+    years = (sales_years.select(F.col("source_year").cast("int").alias("requested")).distinct()
              .unionByName(spark.createDataFrame([(current_year,)], "requested int")).distinct())
-    resolved = resolve_years(years, available_years(sales, "source_year")).select(
+    resolved = resolve_years(years, available_years(sales_years, "source_year")).select(
         F.col("requested").alias("year"), F.col("housing_year"))
-    housing = housing_by_zone_year(sales, *zones_of(spark, base_dir), levels).withColumnRenamed("year", "housing_year")
-    income = gold.district_income(load(spark, base_dir, "incomes"))
+    housing = housing.withColumnRenamed("year", "housing_year")
+    income = gold.district_income(incomes)
     last_income = income.groupBy("district").agg(F.max_by("median_income", "year").alias("median_income"))
     grid = snap.crossJoin(F.broadcast(resolved))
     out = (grid.join(housing, [*KEYS, "housing_year"], "left")
