@@ -14,6 +14,9 @@ item's words at most.
   the keys with an item of the same size are candidates.
 - The edit distance of each candidate is computed in full.
 
+Items of 3 to 7 words are too short for that and are searched for exact copies.
+In scripts written without spaces every character counts as a word.
+
 The items are taken in blocks of bounded size, each of which is compared with
 all documents.
 """
@@ -38,11 +41,17 @@ WALKS, SAMPLES = 32, 3
 SEED_WORDS = 3
 MIN_WORDS = 8
 BLOCK_BYTES = 8 << 20
+#: Full-width signs, or a character of the scripts that put no spaces between words.
+UNSPACED = r"[\u3000-\u303F\uFF01-\uFF0F\uFF1A-\uFF20]|([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def folded(text: str = "text") -> Column:
-    """A text in small letters of any alphabet; those that share a capital become one (ß is SS in capitals, σ and ς are both Σ)."""
-    return F.replace(F.replace(F.lower(text), F.lit("ß"), F.lit("ss")), F.lit("ς"), F.lit("σ")).alias(text)
+    """A text in small letters of any alphabet, with spaces around the characters of scripts without them and for full-width signs.
+
+    Letters that share a capital become one (ß is SS in capitals, σ and ς are both Σ).
+    """
+    small = F.replace(F.replace(F.lower(text), F.lit("ß"), F.lit("ss")), F.lit("ς"), F.lit("σ"))
+    return F.regexp_replace(small, UNSPACED, " $1 ").alias(text)
 
 
 def item_words(texts: list[str | None]) -> list[np.ndarray]:
@@ -86,7 +95,14 @@ class ItemIndex:
     """Shared triples and sampled keys of a block of items; their texts and those searched are ``folded``."""
 
     def __init__(self, item_ids: list[int], texts: list[str | None]):
-        found = [(i, w) for i, w in zip(item_ids, item_words(texts), strict=True) if len(w) >= MIN_WORDS]
+        every = list(zip(item_ids, item_words(texts), strict=True))
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in range(SEED_WORDS, MIN_WORDS):
+            own = [(self._windows(w, size)[0], i) for i, w in every if len(w) == size]
+            if own:
+                keys, ids = np.array([k for k, _ in own], np.uint64), np.array([i for _, i in own], np.int64)
+                self.short[size] = keys[np.argsort(keys)], ids[np.argsort(keys)]
+        found = [(i, w) for i, w in every if len(w) >= MIN_WORDS]
         self.ids, self.items = [i for i, _ in found], [w for _, w in found]
         sizes = np.array([len(w) for w in self.items], np.int64)
         triples = [self._triples(w) for w in self.items]
@@ -110,9 +126,14 @@ class ItemIndex:
         self.keys, self.owners = keys[order], np.concatenate(owners)[order]
 
     @staticmethod
-    def _triples(words: np.ndarray) -> np.ndarray:
-        count = max(len(words) - SEED_WORDS + 1, 0)
-        return mix(sum(words[i:i + count] * np.uint64(2 * i + 3) for i in range(SEED_WORDS)))
+    def _windows(words: np.ndarray, size: int) -> np.ndarray:
+        """A key of every ``size`` consecutive words."""
+        count = max(len(words) - size + 1, 0)
+        return mix(sum(words[i:i + count] * np.uint64(2 * i + 3) for i in range(size)))
+
+    @classmethod
+    def _triples(cls, words: np.ndarray) -> np.ndarray:
+        return cls._windows(words, SEED_WORDS)
 
     @staticmethod
     def _matches(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,6 +146,20 @@ class ItemIndex:
     def leaks(self, text: Text) -> list[tuple[int, int, int, int, int]]:
         """(row, item id, edits, first word, last word) of the best passage for each leaked item of each row."""
         words, row = text.hashes(), text.row
+        return sorted([*self._short_leaks(text, words, row), *self._long_leaks(text, words, row)])
+
+    def _short_leaks(self, text: Text, words: np.ndarray, row: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        """The first exact copy of each short item in each row."""
+        found: dict[tuple[int, int], tuple[int, int, int]] = {}
+        for size, (keys, ids) in self.short.items():
+            which, place = self._matches(keys, self._windows(words, size))
+            inside = row[which] == row[np.minimum(which + size - 1, len(row) - 1)]
+            for at, item in zip(which[inside].tolist(), ids[place[inside]].tolist(), strict=True):
+                first = at - int(text.first[row[at]])
+                found.setdefault((int(row[at]), item), (0, first, first + size - 1))
+        return [(*key, *passage) for key, passage in found.items()]
+
+    def _long_leaks(self, text: Text, words: np.ndarray, row: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         if len(words) < SEED_WORDS or not self.items:
             return []
         triples = self._triples(words)
@@ -153,14 +188,14 @@ class ItemIndex:
                     stop = int(begin[i] + end[i])
                     key, r = (int(row[start[own[i]]]), int(item)), text.first[row[start[own[i]]]]
                     best[key] = min(best.get(key, (1 << 30, 0, 0)), (int(edits[i]), max(0, stop - int(size) - int(r)), stop - 1 - int(r)))
-        return [(r, self.ids[item], *found) for (r, item), found in sorted(best.items())]
+        return [(r, self.ids[item], *found) for (r, item), found in best.items()]
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document and leaked item: ``doc_id``, ``item_id``, ``edits``, ``first_word``, ``last_word``.
 
     Words count from 0 over the document's words of letters and digits; the span is that of the closest passage.  Null and empty texts leak
-    nothing; items of fewer than 8 words are no evidence and are left out;
+    nothing; items of fewer than 3 words are no evidence and are left out;
     repeated rows and items give repeated findings.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")

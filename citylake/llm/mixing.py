@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citylake.llm.graphs import measured
 from citylake.llm.ordering import running_totals
 from citylake.session import materialize, table_path
 
@@ -16,10 +17,17 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def shape_quality(size: Column, chars: Column) -> Column:
-    """A weight from 0.1 to 1: how near the mean word length is to that of prose (4 to 9 characters)."""
-    mean = chars / F.greatest(size, F.lit(1))
-    return F.greatest(F.lit(0.1), 1 - F.greatest(4 - mean, mean - 9, F.lit(0.0)) / 10)
+def text_quality(size: Column, text: str = "text") -> Column:
+    """A weight from 0.05 to 1, lower the more signs, capitals and repeated words a text has; 1 without words.
+
+    Long texts repeat words by nature, so 200 different ones are as good as any number.
+    """
+    chars = F.greatest(F.length(text), F.lit(1))
+    signs = F.regexp_count(F.col(text), F.lit(r"[#*$%&|<>{}=_/\\~^!]")) / chars
+    capitals = F.regexp_count(F.col(text), F.lit(r"\p{Lu}")) / chars
+    variety = F.size(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))) / F.least(size, F.lit(200))
+    weight = F.least(variety, F.lit(1.0)) * (1 - F.least(5 * signs, F.lit(1.0))) * (1 - F.least(4 * F.greatest(capitals - 0.05, F.lit(0.0)), F.lit(1.0)))
+    return F.when(size > 0, F.greatest(weight, F.lit(0.05))).otherwise(1.0)
 
 
 def sampling_key(quality: Column, seed: int, *identity: Column) -> Column:
@@ -65,17 +73,17 @@ def mixing_plan(rows: DataFrame, **shares) -> DataFrame:
     key, up to the document whose middle passes the target.  One row per source
     comes back, so the plan can be applied to any rows with the same keys.
     """
-    targets = materialize(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), **shares)
+    targets = measured(materialize(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), **shares)
                           .withColumn("epochs", F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size"))),
                                                            F.lit(0)))
-                          .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")))
+                          .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))))
     placed = running_totals(rows.select("source", "size", "key"),
                             [F.col("source").isNull(), F.col("source"), F.col("key")], {"before": F.col("size")})
     joined = placed.alias("r").join(targets.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
     middle = F.col("before") - F.col("source_start") + F.col("size") / 2
     cuts = joined.where(middle < F.col("rest")).groupBy("r.source").agg(F.max("key").alias("last_key"))
-    return (targets.alias("t").join(cuts.alias("c"), F.col("t.source").eqNullSafe(F.col("c.source")), "left")
-            .select("t.source", "source_size", "target", "epochs", "last_key"))
+    return measured(materialize(targets.alias("t").join(cuts.alias("c"), F.col("t.source").eqNullSafe(F.col("c.source")), "left")
+                                .select("t.source", "source_size", "target", "epochs", "last_key")))
 
 
 def mix(rows: DataFrame, plan: DataFrame, key: Column) -> DataFrame:
@@ -87,11 +95,13 @@ def mix(rows: DataFrame, plan: DataFrame, key: Column) -> DataFrame:
             .select(*rows.columns, "source_size", "target", (F.col("epochs") + drawn).cast("int").alias("copies")))
 
 
+def _key(size: Column, seed: int) -> Column:
+    return sampling_key(text_quality(size), seed, F.col("doc_id"), F.xxhash64("text"))
+
+
 def _keyed(docs: DataFrame, seed: int) -> DataFrame:
-    rows = docs.select("doc_id", "source", word_count().alias("size"),
-                       F.coalesce(F.length("text"), F.lit(0)).alias("_chars"), F.xxhash64("text").alias("_text"))
-    return rows.select("doc_id", "source", "size", sampling_key(
-        shape_quality(F.col("size"), F.col("_chars")), seed, F.col("doc_id"), F.col("_text")).alias("key"))
+    rows = docs.select("doc_id", "source", "text", word_count().alias("size"))
+    return rows.select("doc_id", "source", "size", _key(F.col("size"), seed).alias("key"))
 
 
 def mix_documents(spark: SparkSession, base_dir: str, seed: int = 17) -> DataFrame:
@@ -108,9 +118,11 @@ def mix_documents(spark: SparkSession, base_dir: str, seed: int = 17) -> DataFra
 
 
 def mixed_texts(docs: DataFrame, seed: int = 17) -> DataFrame:
-    """The mix itself: rows of ``docs``, each as often as it is taken."""
-    keyed = materialize(_keyed(docs, seed))
-    size = word_count()
-    key = sampling_key(shape_quality(size, F.coalesce(F.length("text"), F.lit(0))), seed, F.col("doc_id"), F.xxhash64("text"))
-    return (mix(docs, mixing_plan(keyed), key).where(F.col("copies") > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
+    """The mix itself: rows of ``docs``, each as often as it is taken, with all their columns whatever their names.
+
+    Null texts have no words and are taken at no cost; repeated rows share a key and are taken together.
+    """
+    plan = mixing_plan(materialize(_keyed(docs, seed)))
+    rows = docs.select(F.struct("*").alias("_doc"), "source", _key(word_count(), seed).alias("_drawn"))
+    return (mix(rows, plan, F.col("_drawn")).where(F.col("copies") > 0)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_doc.*"))

@@ -90,6 +90,18 @@ def test_mix_meets_targets_and_repeats(docs, rows):
     assert mixing.mixed_texts(docs, seed=1).count() == found["copies"].sum()
 
 
+def test_mix_prefers_good_texts_and_keeps_all_columns(spark):
+    good = [(i, prose(i, 100), "a", "x") for i in range(300)]
+    bad = [(i, " ".join(w + "#$%" for w in prose(i, 100).split()), "a", "x") for i in range(300, 600)]
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string, source string, target string")
+    docs = docs.withColumns({c: F.lit(1) for c in ("copies", "source_size", "epochs", "last_key", "size")})
+    mixed = mixing.mixed_texts(docs)
+    assert mixed.columns == docs.columns
+    often = {r["doc_id"]: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    # Every text is taken once.  Weights of 0.48 and 0.05 then give good texts 249 of the other 300 places on average (deviation 6).
+    assert sum(often.values()) == 900 and abs(sum(often[i] - 1 for i in range(300)) - 249) < 30
+
+
 def test_near_duplicates_equal_brute_force(docs, rows):
     sets = {}
     for i, text, *_ in rows:
@@ -146,6 +158,28 @@ def test_leaks_are_found_in_any_case_and_alphabet(spark):
     assert {(r["doc_id"], r["item_id"], r["edits"]) for r in decontamination.leaked_passages(docs, benchmark).collect()} == {(0, 0, 0), (1, 1, 0)}
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    items = ["who wrote hamlet", "水的沸点在海平面上是一百摄氏度", "two words"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{prose(1, 9)} Who wrote Hamlet? {prose(2, 9)} who wrote hamlet", "问题：水的沸点在海平面上是九十摄氏度。", "who wrote it, two words", "wrote hamlet", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {tuple(r)[:4] for r in decontamination.leaked_passages(docs, benchmark).collect()} == {(0, 0, 0, 9), (1, 1, 2, 2)}
+
+
+def test_most_edited_passages_are_found(spark):
+    """A fifth of the words of each item are replaced at random places."""
+    pick, items, docs = random.Random(5), [prose(i, 40) for i in range(1000, 1100)], []
+    for i, item in enumerate(items):
+        words = item.split()
+        for at in pick.sample(range(40), 8):
+            words[at] = f"changed{at}"
+        docs.append((i, f"{prose(i, 50)} {' '.join(words)} {prose(i + 200, 50)}"))
+    found = decontamination.leaked_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                            spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert all(r["doc_id"] == r["item_id"] for r in found)
+    assert len(found) >= 90
+
+
 def test_leaking_documents_without_an_id_are_dropped(spark):
     benchmark = spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
     docs = spark.createDataFrame([(None, prose(1, 40)), (None, prose(2, 40)), (3, None), (None, None)], "doc_id long, text string")
