@@ -1,50 +1,48 @@
-"""Quality rules: word counts, repetition, and the perplexity of a character model.
-
-The model is an interpolated modified Kneser-Ney model of order 4 over the
-letters inside words, one for each language.  Spark counts the n-grams of every
-reference document: one that reads like prose by plain rules.  Copies of a text
-count once, so that no text sets the standard by being common.  Documents whose
-perplexity lies far outside their language's usual band are rejected, both the
-strange ones (symbols, shouting, tables) and the far too predictable ones.
-
-Letters are folded into 64 symbols, so a language has 64**4 n-grams at most
-however much text is counted; that bounds the model that each task receives.
+"""Quality rules: word counts, repetition, and the perplexity of an n-gram language model.
+
+The model is an interpolated modified Kneser-Ney model of order 5 over the bytes
+of whole texts, one for each language.  Its n-grams run across word ends, so the
+order of words counts, and no letters are merged, so every alphabet does too.
+Spark counts the n-grams of every reference document: one that reads like prose
+by plain rules.  Copies of a text count once, so that no text sets the standard
+by being common.  Documents whose perplexity lies far outside their language's
+usual band are rejected, both the strange ones (symbols, shouting, tables) and
+the far too predictable ones.
+
+The model grows with the corpus and no task ever holds all of it.  Documents are
+dealt into units of about 32 MB of text.  Each unit asks for the n-grams that it
+holds, joins bring it their probabilities, and it looks them up in a sorted
+array of hashes.
+
+Defined results: a null text counts as an empty one, without words or perplexity,
+and fails; a null language is a language of its own; repeated rows are judged
+alike; an empty table gives an empty one; columns of any name pass through.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 from citylake.llm.graphs import measured
 from citylake.llm.textscan import Text, covered, mix, per_row, repeated, separators, slices, small_batches
-from citylake.session import materialize, table_path
+from citylake.session import fresh_dir, materialize, table_path
 
-ORDER, BITS = 4, 6
+ORDER = 5
+UNIT_BYTES = 32 << 20
 SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 CAPITALS = separators((65, 90))
 MIN_WORDS = 50
 #: Distance of the band's edges from the language's quartiles, in interquartile ranges.
 REACH = 4.0
-
-
-def _letter_classes() -> np.ndarray:
-    """Each byte's symbol: 0 ends a word; 1-52 letters, 53 digits, 54 markup, 55 stops, 56 the rest of ASCII, 57-63 other."""
-    table = np.full(256, 56, np.int64)
-    table[97:123], table[65:91], table[48:58] = np.arange(1, 27), np.arange(27, 53), 53
-    table[SYMBOLS] = 54
-    table[[ord(c) for c in ".,;:"]] = 55
-    table[128:] = 57 + np.arange(128) % 7
-    return table
-
-
-CLASSES = _letter_classes()
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def base_counts(text: Text) -> dict[str, np.ndarray]:
@@ -83,220 +81,186 @@ def reads_like_prose(text: Text, counts: dict[str, np.ndarray]) -> np.ndarray:
     return ~fails_base(counts) & (20 * counts["n_symbols"] <= counts["n_words"]) & (5 * capitals <= counts["word_chars"])
 
 
-def distinct_words(text: Text, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the distinct words of each group of rows, and for each word its distinct one."""
-    _, first, which = np.unique(text.hashes() + mix(group[text.row] + 1), return_index=True, return_inverse=True)
-    return first, which
-
-
-def letter_grams(text: Text, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each letter of the words and at their ends, and its word's place in ``words``."""
-    sizes = text.end[words] - text.begin[words] + 1
-    owner = np.repeat(np.arange(len(words)), sizes)
-    offset = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    ends = offset == sizes[owner] - 1
-    symbol = np.where(ends, 0, CLASSES[text.data[np.minimum(text.begin[words][owner] + offset, len(text.data) - 1)]])
-    grams = symbol.copy()
+def byte_grams(text: Text) -> np.ndarray:
+    """The n-gram that ends at each byte; line breaks stand before the start of a row."""
+    sizes = np.diff(text.offsets)
+    place = np.arange(len(text.data)) + (ORDER - 1) * np.repeat(np.arange(1, len(sizes) + 1), sizes)
+    padded = np.full(len(text.data) + (ORDER - 1) * len(sizes), 10, np.int64)
+    padded[place] = text.data
+    grams = padded.copy()
     for back in range(1, ORDER):
-        grams[back:] |= np.where(offset[back:] >= back, symbol[:-back], 0) << (BITS * back)
-    return grams, owner
+        grams[back:] |= padded[:-back] << (8 * back)
+    return grams[place]
 
 
-def distinct_texts(docs: DataFrame) -> DataFrame:
-    """``lang`` and ``text`` of ``docs``, each pair once; null languages count as ''.
+def _written(rows: DataFrame) -> DataFrame:
+    """``rows`` as a compressed table in the shared folder."""
+    path = fresh_dir(rows.sparkSession, "quality")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    Only texts whose hash occurs twice or more are compared in full, so the others never move.
-    """
-    texts = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), "text", F.xxhash64(F.coalesce("lang", F.lit("")), "text").alias("_text"))
-    copied = measured(materialize(texts.groupBy("_text").count().where("count > 1").select("_text")))
-    once, often = (texts.join(copied, "_text", how).select("lang", "text") for how in ("left_anti", "left_semi"))
-    return once.union(often.distinct())
 
+def measure(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` with its counts and the unit that it is dealt to.
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """(``lang``, ``gram``, ``n``) over the different reference texts of ``docs``; null languages count as ''."""
+    Columns other than ``text`` are renamed ``c0``, ``c1``, ... by their place, so that none can clash.
+    """
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    text_name, lang_name = (names[docs.columns.index(c)] for c in ("text", "lang"))
+    rows = docs.toDF(*names).select(
+        "*", F.xxhash64(F.coalesce(F.col(lang_name), F.lit(""))).alias("language"), F.xxhash64(text_name).alias("text_hash"))
+    schema = StructType([*rows.schema.fields, *(StructField(c, LongType()) for c in (*COUNTS, "unit", "place")),
+                         *(StructField(c, BooleanType()) for c in ("base_failed", "reference"))])
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: dict[str, int] = {}
-        held = pd.Series(dtype=np.int64)
-        waiting: list[pd.Series] = []
-        for part in slices(batches):
-            text = Text(part.column("text"))
-            if not len(text.begin):
-                continue
-            group = np.array([names.setdefault(x or "", len(names)) for x in part.column("lang").to_pylist()])
-            counted = reads_like_prose(text, base_counts(text))
-            first, which = distinct_words(text, group)
-            often = np.bincount(which, counted[text.row], len(first)).astype(np.int64)
-            first, often = first[often > 0], often[often > 0]
-            grams, owner = letter_grams(text, first)
-            keys = (group[text.row[first]][owner] << (BITS * ORDER)) | grams
-            waiting.append(pd.Series(often[owner]).groupby(keys).sum())
-            if len(waiting) == 16:
-                held, waiting = pd.concat([held, *waiting]).groupby(level=0).sum(), []
-        held = pd.concat([held, *waiting]).groupby(level=0).sum()
-        keys = held.index.to_numpy(np.int64)
-        langs = pa.array(list(names) or [""]).take(pa.array(keys >> (BITS * ORDER)))
-        yield pa.RecordBatch.from_arrays([langs, pa.array(keys & ((1 << BITS * ORDER) - 1)), pa.array(held.to_numpy(np.int64))],
-                                         ["lang", "gram", "n"])
-
-    return small_batches(distinct_texts(docs)).mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-
-
-class LetterModel:
-    """Modified Kneser-Ney probabilities in two sorted arrays of hashes: n-grams and contexts."""
-
-    def __init__(self, counts: pd.DataFrame):
-        self.langs = {lang: i for i, lang in enumerate(sorted(counts["lang"].unique()))}
-        probabilities, weights = [], []
-        for lang, own in counts.groupby("lang"):
-            grams, n = own["gram"].to_numpy(np.int64), own["n"].to_numpy(np.float64)
-            levels = {ORDER: (grams, n)}
-            for order in range(ORDER - 1, 0, -1):
-                levels[order] = self._shorter(*levels[order + 1], order)
-            lower = np.full(1 << BITS, -float(BITS))
-            known, values = np.arange(1 << BITS), lower
-            for order in range(1, ORDER + 1):
-                grams, n = levels[order]
-                contexts, p, rest = self._smooth(grams, n)
-                below = np.exp2(values[np.searchsorted(known, grams & ((1 << BITS * max(order - 1, 1)) - 1))])
-                context = np.searchsorted(contexts, grams >> BITS)
-                seen = np.log2(p + rest[context] * below)
-                if order == 1:  # every symbol has a probability
-                    values = np.log2(rest[0]) + lower
-                    values[grams] = seen
-                    known = np.arange(1 << BITS)
-                else:
-                    known, values = grams, seen
-                probabilities.append((self._keys(self.langs[lang], order, known), values))
-                weights.append((self._keys(self.langs[lang], order, contexts), np.log2(rest)))
-        self.grams, self.log_p = self._sorted(probabilities)
-        self.contexts, self.log_rest = self._sorted(weights)
-
-    @staticmethod
-    def _shorter(grams: np.ndarray, n: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """How many letters precede each shorter n-gram; at the start of a word, where none can, how often it occurs."""
-        short, which = np.unique(grams & ((1 << BITS * order) - 1), return_inverse=True)
-        opens = (short >> (BITS * (order - 1)) == 0) & (order > 1)
-        return short, np.where(opens, np.bincount(which, n), np.bincount(which))
-
-    @staticmethod
-    def _smooth(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Contexts, discounted shares of the n-grams, and what each context leaves to shorter ones."""
-        of = np.bincount(np.minimum(n, 5).astype(np.int64), minlength=6).astype(float)
-        y = of[1] / (of[1] + 2 * of[2]) if of[1] else 0.5
-        cut = np.array([0.0] + [min(max(k - (k + 1) * y * of[k + 1] / of[k], 0.1), k - 0.1) if of[k] else 0.5 * k for k in (1, 2, 3)])
-        discount = cut[np.minimum(n, 3).astype(np.int64)]
-        contexts, which = np.unique(grams >> BITS, return_inverse=True)
-        total = np.bincount(which, n)
-        return contexts, (n - discount) / total[which], np.bincount(which, discount) / total
-
-    @staticmethod
-    def _keys(lang: int | np.ndarray, order: int, codes: np.ndarray) -> np.ndarray:
-        return mix(((lang * 8 + order) << (BITS * ORDER)) | codes)
-
-    @staticmethod
-    def _sorted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.concatenate([k for k, _ in parts] or [np.zeros(0, np.uint64)])
-        values = np.concatenate([v for _, v in parts] or [np.zeros(0)]).astype(np.float32)
-        order = np.argsort(keys)
-        return keys[order], values[order]
-
-    @staticmethod
-    def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        found = keys[at] == wanted
-        return found, np.where(found, values[at], 0)
-
-    def log_probability(self, lang: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """Base-2 logarithm of each n-gram's last symbol after the others."""
-        total = np.zeros(len(grams))
-        left = np.arange(len(grams))
-        for order in range(ORDER, 0, -1):
-            codes = grams[left] & ((1 << BITS * order) - 1)
-            found, value = self._find(self.grams, self.log_p, self._keys(lang[left], order, codes))
-            total[left] += value
-            left, codes = left[~found], codes[~found]
-            total[left] += self._find(self.contexts, self.log_rest, self._keys(lang[left], order, codes >> BITS))[1]
-        return total
-
-    def perplexity(self, text: Text, langs: list[str | None]) -> np.ndarray:
-        """Per letter, word ends included; NaN for rows without words or in a language without a model."""
-        group = np.array([self.langs.get(x or "", -1) for x in langs], np.int64)
-        if not len(text.begin) or not len(self.grams):
-            return np.full(len(langs), np.nan)
-        first, which = distinct_words(text, group)
-        grams, owner = letter_grams(text, first)
-        bits = np.bincount(owner, self.log_probability(group[text.row[first]][owner], grams), len(first))
-        letters = per_row(text.end - text.begin + 1, text.first)
-        with np.errstate(invalid="ignore", divide="ignore"):
-            return np.where((letters > 0) & (group >= 0), np.exp2(-per_row(bits[which], text.first) / letters), np.nan)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, size, place = TaskContext.get().partitionId(), 0, 0
+        for part in slices(batches, text_name):
+            text = Text(part.column(text_name))
+            counts = base_counts(text)
+            unit = np.full(len(part), (task << 24) + size // UNIT_BYTES)
+            places = (task << 36) + place + np.arange(len(part))
+            size, place = size + len(text.data), place + len(part)
+            added = [*(counts[c].astype(np.int64) for c in COUNTS), unit, places, fails_base(counts), reads_like_prose(text, counts)]
+            yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, added)], schema.names)
 
+    return _written(small_batches(rows).mapInArrow(run, schema).withColumnsRenamed({text_name: "text"}))
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+def wanted_grams(rows: DataFrame) -> DataFrame:
+    """(``unit``, ``language``, ``gram``, ``n``): the n-grams of each unit, and how often its reference texts hold them.
 
-def score(docs: DataFrame, model: LetterModel) -> DataFrame:
-    """``doc_id``, ``lang``, ``text_hash``, the base counts, ``base_failed``, ``reference`` and ``perplexity`` of every row."""
+    Of several copies of a text in one language only the first counts.
+    """
+    copied = rows.where("reference").groupBy("language", "text_hash").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    copied = measured(materialize(copied.where("copies > 1").drop("copies")))
+    marked = rows.join(copied, ["language", "text_hash"], "left").select(
+        "unit", "language", "text", (F.col("reference") & F.coalesce(F.col("place") == F.col("first"), F.lit(True))).alias("counted"))
+
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, n = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        return keys[first], np.add.reduceat(n[order], first)
+
+    def output(key: tuple[int, int], parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        grams, n = merged([(keys >> 1, n * (keys & 1)) for keys, n in parts])
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), k)) for k in key] + [pa.array(grams), pa.array(n)],
+                                          ["unit", "language", "gram", "n"])
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[int, int], list[tuple[np.ndarray, np.ndarray]]] = {}
         for part in slices(batches):
             text = Text(part.column("text"))
-            counts = base_counts(text)
-            columns = [part.column("doc_id").cast(pa.int64()), part.column("lang"), part.column("text_hash"), *(pa.array(counts[c].astype(np.int64)) for c in COUNTS),
-                       pa.array(fails_base(counts)), pa.array(reads_like_prose(text, counts)),
-                       pa.array(model.perplexity(text, part.column("lang").to_pylist()), from_pandas=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", "text_hash", *COUNTS, "base_failed", "reference", "perplexity"])
+            sizes = np.diff(text.offsets)
+            # The lowest bit tells n-grams that count from those that are only asked for.
+            grams = byte_grams(text) << 1 | np.repeat(part.column("counted").to_numpy(zero_copy_only=False), sizes)
+            units, languages = (part.column(c).to_numpy() for c in ("unit", "language"))
+            for key in [k for k in held if k[0] not in units]:
+                yield output(key, held.pop(key))
+            for unit, language in set(zip(units.tolist(), languages.tolist())):
+                own = np.sort(grams[np.repeat((units == unit) & (languages == language), sizes)])
+                if len(own):
+                    first = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+                    parts = held.setdefault((unit, language), [])
+                    parts.append((own[first], np.diff(np.append(first, len(own)))))
+                    if len(parts) == 8:
+                        parts[:] = [merged(parts)]
+        for key, parts in held.items():
+            yield output(key, parts)
+
+    return _written(small_batches(marked).mapInArrow(count, "unit long, language long, gram long, n long"))
+
+
+def _discounts(of: list[int]) -> list[float]:
+    """What n-grams seen once, twice, and three times or more give up, from how many are seen 1 to 4 times."""
+    y = of[0] / (of[0] + 2 * of[1]) if of[0] else 0.5
+    return [min(max(k - (k + 1) * y * of[k] / of[k - 1], 0.1), k - 0.1) if of[k - 1] else 0.5 * k for k in (1, 2, 3)]
+
+
+def probabilities(counts: DataFrame) -> DataFrame:
+    """(``language``, ``gram``, ``p``): each n-gram's last byte after the others, for (``language``, ``gram``, ``n``).
+
+    Shorter n-grams count the different bytes before them.  Discounts are common
+    to all languages.  N-grams with ``n`` = 0 get what shorter ones leave them.
+    """
+    levels = {ORDER: _written(counts)}
+    for order in range(ORDER - 1, 0, -1):
+        shorter = (F.col("gram") % F.lit(256 ** order)).alias("gram")
+        levels[order] = _written(levels[order + 1].groupBy("language", shorter).agg(F.count_if(F.col("n") > 0).alias("n")))
+    seen = [level.agg(F.lit(order).alias("order"), *(F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5))) for order, level in levels.items()]
+    cuts = {order: _discounts(of) for order, *of in reduce(DataFrame.union, seen).collect()}
+    shorter = None
+    for order in range(1, ORDER + 1):
+        one, two, more = cuts[order]
+        cut = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+        grams = levels[order].withColumns({"cut": cut, "context": F.shiftright("gram", 8), "tail": F.col("gram") % F.lit(256 ** (order - 1))})
+        contexts = grams.groupBy("language", "context").agg(F.sum("n").alias("total"), F.sum("cut").alias("rest"))
+        grams = grams.join(contexts, ["language", "context"])
+        grams = grams.join(shorter, ["language", "tail"]) if shorter else grams.withColumn("below", F.lit(1 / 256))
+        p = F.when(F.col("total") > 0, (F.col("n") - F.col("cut") + F.col("rest") * F.col("below")) / F.col("total")).otherwise(F.col("below"))
+        grams = grams.select("language", "gram", p.alias("p"))
+        shorter = grams.toDF("language", "tail", "below")
+    return grams
+
+
+def score(docs: DataFrame, with_texts: bool = False) -> DataFrame:
+    """The columns of ``docs`` as :func:`measure` names them, with the counts and ``perplexity`` of each row.
+
+    Perplexity is per byte, and null for texts without words.
+    """
+    rows = measure(docs)
+    wanted = wanted_grams(rows)
+    known = probabilities(wanted.groupBy("language", "gram").agg(F.sum("n").alias("n")))
+    answers = wanted.join(known, ["language", "gram"]).select("unit", "language", "gram", F.log2("p").cast("float").alias("bits"))
+    fields = [f for f in rows.schema.fields if f.name not in ("unit", "place") and (with_texts or f.name != "text")]
+    schema = StructType([*fields, StructField("perplexity", DoubleType())])
+
+    def look_up(texts: pa.Table, model: pa.Table) -> pa.Table:
+        keys = mix(model.column("gram").to_numpy()) ^ mix(model.column("language").to_numpy())
+        order = np.argsort(keys)
+        keys, bits = keys[order], model.column("bits").to_numpy()[order]
+        parts = []
+        for part in slices(texts.to_batches()):
+            text = Text(part.column("text"))
+            found = np.full(len(part), np.nan)
+            if len(text.begin):
+                sizes = np.diff(text.offsets)
+                hashes = mix(byte_grams(text)) ^ np.repeat(mix(part.column("language").to_numpy()), sizes)
+                total = per_row(bits[np.searchsorted(keys, hashes)].astype(np.float64), text.offsets)
+                found = np.where(text.n_words > 0, np.exp2(-total / np.maximum(sizes, 1)), np.nan)
+            columns = [part.column(f.name) for f in fields]
+            parts.append(pa.RecordBatch.from_arrays([*columns, pa.array(found, from_pandas=True)], schema.names))
+        return pa.Table.from_batches(parts)
 
-    return small_batches(docs).select("doc_id", "lang", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        run, f"doc_id long, lang string, text_hash long, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, reference boolean, perplexity double")
+    return _written(rows.drop("place").groupBy("unit").cogroup(answers.groupBy("unit")).applyInArrow(look_up, schema))
 
 
-def language_bands(scored: DataFrame, reach: float = REACH) -> DataFrame:
-    """Per language the ``lowest`` and ``highest`` usual perplexity, from the quartiles of its different reference texts."""
+def judge(scored: DataFrame, reach: float = REACH) -> DataFrame:
+    """Add ``lowest`` and ``highest``, the language's usual perplexities, and ``kept``.
+
+    The band follows from the quartiles of the language's different reference
+    texts.  A document in a language without any has no band and passes.
+    """
     quartiles = F.percentile_approx(F.log2("perplexity"), F.array(F.lit(0.25), F.lit(0.75)), 10000)
-    low, high = F.col("_q")[0], F.col("_q")[1]
+    low, high = F.col("quartiles")[0], F.col("quartiles")[1]
     spread = F.greatest(high - low, F.lit(0.02)) * reach
-    texts = scored.where("reference").groupBy(F.coalesce("lang", F.lit("")).alias("_lang"), "text_hash").agg(F.min("perplexity").alias("perplexity"))
-    return (texts.groupBy("_lang").agg(quartiles.alias("_q"))
-            .select("_lang", F.pow(F.lit(2.0), low - spread).alias("lowest"), F.pow(F.lit(2.0), high + spread).alias("highest")))
-
-
-def train(docs: DataFrame) -> LetterModel:
-    """The model of all reference documents; its size is bounded by the alphabet (see above)."""
-    return LetterModel(count_grams(docs).toPandas())
-
-
-def judge(scored: DataFrame, bands: DataFrame) -> DataFrame:
-    """Add the band and ``kept``; a document in a language without reference documents has none and passes."""
+    texts = scored.where("reference").groupBy("language", "text_hash").agg(F.min("perplexity").alias("perplexity"))
+    bands = texts.groupBy("language").agg(quartiles.alias("quartiles")).select(
+        "language", F.pow(F.lit(2.0), low - spread).alias("lowest"), F.pow(F.lit(2.0), high + spread).alias("highest"))
     usual = F.col("perplexity").between(F.col("lowest"), F.col("highest"))
-    return (scored.join(F.broadcast(bands), F.coalesce("lang", F.lit("")) == F.col("_lang"), "left").drop("_lang")
+    return (scored.join(measured(materialize(bands)), "language", "left")
             .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(True))))
 
 
 def rate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts, perplexity and verdict of every document."""
     docs = spark.read.parquet(table_path(base_dir, "documents"))
-    scored = materialize(score(docs, train(docs)))
-    return judge(scored, language_bands(scored)).select(
-        "doc_id", *COUNTS, "base_failed", "kept", "lang", "perplexity", "lowest", "highest")
+    return judge(score(docs.select("doc_id", "lang", "text"))).select(
+        F.col("c0").cast("long").alias("doc_id"), *COUNTS, "base_failed", "kept", F.col("c1").alias("lang"), "perplexity", "lowest", "highest")
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with all their columns.
-
-    Null texts have no words and fail; an empty table gives an empty one;
-    repeated rows are judged alike.  Other columns pass through untouched.
-    """
-    model = train(docs)
-    bands = {r["_lang"]: (r["lowest"], r["highest"]) for r in language_bands(score(docs, model)).toLocalIterator()}
-
-    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            text, langs = Text(part.column("text")), part.column("lang").to_pylist()
-            found = model.perplexity(text, langs)
-            low, high = np.array([bands.get(x or "", (0.0, np.inf)) for x in langs]).T
-            usual = np.isnan(found) | ((found >= low) & (found <= high))
-            yield part.filter(pa.array(usual & ~fails_base(base_counts(text))))
-
-    return small_batches(docs).mapInArrow(keep, docs.schema)
+    """The rows of ``docs`` that pass, with all their columns."""
+    kept = judge(score(docs, with_texts=True)).where("kept")
+    return kept.select(*(F.col("text" if c == "text" else f"c{i}").alias(c) for i, c in enumerate(docs.columns)))

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -201,16 +202,39 @@ def test_copies_of_one_text_do_not_move_the_usual_band(spark):
     assert perplexity.good_documents(docs).count() == len(good) + len(copies)
 
 
-def test_letter_model_is_a_distribution():
-    import pandas as pd
-
+def test_language_model_is_a_distribution(spark):
     text = perplexity.Text(pa.array([prose(4, 400)]))
-    grams, _ = perplexity.letter_grams(text, np.arange(len(text.begin)))
-    counts = pd.Series(grams).value_counts()
-    model = perplexity.LetterModel(pd.DataFrame({"lang": "en", "gram": counts.index, "n": counts.to_numpy()}))
-    for context in (0, int(grams[3]) & 0o777777, 0o123456):
-        all_next = (context << perplexity.BITS) | np.arange(64)
-        assert np.exp2(model.log_probability(np.zeros(64, np.int64), all_next)).sum() == pytest.approx(1, abs=1e-3)
+    seen = Counter(perplexity.byte_grams(text).tolist())
+    contexts = {int.from_bytes(c, "big") for c in (b"\n\n\n\n", b"bar ", b"xyz#")}
+    every = {c << 8 | last: 0 for c in contexts for last in range(256)}
+    counts = spark.createDataFrame([(1, g, n) for g, n in (every | seen).items()], "language long, gram long, n long")
+    found = perplexity.probabilities(counts).where(F.shiftright("gram", 8).isin(contexts)).groupBy(F.shiftright("gram", 8)).agg(F.sum("p"), F.min("p"))
+    sums = found.collect()
+    assert len(sums) == 3 and all(r[1] == pytest.approx(1) and r[2] > 0 for r in sums)
+
+
+def test_words_in_random_order_are_less_likely(spark):
+    pairs = ["of the", "in a", "to my", "it is", "we go"]
+    ordered = [(i, " ".join(f"{random.Random(99 * i + j).choice(pairs)} {word}" for j, word in enumerate(prose(i, 40).split())), "en")
+               for i in range(80)]
+    words = ordered[0][1].split()
+    mixed = (100, " ".join(random.Random(1).sample(words, len(words))), "en")
+    docs = spark.createDataFrame([*ordered, mixed], "doc_id long, text string, lang string")
+    found = {r["c0"]: r["perplexity"] for r in perplexity.score(docs).collect()}
+    assert found[100] > 1.3 * max(v for i, v in found.items() if i < 100)
+
+
+def test_word_counts_equal_plain_python(docs, rows):
+    def plain(text):
+        words = WORD.findall(text or "")
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        often = Counter(windows)
+        again = {i + j for i, w in enumerate(windows) if often[w] > 1 for j in range(3)}
+        lines = [x for x in (text or "").split("\n") if WORD.search(x)]
+        return (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(again))
+
+    found = perplexity.score(docs).select("c0", "c4", *perplexity.COUNTS).collect()
+    assert Counter(map(tuple, found)) == Counter((i, extra, *plain(text)) for i, text, *_, extra in rows)
 
 
 def test_quality_model_tells_held_out_texts_apart(spark):
