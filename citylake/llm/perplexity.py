@@ -96,10 +96,25 @@ def byte_grams(text: Text) -> np.ndarray:
 def _written(rows: DataFrame) -> DataFrame:
     """``rows`` as a compressed table in the shared folder."""
     path = fresh_dir(rows.sparkSession, "quality")
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _written_by_unit(rows: DataFrame) -> DataFrame:
+    """``rows`` as a compressed table bucketed by ``unit``, so that grouping by unit does not move the texts again.
+
+    The catalog knows the table only while it is opened; its files stay in the shared folder.
+    """
+    spark, path = rows.sparkSession, fresh_dir(rows.sparkSession, "quality")
+    name = "units_" + path[-12:]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows.write.option("compression", "zstd").option("path", path).bucketBy(buckets, "unit").saveAsTable(name)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with its counts and the unit that it is dealt to.
 
@@ -123,7 +138,7 @@ def measure(docs: DataFrame) -> DataFrame:
             added = [*(counts[c].astype(np.int64) for c in COUNTS), unit, places, fails_base(counts), reads_like_prose(text, counts)]
             yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, added)], schema.names)
 
-    return _written(small_batches(rows).mapInArrow(run, schema).withColumnsRenamed({text_name: "text"}))
+    return _written_by_unit(small_batches(rows).mapInArrow(run, schema).withColumnsRenamed({text_name: "text"}))
 
 
 def wanted_grams(rows: DataFrame) -> DataFrame:
