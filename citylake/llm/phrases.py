@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citylake.llm.textscan import Text, gathered, separators, slices, small_batches, span_hashes
+from citylake.llm.textscan import Text, gathered, mix, separators, slices, small_batches, span_hashes
 from citylake.session import fresh_dir, materialize, table_path
 
 LONGEST = 4
@@ -42,8 +42,12 @@ _BASE = 0x9FB21C651E98DF25
 
 
 def language_keys(langs: pa.Array) -> np.ndarray:
+    """Keys that tell the words of one language from those of others.
+
+    They are mixed once more than words, or ``de`` in Spanish would count as ``es`` in German.
+    """
     text = Text(langs)
-    return text.spans(text.offsets[:-1], text.offsets[1:])
+    return mix(text.spans(text.offsets[:-1], text.offsets[1:]))
 
 
 def spots(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -67,7 +71,8 @@ def counted_phrases(part: pa.RecordBatch, now: np.ndarray, done: np.ndarray, wor
     """How often each phrase that is counted at present occurs in some texts.
 
     ``now`` marks the phrases that are on course, ``done`` those that were so a
-    full cycle ago.
+    full cycle ago.  A phrase counts from when all phrases within it are marked:
+    one alone may have been marked early by a phrase that shares its bit.
     """
     text = Text(part.column("text"), WORD_END, lower=True)
     row, total = text.row, len(text.begin)
@@ -80,9 +85,10 @@ def counted_phrases(part: pa.RecordBatch, now: np.ndarray, done: np.ndarray, wor
     for size in range(1, longest + 1):
         hashes = span_hashes(words, start, start + size, _BASE)
         if size == 1:
-            counted = np.full(total, words_too)
+            counted, complete = np.full(total, words_too), np.ones(total, bool)
         else:
-            counted = ~(old[start] & old[start + 1])
+            complete = old[start] & old[start + 1]
+            counted = ~complete
         if counted.any():
             order = np.argsort(hashes[counted])
             first, keys = start[counted][order], hashes[counted][order]
@@ -102,7 +108,7 @@ def counted_phrases(part: pa.RecordBatch, now: np.ndarray, done: np.ndarray, wor
             yield pa.RecordBatch.from_arrays([part.column("lang").take(pa.array(row[first])), phrases, pa.array(times)], ["lang", "phrase", "n"])
         places = spots(hashes, bits)
         going, old = np.zeros(total + 1, bool), np.zeros(total + 1, bool)
-        going[start], old[start] = is_set(now, places), is_set(done, places)
+        going[start], old[start] = is_set(now, places), is_set(done, places) & complete
         start = start[going[start] & going[start + 1]]
         start = start[together[start + size - 1]] if len(start) else start
         if not len(start):

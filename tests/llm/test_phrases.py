@@ -50,5 +50,11 @@ def test_equals_counting_everything(spark, least, shards, bits, parts):
     assert sorted(map(tuple, found.collect())) == by_hand(rows, least, 25)
 
 
+def test_words_that_are_codes_of_other_languages(spark):
+    rows = [("es", "de es de"), ("de", "es de es"), ("de", "es es"), ("fr", "fr de"), ("de", "de fr"), ("", "de")] * 3
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    assert sorted(map(tuple, phrases.collocations(docs, least=2).collect())) == by_hand(rows, 2, phrases.TOP)
+
+
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
