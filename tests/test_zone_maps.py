@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from citylake.functions.points import make_point
-from citylake.operators.nearest import EARTH_RADIUS, nearest
+from citylake.operators.nearest import EARTH_RADIUS, FIRST_REACH, nearest, on_sphere, uncrowded
 from citylake.plans.common import load
 from citylake.plans.zone_maps import kpi_features, transit_green_layers, zone_facility_counts
 from citylake.streaming.rollups import hourly, read_rollup, run_rollup, stream_feed_counts_by_zone, stream_hourly_flows
@@ -89,6 +89,13 @@ def test_kpi_map_resolves_the_year_of_each_level(spark):
     assert feature["properties"] == {"level": "block", "zone_id": "x", "name": None, "district": None, "year": 2023, "price": 1.0}
 
 
+def test_crowded_targets_are_searched_in_small_cells(spark):
+    grid = spark.range(10_000).selectExpr("2.3 + id % 100 / 1e5 AS lon", "48.8 + floor(id / 100) / 1e5 AS lat")
+    targets = grid.select(on_sphere(F.struct("lon", "lat")).alias("v"))
+    assert uncrowded(targets, FIRST_REACH) < FIRST_REACH / 100
+    assert uncrowded(targets.limit(1), FIRST_REACH) == FIRST_REACH
+
+
 def test_nearest_equals_brute_force_at_every_distance(spark):
     targets = [("a", 2.35, 48.85), ("b", 2.36, 48.86), ("c", 179.999, 0.0), ("d", 10.0, 89.9)]
     places = [(2.351, 48.851), (2.356, 48.8549), (2.35, 48.85), (-179.999, 0.001), (-170.0, 89.9), (-177.65, -48.85), (3.0, 45.0)]
