@@ -42,18 +42,27 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
 
 # Dataset overview --------------------------------------------------------------
 
+def row_marks(df: DataFrame) -> list[Column]:
+    """128 bits that stand for a whole row, so that looking for repeated rows holds no texts in memory.
+
+    Hashes pass over NULL, so which cells are NULL is hashed too.
+    """
+    cells = [F.col(f"`{c}`") for c in df.columns]
+    missing = F.concat(*[F.when(c.isNull(), "0").otherwise("1") for c in cells])
+    return [F.xxhash64(F.lit(seed), missing, *cells).alias(f"mark_{seed}") for seed in (1, 2)]
+
+
 def overview(df: DataFrame, table: str, key: str | None) -> DataFrame:
     """One row: rows, columns, missing-cell percentage, repeated rows and
     repeated keys (NULL keys count as one value)."""
     cols = df.columns
     missing = sum((F.count_if(_is_missing(df, c)) for c in cols[1:]), F.count_if(_is_missing(df, cols[0])))
-    aggs = [F.count("*").alias("rows"), missing.alias("__missing"),
-            F.count_distinct(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("__distinct")]
+    row = (df.agg(F.count("*").alias("rows"), missing.alias("__missing"))
+           .crossJoin(df.select(row_marks(df)).distinct().agg(F.count("*").alias("__distinct"))))
     if key:
-        aggs += [F.count_distinct(key).alias("__keys"), F.max(F.col(key).isNull().cast("int")).alias("__nullkey")]
-    row = df.agg(*aggs)
+        row = row.crossJoin(df.select(key).distinct().agg(F.count("*").alias("__keys")))
     n_cols = len(cols)
-    dup_keys = (F.col("rows") - F.col("__keys") - F.coalesce(F.col("__nullkey"), F.lit(0))) if key else F.lit(0)
+    dup_keys = F.col("rows") - F.col("__keys") if key else F.lit(0)
     return row.select(
         F.lit(table).alias("table"), F.col("rows"), F.lit(n_cols).alias("columns"),
         F.when(F.col("rows") > 0, round_to(F.lit(100.0) * F.col("__missing") / (F.col("rows") * F.lit(n_cols)), 2))
