@@ -48,6 +48,13 @@ def test_field_merge_rules(spark):
     assert not any(k[1] == "s3" for k in s)
 
 
+def test_records_are_taken_apart_once(spark):
+    state = current_state(spark.createDataFrame(MESSAGES, MESSAGE_SCHEMA))
+    assert state._jdf.queryExecution().optimizedPlan().toString().count("map_zip_with") == 1
+    fetched = {r.state_key: str(r.last_fetched_at) for r in state.where("dataset_id = 'velib'").collect()}
+    assert fetched == {"s1": "2024-01-01 00:10:00", "s2": "2024-01-01 00:00:00"}
+
+
 def write_log(spark, rows, folder, name):
     spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, name))
 
