@@ -13,6 +13,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylake.session import materialize
+
 # Readers by file extension (lower case).
 READERS = {"parquet": "parquet", "csv": "csv", "json": "json", "geojson": "json"}
 # Extensions a catalogue of data files keeps.
@@ -161,7 +163,10 @@ def read_paged_export(spark: SparkSession, folder: str, dataset: str | None = No
     """Rows of landed API result pages, in either page shape
     (``{results: [row]}`` or ``{records: [{fields: row}]}``), optionally
     filtered on ``dataset_id``, ordered, and capped at ``cap`` rows
-    (``cap <= 0`` keeps all).  Every occurrence of a row in a page is kept."""
+    (``cap <= 0`` keeps all).  Every occurrence of a row in a page is kept.
+
+    Rows to be ordered are first written to the session's shared folder: sorting
+    reads its input twice, and so the pages are not parsed again."""
     pages = spark.read.option("multiLine", "true").json(folder)
     parts = []
     if "results" in pages.columns:
@@ -174,7 +179,7 @@ def read_paged_export(spark: SparkSession, folder: str, dataset: str | None = No
     if dataset is not None:
         rows = rows.where(F.col("dataset_id") == dataset)
     if order:
-        rows = rows.orderBy(order)
+        rows = materialize(rows).orderBy(order)
     if cap and cap > 0:
         rows = rows.limit(cap)
     return rows
