@@ -127,7 +127,7 @@ def brute_force(x, y):
     return hits[0] if hits else None
 
 
-@pytest.mark.parametrize("cell_size, limit", [(0.37, 64 << 20), (1.0, 0), (5.0, 64 << 20)])
+@pytest.mark.parametrize("cell_size, limit", [(0.07, 64 << 20), (0.37, 64 << 20), (1.0, 0), (5.0, 64 << 20)])
 def test_grid_join_equals_brute_force(spark, cell_size, limit):
     rnd = random.Random(7)
     pts = [(rnd.uniform(-0.5, 6.5), rnd.uniform(-0.5, 3.5)) for _ in range(600)]
@@ -145,6 +145,13 @@ def test_grid_join_equals_brute_force(spark, cell_size, limit):
         assert got[i] == brute_force(x, y), (x, y)
 
 
+def test_covered_cells_need_no_ray_casting(spark):
+    zones = zone_rings(spark.createDataFrame(ZONES, SCHEMA)).where(F.col("level") == "district")
+    cells = ZoneIndex.build(zones, levels=("district",), cell_size=0.1).index.select(F.explode("district_cands").alias("c"))
+    covered, touched = cells.where("c.edges IS NULL").count(), cells.where("c.edges IS NOT NULL").count()
+    assert covered > touched > 0
+
+
 def test_shared_edge_goes_to_lowest_id_and_holes_are_ignored(spark):
     shapes = spark.createDataFrame(ZONES, SCHEMA)
     _, index = zone_model(shapes, cell_size=0.5)
