@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from citylake.streaming.envelopes import MESSAGE_SCHEMA, current_state
+from citylake.streaming.envelopes import MESSAGE_SCHEMA, current_state, field_updates, parse_envelopes
 from citylake.streaming.jobs import publish_envelopes, read_freshness, read_state, run_freshness_stream, run_state_stream
 
 
@@ -55,6 +55,14 @@ def test_records_are_taken_apart_once(spark):
     assert fetched == {"s1": "2024-01-01 00:10:00", "s2": "2024-01-01 00:00:00"}
 
 
+def test_messages_overwritten_in_full_are_not_taken_apart(spark):
+    """The messages are made up for the test."""
+    snapshots = [msg(i, env("velib", f"2024-01-01T00:{i:02d}:00+00:00", {"id": "s1", "cap": i})) for i in range(20)]
+    partial = msg(20, env("velib", "2024-01-01T00:05:30+00:00", {"id": "s1", "name": "A"}))
+    updates = field_updates(parse_envelopes(spark.createDataFrame([*snapshots, partial], MESSAGE_SCHEMA))).collect()
+    assert sorted((r.field, r.value_json) for r in updates) == [("cap", "19"), ("id", '"s1"'), ("id", '"s1"'), ("name", '"A"')]
+
+
 def write_log(spark, rows, folder, name):
     spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, name))
 
