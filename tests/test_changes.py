@@ -61,3 +61,8 @@ def test_fingerprints_ignore_order_but_not_repeats_or_nulls(spark):
 
     assert mark(rows) == mark(rows[::-1])
     assert len({mark(rows), mark(rows[:3]), mark([*rows, rows[0]]), mark([rows[0], rows[0], *rows[2:]])}) == 4
+
+
+def test_scores_are_computed_from_stored_counts(spark, nights):
+    root, first, _ = nights
+    assert changes.NightlyBuild(spark, root, first).section_table("transport").inputFiles() == []
