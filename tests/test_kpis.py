@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from citylake.operators import measures
 from citylake.plans import gold, kpis
 
 
@@ -34,3 +35,16 @@ def test_rebuild_is_idempotent(spark, data_root):
     second = kpis.build_kpi_table(spark, folder, ("district",), table)
     cols = ["level", "zone_id", "year", "median_price", "score_global"]
     assert sorted(map(tuple, first.select(*cols).collect())) == sorted(map(tuple, second.select(*cols).collect()))
+
+
+def test_price_and_surface_medians_are_found_in_one_search(spark, monkeypatch):
+    searches = []
+    search = measures.exact_percentiles
+    monkeypatch.setattr(measures, "exact_percentiles", lambda *args, **kw: searches.append(args) or search(*args, **kw))
+    # Made-up sales: one flat is too large for the surface median, one too cheap for the price median.
+    sales = [("Vente", "Appartement", v, s, 1) for v, s in ((200000.0, 20.0), (900000.0, 30.0), (6000000.0, 600.0), (100.0, 40.0))]
+    rows = spark.createDataFrame([*sales, ("Vente", "Maison", 1000000.0, 100.0, 1), ("Vente", "Maison", 100.0, 900.0, None)],
+                                 "nature_mutation string, type_local string, valeur_fonciere double, surface_reelle_bati double, district int")
+    found = {r["district"]: (r["median_price"], r["median_surface"], r["flats"]) for r in measures.housing_measures(rows, ["district"]).collect()}
+    assert found == {1: (10000.0, 35.0, 4), None: (None, None, 0)}
+    assert len(searches) == 1
